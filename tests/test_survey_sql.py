@@ -13,6 +13,17 @@ FOLDERS = ["sf0.01", "odd"]
 
 QUERIES = {
     "survey_country_counts": plans.survey_country_counts,
+    "survey_country_counts_raw": plans.survey_country_counts_raw,
+    "survey_salary_stats": plans.survey_salary_stats,
+    "survey_salary_stats_raw": plans.survey_salary_stats_raw,
+    "survey_country_report": plans.survey_country_report,
+    "survey_usable_salaries": plans.survey_usable_salaries,
+    "survey_annual_salaries": plans.survey_annual_salaries,
+    "survey_salary_rejects": plans.survey_salary_rejects,
+    "survey_country_variants": plans.survey_country_variants,
+    "survey_lines_parse": plans.survey_lines_parse,
+    "survey_lines_rejects": plans.survey_lines_rejects,
+    "survey_header_check": plans.survey_header_check,
 }
 
 
