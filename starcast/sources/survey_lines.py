@@ -55,32 +55,42 @@ def classify_lines(lines: DataFrame) -> DataFrame:
 
     ``lines`` has at least ``line``. Field values are null unless the line has
     54 or more fields.
+
+    The split runs once per line: its result is unpacked by a one-row
+    ``inline`` generator, which filters on the outcome cannot be pushed below.
+    Without that barrier the optimizer would substitute the split into every
+    filter that mentions a field, running the regex once per mention.
     """
     line = F.col("line")
     without_cr = F.regexp_replace(line, r"\r\z", "")
     n_quotes = F.length(line) - F.length(F.regexp_replace(line, '"', ""))
     balanced = F.pmod(n_quotes, F.lit(2)) == 0
-    fields = F.when(balanced & (without_cr != ""), split_fields(line))
-    out = lines.withColumn("_fields", fields).withColumn("n_fields", F.size("_fields"))
-    enough = F.col("n_fields") >= MIN_FIELDS
-    out = (
-        out.withColumn("country", F.when(enough, unwrap_field(F.col("_fields"), COUNTRY_FIELD)))
-        .withColumn("salary", F.when(enough, unwrap_field(F.col("_fields"), SALARY_FIELD)))
-        .withColumn("salary_type", F.when(enough, unwrap_field(F.col("_fields"), SALARY_TYPE_FIELD)))
+    split = lines.withColumn("_fields", F.when(balanced & (without_cr != ""), split_fields(line)))
+    fields = F.col("_fields")
+    n_fields = F.coalesce(F.size(fields), F.lit(0))
+    enough = n_fields >= MIN_FIELDS
+    unpacked = F.struct(
+        n_fields.alias("n_fields"),
+        F.when(enough, unwrap_field(fields, COUNTRY_FIELD)).alias("country"),
+        F.when(enough, unwrap_field(fields, SALARY_FIELD)).alias("salary"),
+        F.when(enough, unwrap_field(fields, SALARY_TYPE_FIELD)).alias("salary_type"),
+        (without_cr == "").alias("_empty"),
+        balanced.alias("_balanced"),
     )
+    out = split.select(*lines.columns, F.inline(F.array(unpacked)))
     is_header = (
         (F.col("country") == HEADER_NAMES[COUNTRY_FIELD])
         & (F.col("salary") == HEADER_NAMES[SALARY_FIELD])
         & (F.col("salary_type") == HEADER_NAMES[SALARY_TYPE_FIELD])
     )
     outcome = (
-        F.when(without_cr == "", F.lit(EMPTY))
-        .when(~balanced, F.lit(UNBALANCED_QUOTE))
-        .when(~enough, F.lit(SHORT))
+        F.when(F.col("_empty"), F.lit(EMPTY))
+        .when(~F.col("_balanced"), F.lit(UNBALANCED_QUOTE))
+        .when(F.col("n_fields") < MIN_FIELDS, F.lit(SHORT))
         .when(is_header, F.lit(HEADER))
         .otherwise(F.lit(PARSED))
     )
-    return out.withColumn("outcome", outcome).drop("_fields")
+    return out.withColumn("outcome", outcome).drop("_empty", "_balanced")
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
