@@ -15,13 +15,14 @@ no         no            3.0                                    default
 
 "Known" means present in the current training ratings T. Work is done once per
 distinct test pair and joined back to the test rows, so repeated test rows
-cost nothing extra. Only the similarities the test pairs need are computed.
+cost nothing extra.
 
 Shuffles, in order: the test pairs' lookups of the reviewer and business
 statistics (hot keys salted), the expansion of each known test pair to its
-reviewer's history (keyed by reviewer, hot reviewers salted), the needed
-pairs' similarity (keyed by business pair), the join of contributions to
-similarities (keyed by business pair) and the aggregate per test pair.
+reviewer's history (keyed by reviewer, hot reviewers salted), the pair
+similarities (a salted reviewer self-join, then an aggregate keyed by business
+pair), the join of contributions to similarities (the similarity side is
+already distributed by pair) and the aggregate per test pair.
 """
 
 from __future__ import annotations
@@ -31,8 +32,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starcast.operators.ratings import business_means, user_means
-from starcast.operators.similarity import cosine, similarity_of_pairs
+from starcast.operators.ratings import user_means
+from starcast.operators.similarity import cosine, item_similarity
 from starcast.operators.skew import DEFAULT_HOT_FRACTION, hot_from_counts, salted_join
 
 DEFAULT_PREDICTION = 3.0
@@ -61,11 +62,22 @@ class Training:
     hot_businesses: DataFrame  # business_id, n_rows, n_splits
 
     @classmethod
-    def of(cls, current: DataFrame, hot_fraction: float = DEFAULT_HOT_FRACTION) -> "Training":
+    def of(cls, current: DataFrame, hot_fraction: float = DEFAULT_HOT_FRACTION,
+           folder: str | None = None) -> "Training":
+        """Statistics of a current-ratings table.
+
+        With ``folder``, the current ratings are first written there as Parquet,
+        so the many joins and aggregates below read one materialized table
+        instead of each re-deriving it from the raw ratings.
+        """
+        if folder is not None:
+            current.write.mode("overwrite").parquet(folder)
+            current = current.sparkSession.read.parquet(folder)
         users = user_means(current)
-        businesses = business_means(current).join(
-            current.groupBy("business_id").agg(F.sum(F.col("rating") * F.col("rating")).alias("sum_sq")),
-            "business_id",
+        businesses = current.groupBy("business_id").agg(
+            F.count(F.lit(1)).alias("n_raters"),
+            F.avg("rating").alias("mean_rating"),
+            F.sum(F.col("rating") * F.col("rating")).alias("sum_sq"),
         )
         return cls(
             current=current,
@@ -135,8 +147,9 @@ def neighbor_support(known: DataFrame, training: Training) -> DataFrame:
     others = expanded.where(~same).withColumn(
         "business_a", F.least("business_id", "neighbor_id")
     ).withColumn("business_b", F.greatest("business_id", "neighbor_id"))
-    needed = others.select("business_a", "business_b").distinct()
-    sims = similarity_of_pairs(training.current, needed, training.hot_users).select(
+    # All pair similarities, joined on the pair: the aggregate is already
+    # distributed by the pair, so only the expanded rows move for the join.
+    sims = item_similarity(training.current, training.hot_users).select(
         "business_a", "business_b", F.col("similarity").alias("sim")
     )
     scored = others.join(sims, ["business_a", "business_b"], "left").select(

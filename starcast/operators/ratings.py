@@ -15,24 +15,34 @@ from starcast.operators.skew import attach_scalars
 from starcast.operators.layout import bucket_profile
 
 
+_NULL_TIME_KEY = -(1 << 63)  # below every real timestamp, so a null time counts as earliest
+
+
 def current_ratings(valid: DataFrame) -> DataFrame:
     """user_id, business_id, rating, review_ts, n_rows: the latest rating of each pair.
 
     The latest ``review_ts`` wins, a null time counting as earliest; among rows
-    tied on time, the highest rating wins. ``max`` over the struct
-    (review_ts, rating) encodes exactly that order, whatever the arrival order.
+    tied on time, the highest rating wins, whatever the arrival order.
+
+    Two hash aggregates with fixed-width buffers: per (pair, time) the highest
+    rating and a row count, then per pair the rating at the latest time. (A
+    ``max`` over a (time, rating) struct would force a sort-based aggregate.)
     """
-    latest = F.max(F.struct(F.col("review_ts"), F.col("rating")))
-    return (
-        valid.groupBy("user_id", "business_id")
-        .agg(latest.alias("_cur"), F.count(F.lit(1)).alias("n_rows"))
-        .select(
-            "user_id",
-            "business_id",
-            F.col("_cur.rating").alias("rating"),
-            F.col("_cur.review_ts").alias("review_ts"),
-            "n_rows",
-        )
+    time_key = F.coalesce(F.unix_micros("review_ts"), F.lit(_NULL_TIME_KEY))
+    per_time = (
+        valid.withColumn("_t", time_key)
+        .groupBy("user_id", "business_id", "_t")
+        .agg(F.max("rating").alias("_r"), F.count(F.lit(1)).alias("_n"))
+    )
+    per_pair = per_time.groupBy("user_id", "business_id").agg(
+        F.max_by("_r", "_t").alias("rating"), F.max("_t").alias("_t"), F.sum("_n").alias("n_rows")
+    )
+    return per_pair.select(
+        "user_id",
+        "business_id",
+        "rating",
+        F.when(F.col("_t") != _NULL_TIME_KEY, F.timestamp_micros("_t")).alias("review_ts"),
+        "n_rows",
     )
 
 

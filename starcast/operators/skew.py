@@ -23,11 +23,13 @@ DEFAULT_HOT_FRACTION = 0.002  # at most 500 hot keys
 def attach_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """Add the columns of a one-row DataFrame (a global aggregate) to every row of ``df``.
 
-    A global aggregate always has exactly one row, so the broadcast side is one
-    row; the join is an equi-join on a constant, not a cross join.
+    Each column becomes a scalar subquery; Spark merges subqueries over the same
+    aggregate and runs it once, then reads the value in every task.
     """
-    k = "__scalar_key"
-    return df.withColumn(k, F.lit(1)).join(F.broadcast(one_row.withColumn(k, F.lit(1))), k).drop(k)
+    out = df
+    for name in one_row.columns:
+        out = out.withColumn(name, one_row.select(name).scalar())
+    return out
 
 
 def hot_keys(

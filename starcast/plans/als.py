@@ -145,7 +145,7 @@ def recommender_comparison(spark: SparkSession, folder: str) -> DataFrame:
     """Every valid test row with the neighbor-based prediction and method, and the ALS
     prediction (null when ALS cannot score the row)."""
     train, test = train_valid(spark, folder), test_valid(spark, folder)
-    cf = item_cf.pair_predictions(test, item_cf.Training.of(current_ratings(train))).select(
+    cf = item_cf.pair_predictions(test, item_cf.Training.of(current_ratings(train), folder=sub(run_folder(spark, "training"), "current"))).select(
         "user_id", "business_id", F.col("prediction").alias("item_cf_prediction"), F.col("method").alias("item_cf_method")
     )
     model, ids = fit_model(train, test)
@@ -163,7 +163,7 @@ def recommender_evaluation_summary(spark: SparkSession, folder: str) -> DataFram
     """One row per recommender: n_test_rows, n_scored, rmse, band_0..band_4."""
     train, test = train_valid(spark, folder), test_valid(spark, folder)
     n_test = test.agg(F.count(F.lit(1)).alias("n_test_rows"))
-    cf_scored = item_cf.predictions(test, item_cf.Training.of(current_ratings(train)))
+    cf_scored = item_cf.predictions(test, item_cf.Training.of(current_ratings(train), folder=sub(run_folder(spark, "training"), "current")))
     model, ids = fit_model(train, test)
     als_scored = als.score(model, test, ids)
     rows = None

@@ -26,7 +26,8 @@ def train_current(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def training(spark: SparkSession, folder: str) -> Training:
-    return Training.of(train_current(spark, folder))
+    """The current training ratings, written once under a fresh job folder, and their statistics."""
+    return Training.of(train_current(spark, folder), folder=sub(run_folder(spark, "training"), "current"))
 
 
 def _scan_job(spark: SparkSession, folder: str, table: str, source: str, out: str | None) -> DataFrame:
