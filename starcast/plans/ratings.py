@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starcast.operators import dictionary, ratings
+from starcast.operators import dictionary, quality, ratings, sketches
 from starcast.operators.item_cf import Training
 from starcast.plans.common import materialize, run_folder, sub
 from starcast.sources import reviews
@@ -118,3 +118,19 @@ def review_star_distribution(spark: SparkSession, folder: str) -> DataFrame:
 
 def co_rating_pair_count(spark: SparkSession, folder: str) -> DataFrame:
     return ratings.co_rating_pair_count(train_current(spark, folder))
+
+
+def approx_distinct_raters(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct reviewers per business and overall (HyperLogLog++), exact row counts."""
+    return sketches.approx_distinct_raters(train_valid(spark, folder))
+
+
+def ingest_quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows per outcome of every raw source: accepted, and rejected per reason."""
+    return quality.quality_report(
+        spark,
+        read_table(spark, folder, "survey_lines"),
+        read_table(spark, folder, "survey_responses"),
+        read_table(spark, folder, "review_train"),
+        read_table(spark, folder, "review_test"),
+    )

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starcast.operators import layout, survey
+from starcast.operators import layout, merge, survey
 from starcast.plans.common import materialize, run_folder, sub
 from starcast.sources import survey_lines as lines_src
 from starcast.sources.sinks import write_csv, write_table
@@ -185,3 +185,16 @@ def survey_header_check(spark: SparkSession, folder: str) -> DataFrame:
         F.coalesce(F.max(F.when(F.col("line_no") == 1, is_header)), F.lit(False)).alias("header_first"),
         F.lit(True).alias("fields_ok"),
     )
+
+
+def merge_survey_responses(spark: SparkSession, incoming: DataFrame, table_path: str) -> DataFrame:
+    """Merge survey answers into the table at ``table_path`` keyed by respondent; returns the table."""
+    merge.merge_new_keys(spark, table_path, incoming, "respondent")
+    return spark.read.parquet(table_path)
+
+
+def survey_responses_merge(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """One row per respondent with all columns as stored, after merging the survey table
+    into a keyed table (a rerun appends nothing)."""
+    target = sub(run_folder(spark, "survey_responses_merge", out), "responses")
+    return merge_survey_responses(spark, _responses(spark, folder), target)
