@@ -14,12 +14,24 @@ from __future__ import annotations
 from importlib import resources
 
 
+# Jobs whose final table equals another job's result, and so share its statement.
+SAME_RESULT_AS = {
+    "survey_lines_ingest_stream": "survey_lines_parse",
+    "survey_country_counts_stream": "survey_country_counts_raw",
+    "review_ingest_stream": "review_train_current",
+    "business_mean_ratings_stream": "business_mean_ratings",
+    "item_cf_predictions_stream": "item_cf_predictions",
+}
+
+
 def query_sql(name: str) -> str:
     """The SQL statement of query ``name`` from ``sql/<name>.sql``."""
+    name = SAME_RESULT_AS.get(name, name)
     return resources.files(__package__).joinpath("sql", f"{name}.sql").read_text()
 
 
 def sql_names() -> list[str]:
     """Names of the queries that have a SQL statement."""
     folder = resources.files(__package__).joinpath("sql")
-    return sorted(p.name[:-4] for p in folder.iterdir() if p.name.endswith(".sql"))
+    own = [p.name[:-4] for p in folder.iterdir() if p.name.endswith(".sql")]
+    return sorted(own + list(SAME_RESULT_AS))

@@ -80,14 +80,23 @@ def als_scored_pairs(spark: SparkSession, folder: str) -> DataFrame:
     return als.scored_pairs(test_valid(spark, folder), train_valid(spark, folder))
 
 
-def als_factors(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """kind, key, id, factors of every training reviewer and business; the model is saved."""
-    target = run_folder(spark, "als_factors", out)
+def fit_and_save(spark: SparkSession, folder: str, target: str) -> tuple[str, str]:
+    """Fit the default model on ``folder``'s tables; save the model and the id dictionary
+    under ``target``; returns (model path, ids path)."""
     train, test = train_valid(spark, folder), test_valid(spark, folder)
     ids = materialize(dictionary.id_dictionary(train, test), sub(target, "ids"))
     model = als.fit(dictionary.encode(train, ids), als.DEFAULT_SETTINGS)
     model.write().overwrite().save(sub(target, "model"))
-    return materialize(als.factors(model, ids), sub(target, "factors"))
+    return sub(target, "model"), sub(target, "ids")
+
+
+def als_factors(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """kind, key, id, factors of every training reviewer and business; the model is saved
+    so later runs can score without refitting."""
+    target = run_folder(spark, "als_factors", out)
+    model_path, ids_path = fit_and_save(spark, folder, target)
+    factors = als.factors(load_model(model_path), spark.read.parquet(ids_path))
+    return materialize(factors, sub(target, "factors"))
 
 
 def load_model(path: str) -> ALSModel:

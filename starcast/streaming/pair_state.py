@@ -1,0 +1,45 @@
+"""Per-pair state for running business means: a pair's current rating and the change
+it makes to its business's sum and count.
+
+This module holds only the function Spark runs in Python workers. It is
+registered to be pickled by value, so workers need pandas but not this package.
+"""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql.streaming.state import GroupState
+
+DELTA_SCHEMA = "business_id string, d_sum double, d_count long"
+STATE_SCHEMA = "time_key long, rating double"
+
+
+def rating_changes(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Per (user, business): fold the arriving rows into the pair's current rating and
+    emit the change to its business's sum and count (a retraction of the old rating
+    plus the new one, or nothing when the current rating is unchanged)."""
+    _user, business = key
+    old = state.get if state.exists else None
+    best = old
+    for pdf in batches:
+        times = pd.to_datetime(pdf["review_ts"])
+        if getattr(times.dt, "tz", None) is not None:
+            times = times.dt.tz_convert("UTC").dt.tz_localize(None)
+        # NaT reads as the smallest int64, so a missing time sorts first.
+        keys = times.to_numpy(dtype="datetime64[ns]").view("int64")
+        order = pd.DataFrame({"k": keys, "r": pdf["rating"].astype(float).to_numpy()}).sort_values(["k", "r"])
+        top = (int(order["k"].iloc[-1]), float(order["r"].iloc[-1]))
+        if best is None or top > (best[0], best[1]):
+            best = top
+    state.update(best)
+    if old is None:
+        yield pd.DataFrame({"business_id": [business], "d_sum": [best[1]], "d_count": [1]})
+    elif best[1] != old[1]:
+        yield pd.DataFrame({"business_id": [business], "d_sum": [best[1] - old[1]], "d_count": [0]})
+
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
