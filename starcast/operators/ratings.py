@@ -28,11 +28,21 @@ def current_ratings(valid: DataFrame) -> DataFrame:
     rating and a row count, then per pair the rating at the latest time. (A
     ``max`` over a (time, rating) struct would force a sort-based aggregate.)
     """
+    return merge_current(valid.withColumn("n_rows", F.lit(1).cast("bigint")))
+
+
+def merge_current(rows: DataFrame) -> DataFrame:
+    """Latest-wins reduction of rows that each stand for ``n_rows`` ratings.
+
+    Raw ratings have ``n_rows`` 1; a stored current table can be unioned with
+    newly arrived ratings and reduced again, which gives the same table as
+    reducing all ratings at once.
+    """
     time_key = F.coalesce(F.unix_micros("review_ts"), F.lit(_NULL_TIME_KEY))
     per_time = (
-        valid.withColumn("_t", time_key)
+        rows.withColumn("_t", time_key)
         .groupBy("user_id", "business_id", "_t")
-        .agg(F.max("rating").alias("_r"), F.count(F.lit(1)).alias("_n"))
+        .agg(F.max("rating").alias("_r"), F.sum("n_rows").alias("_n"))
     )
     per_pair = per_time.groupBy("user_id", "business_id").agg(
         F.max_by("_r", "_t").alias("rating"), F.max("_t").alias("_t"), F.sum("_n").alias("n_rows")
@@ -42,7 +52,7 @@ def current_ratings(valid: DataFrame) -> DataFrame:
         "business_id",
         "rating",
         F.when(F.col("_t") != _NULL_TIME_KEY, F.timestamp_micros("_t")).alias("review_ts"),
-        "n_rows",
+        F.col("n_rows").cast("bigint").alias("n_rows"),
     )
 
 

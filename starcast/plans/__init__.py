@@ -21,6 +21,7 @@ SAME_RESULT_AS = {
     "review_ingest_stream": "review_train_current",
     "business_mean_ratings_stream": "business_mean_ratings",
     "item_cf_predictions_stream": "item_cf_predictions",
+    "item_similarity_incremental": "item_similarity",
 }
 
 
