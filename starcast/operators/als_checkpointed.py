@@ -1,0 +1,159 @@
+"""Alternating least squares that can stop and resume from its last saved iteration.
+
+``pyspark.ml``'s ALS checkpoints its lineage (so lost executors are recomputed
+from the last checkpoint) but cannot continue a fit in a new run. This fit
+keeps the factors as tables: every iteration writes both factor tables under
+``folder/iter-<k>`` and then records k in ``folder/progress``; a rerun with the
+same folder reads the last recorded iteration and continues from there, so a
+stopped 22-iteration fit does not start over from iteration one.
+
+Each half-iteration is explicit-feedback ALS with weighted regularization,
+the objective Spark's ALS minimizes: for every reviewer u,
+
+    (sum_i v_i v_i^T + lambda * n_u * I) x_u = sum_i r_ui v_i
+
+over u's observations (and symmetrically for businesses). The sums are
+ordinary partial-then-final aggregates (a business with many ratings costs
+one partial sum per task), and the rank x rank system is solved by a Cholesky
+factorization written as column expressions, so no row leaves the JVM.
+"""
+
+from __future__ import annotations
+
+import os
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from starcast.operators.skew import DEFAULT_HOT_FRACTION, hot_from_counts, salted_join
+
+
+def _a(p: int, q: int) -> str:
+    return f"_a{min(p, q)}_{max(p, q)}"
+
+
+def normal_equation_sums(obs: DataFrame, key: str, other: str, factors: DataFrame, rank: int, hot: DataFrame) -> DataFrame:
+    """Per ``key``: n, the upper triangle of sum v v^T and sum r v, with v the factors of ``other``."""
+    joined = salted_join(obs, factors.withColumnRenamed("id", other), other, hot, spread_by=[key, other, "rating"])
+    v = [F.col("factors")[k] for k in range(rank)]
+    sums = [F.count(F.lit(1)).alias("_n")]
+    sums += [F.sum(v[p] * v[q]).alias(_a(p, q)) for p in range(rank) for q in range(p, rank)]
+    sums += [F.sum(F.col("rating") * v[p]).alias(f"_b{p}") for p in range(rank)]
+    return joined.groupBy(key).agg(*sums)
+
+
+def solve(sums: DataFrame, key: str, rank: int, reg: float) -> DataFrame:
+    """id, factors: the solution of (A + reg * n * I) x = b for every row of ``sums``."""
+    def A(p: int, q: int) -> Column:
+        base = F.col(_a(p, q))
+        return base + F.lit(reg) * F.col("_n") if p == q else base
+
+    L: dict[tuple[int, int], Column] = {}
+    out = sums
+    for j in range(rank):
+        diag = A(j, j)
+        for k in range(j):
+            diag = diag - L[(j, k)] * L[(j, k)]
+        out = out.withColumn(f"_l{j}_{j}", F.sqrt(diag))
+        L[(j, j)] = F.col(f"_l{j}_{j}")
+        for i in range(j + 1, rank):
+            off = A(i, j)
+            for k in range(j):
+                off = off - L[(i, k)] * L[(j, k)]
+            out = out.withColumn(f"_l{i}_{j}", off / L[(j, j)])
+            L[(i, j)] = F.col(f"_l{i}_{j}")
+    for i in range(rank):
+        y = F.col(f"_b{i}")
+        for k in range(i):
+            y = y - L[(i, k)] * F.col(f"_y{k}")
+        out = out.withColumn(f"_y{i}", y / L[(i, i)])
+    for i in reversed(range(rank)):
+        x = F.col(f"_y{i}")
+        for k in range(i + 1, rank):
+            x = x - L[(k, i)] * F.col(f"_x{k}")
+        out = out.withColumn(f"_x{i}", x / L[(i, i)])
+    return out.select(F.col(key).alias("id"), F.array(*[F.col(f"_x{i}") for i in range(rank)]).alias("factors"))
+
+
+def initial_factors(keys: DataFrame, key: str, rank: int, seed: int) -> DataFrame:
+    """Unit-length pseudo-random factors from a hash of each key (reproducible, no driver state)."""
+    raw = [
+        (F.pmod(F.xxhash64(F.col(key), F.lit(seed), F.lit(k)), F.lit(1 << 53)) / F.lit(float(1 << 53))) * 2 - 1
+        for k in range(rank)
+    ]
+    norm = F.sqrt(sum((c * c for c in raw), F.lit(0.0)))
+    return keys.select(F.col(key).alias("id"), F.array(*[c / norm for c in raw]).alias("factors"))
+
+
+def _iteration_path(folder: str, iteration: int) -> str:
+    return os.path.join(folder, f"iter-{iteration:05d}")
+
+
+def last_completed(spark: SparkSession, folder: str) -> int | None:
+    """The last iteration whose factors were fully written, or None."""
+    try:
+        row = spark.read.parquet(os.path.join(folder, "progress")).agg(F.max("iteration").alias("k")).first()
+    except AnalysisException:
+        return None
+    return row["k"]
+
+
+def fit(
+    spark: SparkSession,
+    observations: DataFrame,
+    folder: str,
+    rank: int = 3,
+    max_iter: int = 22,
+    reg: float = 0.28,
+    seed: int = 0,
+    save_every: int = 1,
+) -> tuple[DataFrame, DataFrame, int]:
+    """(user factors, business factors, iterations done), resuming from ``folder``.
+
+    ``observations`` has user_id, business_id, rating. Factors of iteration k
+    are written under ``folder`` every ``save_every`` iterations (and at the
+    end); between saves a reliable checkpoint cuts the lineage.
+    """
+    obs_path = os.path.join(folder, "observations")
+    try:
+        obs = spark.read.parquet(obs_path)
+    except AnalysisException:
+        observations.select("user_id", "business_id", "rating").write.mode("overwrite").parquet(obs_path)
+        obs = spark.read.parquet(obs_path)
+    hot_items = hot_from_counts(obs.groupBy("business_id").agg(F.count(F.lit(1)).alias("n")), "business_id", "n", DEFAULT_HOT_FRACTION)
+    hot_users = hot_from_counts(obs.groupBy("user_id").agg(F.count(F.lit(1)).alias("n")), "user_id", "n", DEFAULT_HOT_FRACTION)
+
+    done = last_completed(spark, folder)
+    if done is None:
+        items = initial_factors(obs.select("business_id").distinct(), "business_id", rank, seed)
+        users = None
+        start = 1
+    else:
+        path = _iteration_path(folder, done)
+        users = spark.read.parquet(os.path.join(path, "users"))
+        items = spark.read.parquet(os.path.join(path, "items"))
+        start = done + 1
+    for k in range(start, max_iter + 1):
+        users = solve(normal_equation_sums(obs, "user_id", "business_id", items, rank, hot_items), "user_id", rank, reg)
+        items = solve(normal_equation_sums(obs, "business_id", "user_id", users, rank, hot_users), "business_id", rank, reg)
+        if k % save_every == 0 or k == max_iter:
+            path = _iteration_path(folder, k)
+            users.write.mode("overwrite").parquet(os.path.join(path, "users"))
+            items.write.mode("overwrite").parquet(os.path.join(path, "items"))
+            spark.createDataFrame([(k,)], "iteration int").write.mode("append").parquet(os.path.join(folder, "progress"))
+            users = spark.read.parquet(os.path.join(path, "users"))
+            items = spark.read.parquet(os.path.join(path, "items"))
+        else:
+            users = users.checkpoint(eager=True)
+            items = items.checkpoint(eager=True)
+    return users, items, max(max_iter, done or 0)
+
+
+def predict(pairs: DataFrame, users: DataFrame, items: DataFrame) -> DataFrame:
+    """Add ``prediction`` (dot product of the factors) to rows with user_id and business_id;
+    rows without factors on either side are dropped."""
+    u = users.select(F.col("id").alias("user_id"), F.col("factors").alias("_u"))
+    i = items.select(F.col("id").alias("business_id"), F.col("factors").alias("_i"))
+    dot = F.aggregate(F.zip_with("_u", "_i", lambda a, b: a * b), F.lit(0.0), lambda acc, x: acc + x)
+    return pairs.join(u, "user_id").join(i, "business_id").withColumn("prediction", dot).drop("_u", "_i")

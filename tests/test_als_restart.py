@@ -1,0 +1,43 @@
+"""The resumable factor fit: a stopped and resumed fit equals an uninterrupted one."""
+
+from __future__ import annotations
+
+import math
+import os
+
+from pyspark.sql import functions as F
+
+from starcast.operators import als_checkpointed
+from starcast.plans import als as plans
+from starcast.plans import query_sql
+from tests.conftest import data_dir, duck_for
+
+
+def _as_dict(df):
+    return {r.id: r.factors for r in df.collect()}
+
+
+def test_resume_matches_uninterrupted_fit(spark, out_dir):
+    folder = data_dir("sf0.01")
+    straight = os.path.join(out_dir, "als-straight")
+    resumed = os.path.join(out_dir, "als-resumed")
+    u1, i1, _ = plans.fit_resumable(spark, folder, straight, max_iter=6)
+    plans.fit_resumable(spark, folder, resumed, max_iter=3)
+    assert als_checkpointed.last_completed(spark, resumed) == 3
+    u2, i2, _ = plans.fit_resumable(spark, folder, resumed, max_iter=6)
+    assert als_checkpointed.last_completed(spark, resumed) == 6
+    for a, b in ((u1, u2), (i1, i2)):
+        da, db = _as_dict(a), _as_dict(b)
+        assert da.keys() == db.keys()
+        assert all(math.isclose(x, y, rel_tol=1e-6, abs_tol=1e-9) for k in da for x, y in zip(da[k], db[k]))
+
+
+def test_fitted_factors_beat_the_global_mean(spark, out_dir):
+    folder = data_dir("sf0.01")
+    users, items, done = plans.fit_resumable(spark, folder, os.path.join(out_dir, "als-full"), max_iter=22)
+    assert done == 22
+    scored = als_checkpointed.predict(plans.als_scored_pairs(spark, folder), users, items)
+    rmse = scored.agg(F.sqrt(F.avg(F.pow(F.col("stars") - F.col("prediction"), 2)))).first()[0]
+    baseline = duck_for(folder).execute(query_sql("global_mean_baseline_rmse")).fetchone()
+    assert scored.count() == baseline[0]
+    assert rmse < baseline[2]
