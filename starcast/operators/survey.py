@@ -91,9 +91,14 @@ def kept_rows(classified: DataFrame) -> DataFrame:
     return classified.where(~F.col("outcome").isin(SENTINEL, NO_COUNTRY))
 
 
+def without_sentinels(rows: DataFrame) -> DataFrame:
+    """Drop sentinel salaries with a predicate on the raw column, which the scan can apply."""
+    return rows.where(~is_sentinel(F.col("salary")))
+
+
 def usable_salaries(responses: DataFrame) -> DataFrame:
     """respondent, country (cleaned), salary_amount (null when unparsable), salary_type (stripped)."""
-    return kept_rows(classify_responses(responses)).select(
+    return kept_rows(classify_responses(without_sentinels(responses))).select(
         "respondent",
         F.col("country_clean").alias("country"),
         "salary_amount",
@@ -104,7 +109,7 @@ def usable_salaries(responses: DataFrame) -> DataFrame:
 def annual_salaries(responses: DataFrame) -> DataFrame:
     """respondent, country, period (Weekly/Monthly/Yearly), annual_salary; unrounded."""
     return (
-        classify_responses(responses)
+        classify_responses(without_sentinels(responses))
         .where(F.col("outcome") == ANNUALIZED)
         .select("respondent", F.col("country_clean").alias("country"), "period", "annual_salary")
     )
@@ -113,7 +118,7 @@ def annual_salaries(responses: DataFrame) -> DataFrame:
 def salary_rejects(responses: DataFrame) -> DataFrame:
     """Kept rows without an annual salary: respondent, country, salary, salary_type, reason."""
     return (
-        classify_responses(responses)
+        classify_responses(without_sentinels(responses))
         .where(F.col("outcome").isin(*SALARY_REJECT_REASONS))
         .select(
             "respondent",
@@ -140,7 +145,7 @@ def with_total(counts: DataFrame, key: str = "country", value: str = "n") -> Dat
 
 def country_counts(rows: DataFrame) -> DataFrame:
     """is_total, country, n: usable-salary rows per cleaned country plus the total."""
-    kept = kept_rows(classify_responses(rows))
+    kept = kept_rows(classify_responses(without_sentinels(rows)))
     counts = kept.groupBy(F.col("country_clean").alias("country")).agg(F.count(F.lit(1)).alias("n"))
     return with_total(counts)
 
@@ -152,7 +157,7 @@ def salary_stats(rows: DataFrame) -> DataFrame:
     after aggregation; the mean is of the unclamped values, rounded half-even to
     cents.
     """
-    annual = classify_responses(rows).where(F.col("outcome") == ANNUALIZED)
+    annual = classify_responses(without_sentinels(rows)).where(F.col("outcome") == ANNUALIZED)
     agg = annual.groupBy(F.col("country_clean").alias("country")).agg(
         F.count(F.lit(1)).alias("n"),
         F.min("annual_salary").alias("_min"),
@@ -170,7 +175,7 @@ def salary_stats(rows: DataFrame) -> DataFrame:
 
 def country_report(rows: DataFrame) -> DataFrame:
     """Counts and salary statistics in one aggregate, one row per cleaned country."""
-    kept = kept_rows(classify_responses(rows))
+    kept = kept_rows(classify_responses(without_sentinels(rows)))
     agg = kept.groupBy(F.col("country_clean").alias("country")).agg(
         F.count(F.lit(1)).alias("n_respondents"),
         F.count("annual_salary").alias("n_salaried"),

@@ -19,8 +19,8 @@ kept AS (
 SELECT country,
        count(*) AS n_respondents,
        count(v) AS n_salaried,
-       CAST(trunc(least(greatest(min(v), -2147483648), 2147483647)) AS INTEGER) AS min_salary,
-       CAST(trunc(least(greatest(max(v), -2147483648), 2147483647)) AS INTEGER) AS max_salary,
+       CASE WHEN min(v) IS NOT NULL THEN CAST(trunc(least(greatest(min(v), -2147483648), 2147483647)) AS INTEGER) END AS min_salary,
+       CASE WHEN max(v) IS NOT NULL THEN CAST(trunc(least(greatest(max(v), -2147483648), 2147483647)) AS INTEGER) END AS max_salary,
        round_even(avg(v) * 100, 0) / 100 AS avg_salary
 FROM kept
 GROUP BY country

@@ -48,7 +48,8 @@ def valid_reviews(df: DataFrame) -> DataFrame:
     Keys are kept exactly as stored; repeated rows and repeated pairs are kept.
     """
     keep = [c for c in df.columns if c != "stars"]
-    classified = classify_reviews(df).where(F.col("outcome") == VALID)
+    # A necessary condition stated on the raw column, so the scan can apply it.
+    classified = classify_reviews(df.where(F.col("stars").isNotNull())).where(F.col("outcome") == VALID)
     cols = ["user_id", "business_id", "rating"] + [c for c in keep if c not in ("user_id", "business_id")]
     return classified.select(*cols)
 
