@@ -1,0 +1,8 @@
+WITH kept AS (
+    SELECT country FROM survey_responses
+    WHERE (salary IS NULL OR salary NOT IN ('NA', '0')) AND country IS NOT NULL
+),
+counts AS (SELECT country, count(*) AS n FROM kept GROUP BY country)
+SELECT 'input' AS layout, country, n FROM counts
+UNION ALL
+SELECT 'hashed' AS layout, country, n FROM counts

@@ -198,3 +198,14 @@ def survey_responses_merge(spark: SparkSession, folder: str, out: str | None = N
     into a keyed table (a rerun appends nothing)."""
     target = sub(run_folder(spark, "survey_responses_merge", out), "responses")
     return merge_survey_responses(spark, _responses(spark, folder), target)
+
+
+def survey_layout_keyed_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """layout, country, n: the per-country count of usable rows run on the input layout
+    (merged into two partitions without a shuffle) and on the layout hashed by country.
+
+    The counts are keyed by the country as stored; both layouts must give the
+    same counts, only the work distribution differs.
+    """
+    kept = _responses(spark, folder).where(~survey.is_sentinel(F.col("salary")))
+    return layout.keyed_counts_by_layout(kept.where(F.col("country").isNotNull()), "country", 2)

@@ -24,6 +24,7 @@ QUERIES = {
     "survey_lines_parse": plans.survey_lines_parse,
     "survey_lines_rejects": plans.survey_lines_rejects,
     "survey_header_check": plans.survey_header_check,
+    "survey_layout_keyed_counts": plans.survey_layout_keyed_counts,
 }
 
 
