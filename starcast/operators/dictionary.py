@@ -6,8 +6,10 @@ A global ``row_number()`` would move every key into one task. Instead:
    holds a contiguous run of the order;
 2. number rows inside each partition (``monotonically_increasing_id`` is the
    partition id in the high bits and the position in the low bits);
-3. checkpoint that result: range bounds come from a sample, and pinning them
-   means the partition sizes and the positions are read from the same layout;
+3. write that result to a table in the shared checkpoint folder: range bounds
+   come from a sample, and pinning them means the partition sizes and the
+   positions are read from the same layout (one pass, unlike an RDD checkpoint
+   of an uncached plan, which computes it twice);
 4. an offset per (partition, kind) is the running total of the earlier
    partitions' sizes; it is a table of at most ``partitions x kinds`` rows,
    so it is broadcast.
@@ -20,24 +22,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starcast.session import ensure_checkpoint_dir
+from starcast.session import job_folder
 
 
 def dense_ids(keys: DataFrame, n_partitions: int | None = None) -> DataFrame:
-    """``kind``, ``key``, ``id``: number the distinct keys of each kind 1..N in key order.
+    """``kind``, ``key``, ``id`` (plus any other columns): number the keys of each kind
+    1..N in key order.
 
-    ``keys`` has columns ``kind`` and ``key`` (repeats allowed, nulls dropped).
+    ``keys`` has columns ``kind`` and ``key`` and must hold each (kind, key) once;
+    null keys are dropped. Other columns are carried through.
     """
     spark = keys.sparkSession
-    ensure_checkpoint_dir(spark)
     n = n_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    distinct = keys.where(F.col("key").isNotNull()).select("kind", "key").distinct()
-    ranged = (
-        distinct.repartitionByRange(n, "kind", "key")
+    extra = [c for c in keys.columns if c not in ("kind", "key")]
+    path = job_folder(spark, "dense_ids")
+    (
+        keys.where(F.col("key").isNotNull())
+        .repartitionByRange(n, "kind", "key")
         .sortWithinPartitions("kind", "key")
-        .select("kind", "key", F.spark_partition_id().alias("pid"), F.monotonically_increasing_id().alias("mid"))
-        .checkpoint(eager=True)
+        .select(
+            "kind", "key", *extra, F.spark_partition_id().alias("pid"), F.monotonically_increasing_id().alias("mid")
+        )
+        .write.mode("overwrite")
+        .parquet(path)
     )
+    ranged = spark.read.parquet(path)
     sizes = ranged.groupBy("pid", "kind").agg(F.count(F.lit(1)).alias("size"), F.min("mid").alias("first_mid"))
     # At most n_partitions x kinds rows: the window is tiny.
     earlier = Window.partitionBy("kind").orderBy("pid").rowsBetween(Window.unboundedPreceding, -1)
@@ -45,7 +54,10 @@ def dense_ids(keys: DataFrame, n_partitions: int | None = None) -> DataFrame:
         "pid", "kind", "first_mid", F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("offset")
     )
     return ranged.join(F.broadcast(offsets), ["pid", "kind"]).select(
-        "kind", "key", (F.col("offset") + F.col("mid") - F.col("first_mid") + 1).cast("int").alias("id")
+        "kind",
+        "key",
+        (F.col("offset") + F.col("mid") - F.col("first_mid") + 1).cast("int").alias("id"),
+        *extra,
     )
 
 
@@ -57,15 +69,21 @@ def rating_keys(ratings: DataFrame) -> DataFrame:
 
 
 def id_dictionary(train_valid: DataFrame, test_valid: DataFrame | None = None) -> DataFrame:
-    """kind, key, id (and in_train when test rows are given) for reviewers and businesses."""
+    """kind, key, id (and in_train when test rows are given) for reviewers and businesses.
+
+    Train and test keys are reduced to distinct keys in one aggregate, which
+    also records whether a key occurs in training, so each input is read once.
+    """
     if test_valid is None:
-        return dense_ids(rating_keys(train_valid))
-    keys = rating_keys(train_valid).unionByName(rating_keys(test_valid))
-    ids = dense_ids(keys)
-    in_train = rating_keys(train_valid).distinct().withColumn("in_train", F.lit(True))
-    return ids.join(in_train, ["kind", "key"], "left").select(
-        "kind", "key", "id", F.coalesce(F.col("in_train"), F.lit(False)).alias("in_train")
+        return dense_ids(rating_keys(train_valid).distinct())
+    keys = (
+        rating_keys(train_valid)
+        .withColumn("in_train", F.lit(True))
+        .unionByName(rating_keys(test_valid).withColumn("in_train", F.lit(False)))
+        .groupBy("kind", "key")
+        .agg(F.max("in_train").alias("in_train"))
     )
+    return dense_ids(keys)
 
 
 def encode(ratings: DataFrame, dictionary: DataFrame) -> DataFrame:

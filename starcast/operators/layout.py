@@ -1,5 +1,9 @@
 """How rows spread over partitions: as read, and after hashing on a key.
 
+A layout is profiled by computing which partition each row would occupy and
+counting per partition where the rows are read; no layout is materialized, so
+profiling a two-partition layout never funnels the data through two tasks.
+
 Partition ids are reported explicitly and zero-filled from ``spark.range``, so
 an empty partition shows as 0 instead of vanishing from a ``groupBy``. The
 zero-fill side has exactly ``n`` rows, so broadcasting it is always safe.
@@ -22,14 +26,25 @@ def _zero_fill(spark: SparkSession, sizes: DataFrame, n: int, id_col: str, count
     return filled.select(id_col, *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in count_cols])
 
 
+def input_group(n_input: int, n: int):
+    """The group (0..n-1) an input partition falls in when the input's partitions are
+    merged, in order, into ``n`` contiguous groups without a shuffle."""
+    return lambda pid: (pid * F.lit(n) / F.lit(max(n_input, 1))).cast("int")
+
+
 def input_partition_sizes(df: DataFrame, n: int) -> DataFrame:
-    """partition_id, n_rows of ``df`` merged into at most ``n`` partitions without a shuffle."""
+    """partition_id, n_rows of ``df``'s input partitions merged, in order, into ``n`` groups.
+
+    Rows are counted where they are read (one counter per input partition) and
+    the counts are then summed per group, so no task ever holds more than its
+    own input split; merging the partitions themselves would funnel the whole
+    input through ``n`` tasks.
+    """
     spark = df.sparkSession
-    sizes = (
-        df.coalesce(n)
-        .select(F.spark_partition_id().alias("partition_id"))
-        .groupBy("partition_id")
-        .agg(F.count(F.lit(1)).alias("n_rows"))
+    n_input = df.rdd.getNumPartitions()
+    per_input = df.select(F.spark_partition_id().alias("_pid")).groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
+    sizes = per_input.groupBy(input_group(n_input, n)(F.col("_pid")).alias("partition_id")).agg(
+        F.sum("_n").alias("n_rows")
     )
     return _zero_fill(spark, sizes, n, "partition_id", ["n_rows"])
 
@@ -62,16 +77,22 @@ def two_layout_profile(df: DataFrame, key: str, n: int = 2) -> DataFrame:
 
 
 def keyed_counts_by_layout(df: DataFrame, key: str, n: int = 2) -> DataFrame:
-    """layout, key, n: the per-key count run on each layout.
+    """layout, partition_id, key, n: the per-key count as each layout computes it.
 
-    On the input layout the count is partial per partition, then one shuffle.
-    On the hashed layout the rows are first distributed by the key, and the
-    count reuses that distribution (no second exchange).
+    On the input layout each of the ``n`` merged partitions counts the keys it
+    holds, so a key can appear in several partitions. On the hashed layout all
+    rows of a key sit in its Java-hash partition, so each key appears once.
+    Both are computed with partial aggregation where the rows are read; only
+    per-key counters move, never rows. Per key, both layouts sum to the same n.
     """
-    on_input = df.coalesce(n).groupBy(key).agg(F.count(F.lit(1)).alias("n"))
-    on_hashed = df.repartition(n, key).groupBy(key).agg(F.count(F.lit(1)).alias("n"))
-    return on_input.select(F.lit(INPUT_LAYOUT).alias("layout"), key, "n").unionByName(
-        on_hashed.select(F.lit(HASHED_LAYOUT).alias("layout"), key, "n")
+    n_input = df.rdd.getNumPartitions()
+    group = input_group(n_input, n)(F.spark_partition_id())
+    on_input = df.groupBy(group.alias("partition_id"), F.col(key)).agg(F.count(F.lit(1)).alias("n"))
+    on_hashed = df.groupBy(key).agg(F.count(F.lit(1)).alias("n")).withColumn(
+        "partition_id", java_hash_bucket(F.col(key), n)
+    )
+    return on_input.select(F.lit(INPUT_LAYOUT).alias("layout"), "partition_id", key, "n").unionByName(
+        on_hashed.select(F.lit(HASHED_LAYOUT).alias("layout"), "partition_id", key, "n")
     )
 
 

@@ -35,14 +35,9 @@ def run_als(spark: SparkSession, train_path: str, test_path: str, out: str,
     as CSV with header ``User_id,Business_id,Rating`` sorted by user then
     business, and returns the scored table, the band counts and the RMSE.
     """
-    train_raw = read_path(spark, train_path, "review_train")
-    test_raw = read_path(spark, test_path, "review_test")
-    write_table(
-        reviews.rejected_reviews(train_raw, "train").unionByName(reviews.rejected_reviews(test_raw, "test")),
-        sub(out, "quarantine"),
-    )
-    train = reviews.valid_reviews(train_raw)
-    test = reviews.valid_reviews(test_raw)
+    train, train_rejects = reviews.ingest(read_path(spark, train_path, "review_train"), "train", sub(out, "train"))
+    test, test_rejects = reviews.ingest(read_path(spark, test_path, "review_test"), "test", sub(out, "test"))
+    write_table(train_rejects.unionByName(test_rejects), sub(out, "quarantine"))
     ids = materialize(dictionary.id_dictionary(train, test), sub(out, "ids"))
     model = als.fit(dictionary.encode(train, ids), settings)
     model.write().overwrite().save(sub(out, "model"))

@@ -201,11 +201,12 @@ def survey_responses_merge(spark: SparkSession, folder: str, out: str | None = N
 
 
 def survey_layout_keyed_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """layout, country, n: the per-country count of usable rows run on the input layout
-    (merged into two partitions without a shuffle) and on the layout hashed by country.
+    """layout, partition_id, country, n: the per-country count of usable rows as the
+    input layout (input partitions merged into two) and the country-hashed layout of
+    two partitions each compute it.
 
-    The counts are keyed by the country as stored; both layouts must give the
-    same counts, only the work distribution differs.
+    The counts are keyed by the country as stored. Per country both layouts give
+    the same total; they differ in which partitions do the counting.
     """
     kept = _responses(spark, folder).where(~survey.is_sentinel(F.col("salary")))
     return layout.keyed_counts_by_layout(kept.where(F.col("country").isNotNull()), "country", 2)

@@ -67,3 +67,23 @@ def rejected_reviews(df: DataFrame, source: str) -> DataFrame:
             F.col("outcome").alias("reason"),
         )
     )
+
+
+def ingest(df: DataFrame, source: str, path: str) -> tuple[DataFrame, DataFrame]:
+    """One pass over a raw rating table: every row is written once under ``path``,
+    partitioned by outcome, and (valid rows, rejected rows) are read back.
+
+    Later steps scan the written table, whose valid partition holds parsed
+    ratings, instead of re-parsing the raw file each time.
+    """
+    classified = classify_reviews(df).withColumn("source", F.lit(source))
+    classified.write.mode("overwrite").partitionBy("outcome").parquet(path)
+    stored = df.sparkSession.read.parquet(path)
+    keep = [c for c in df.columns if c != "stars"]
+    valid = stored.where(F.col("outcome") == VALID).select(
+        "user_id", "business_id", "rating", *[c for c in keep if c not in ("user_id", "business_id")]
+    )
+    rejects = stored.where(F.col("outcome") != VALID).select(
+        "source", "user_id", "business_id", "stars", F.col("outcome").alias("reason")
+    )
+    return valid, rejects

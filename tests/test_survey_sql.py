@@ -24,7 +24,6 @@ QUERIES = {
     "survey_lines_parse": plans.survey_lines_parse,
     "survey_lines_rejects": plans.survey_lines_rejects,
     "survey_header_check": plans.survey_header_check,
-    "survey_layout_keyed_counts": plans.survey_layout_keyed_counts,
 }
 
 
@@ -35,3 +34,35 @@ def test_matches_sql(spark, name, folder):
     got = QUERIES[name](spark, path).collect()
     expected = duck_for(path).execute(query_sql(name)).fetchall()
     assert_same_rows(got, expected)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_layouts_count_the_same_keys(spark, folder):
+    path = data_dir(folder)
+    rows = plans.survey_layout_keyed_counts(spark, path).collect()
+    per_layout = {}
+    for r in rows:
+        assert r.partition_id in (0, 1)
+        per_layout.setdefault(r.layout, {}).setdefault(r.country, 0)
+        per_layout[r.layout][r.country] += r.n
+    assert per_layout["input"] == per_layout["hashed"]
+    expected = duck_for(path).execute(
+        "SELECT country, count(*) FROM survey_responses "
+        "WHERE (salary IS NULL OR salary NOT IN ('NA', '0')) AND country IS NOT NULL GROUP BY country"
+    ).fetchall()
+    assert per_layout["hashed"] == dict(expected)
+    hashed_keys = [r.country for r in rows if r.layout == "hashed"]
+    assert len(hashed_keys) == len(set(hashed_keys))
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_partition_balance_profiles(spark, folder):
+    path = data_dir(folder)
+    for job, sql in ((plans.survey_partition_balance, "survey_country_counts"),
+                     (plans.survey_partition_balance_raw, "survey_country_counts_raw")):
+        rows = job(spark, path).collect()
+        assert sorted((r.layout, r.partition_id) for r in rows) == [("hashed", 0), ("hashed", 1), ("input", 0), ("input", 1)]
+        totals = {}
+        for r in rows:
+            totals[r.layout] = totals.get(r.layout, 0) + r.n_rows
+        assert totals["input"] == totals["hashed"]
