@@ -144,10 +144,26 @@ def with_total(counts: DataFrame, key: str = "country", value: str = "n") -> Dat
 
 
 def country_counts(rows: DataFrame) -> DataFrame:
-    """is_total, country, n: usable-salary rows per cleaned country plus the total."""
+    """is_total, country, n: usable-salary rows per cleaned country plus the total.
+
+    One scan and one aggregate: a rollup yields the per-country counts and the
+    grand total together. A rollup over no rows yields nothing, so a zero total
+    row is added and the (at most countries + 2) rows are summed once more,
+    which guarantees exactly one total row.
+    """
     kept = kept_rows(classify_responses(without_sentinels(rows)))
-    counts = kept.groupBy(F.col("country_clean").alias("country")).agg(F.count(F.lit(1)).alias("n"))
-    return with_total(counts)
+    rolled = kept.rollup(F.col("country_clean").alias("country")).agg(
+        F.count(F.lit(1)).alias("n"), F.grouping_id().alias("_g")
+    )
+    labelled = rolled.select(
+        (F.col("_g") == 1).alias("is_total"),
+        F.when(F.col("_g") == 1, F.lit(TOTAL_LABEL)).otherwise(F.col("country")).alias("country"),
+        "n",
+    )
+    zero = rows.sparkSession.range(1).select(
+        F.lit(True).alias("is_total"), F.lit(TOTAL_LABEL).alias("country"), F.lit(0).cast("bigint").alias("n")
+    )
+    return labelled.unionByName(zero).groupBy("is_total", "country").agg(F.sum("n").cast("bigint").alias("n"))
 
 
 def salary_stats(rows: DataFrame) -> DataFrame:
