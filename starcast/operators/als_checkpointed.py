@@ -3,7 +3,8 @@
 ``pyspark.ml``'s ALS checkpoints its lineage (so lost executors are recomputed
 from the last checkpoint) but cannot continue a fit in a new run. This fit
 keeps the factors as tables: every iteration writes both factor tables under
-``folder/iter-<k>`` and then records k in ``folder/progress``; a rerun with the
+``folder/iter-<k>`` every few iterations and then records k in
+``folder/progress``; a rerun with the
 same folder reads the last recorded iteration and continues from there, so a
 stopped 22-iteration fit does not start over from iteration one.
 
@@ -44,36 +45,41 @@ def normal_equation_sums(obs: DataFrame, key: str, other: str, factors: DataFram
 
 
 def solve(sums: DataFrame, key: str, rank: int, reg: float) -> DataFrame:
-    """id, factors: the solution of (A + reg * n * I) x = b for every row of ``sums``."""
-    def A(p: int, q: int) -> Column:
+    """id, factors: the solution of (A + reg * n * I) x = b for every row of ``sums``.
+
+    A Cholesky factorization A = L L^T, then forward and back substitution, all
+    built as column expressions over the row's sums and evaluated in one
+    projection.
+    """
+
+    def a(p: int, q: int) -> Column:
         base = F.col(_a(p, q))
         return base + F.lit(reg) * F.col("_n") if p == q else base
 
     L: dict[tuple[int, int], Column] = {}
-    out = sums
     for j in range(rank):
-        diag = A(j, j)
+        diag = a(j, j)
         for k in range(j):
             diag = diag - L[(j, k)] * L[(j, k)]
-        out = out.withColumn(f"_l{j}_{j}", F.sqrt(diag))
-        L[(j, j)] = F.col(f"_l{j}_{j}")
+        L[(j, j)] = F.sqrt(diag)
         for i in range(j + 1, rank):
-            off = A(i, j)
+            off = a(i, j)
             for k in range(j):
                 off = off - L[(i, k)] * L[(j, k)]
-            out = out.withColumn(f"_l{i}_{j}", off / L[(j, j)])
-            L[(i, j)] = F.col(f"_l{i}_{j}")
+            L[(i, j)] = off / L[(j, j)]
+    y: list[Column] = []
     for i in range(rank):
-        y = F.col(f"_b{i}")
+        v = F.col(f"_b{i}")
         for k in range(i):
-            y = y - L[(i, k)] * F.col(f"_y{k}")
-        out = out.withColumn(f"_y{i}", y / L[(i, i)])
+            v = v - L[(i, k)] * y[k]
+        y.append(v / L[(i, i)])
+    x: dict[int, Column] = {}
     for i in reversed(range(rank)):
-        x = F.col(f"_y{i}")
+        v = y[i]
         for k in range(i + 1, rank):
-            x = x - L[(k, i)] * F.col(f"_x{k}")
-        out = out.withColumn(f"_x{i}", x / L[(i, i)])
-    return out.select(F.col(key).alias("id"), F.array(*[F.col(f"_x{i}") for i in range(rank)]).alias("factors"))
+            v = v - L[(k, i)] * x[k]
+        x[i] = v / L[(i, i)]
+    return sums.select(F.col(key).alias("id"), F.array(*[x[i] for i in range(rank)]).alias("factors"))
 
 
 def initial_factors(keys: DataFrame, key: str, rank: int, seed: int) -> DataFrame:
@@ -107,13 +113,16 @@ def fit(
     max_iter: int = 22,
     reg: float = 0.28,
     seed: int = 0,
-    save_every: int = 1,
+    save_every: int = 3,
 ) -> tuple[DataFrame, DataFrame, int]:
     """(user factors, business factors, iterations done), resuming from ``folder``.
 
-    ``observations`` has user_id, business_id, rating. Factors of iteration k
-    are written under ``folder`` every ``save_every`` iterations (and at the
-    end); between saves a reliable checkpoint cuts the lineage.
+    ``observations`` has user_id, business_id, rating. Factors are written
+    under ``folder`` every ``save_every`` iterations and after the last one.
+    Writing cuts the lineage and the plan; with ``save_every`` above 1 the
+    iterations in between are persisted, and a lost executor is recomputed
+    from the last save. Keep ``save_every`` small: persisted factors do not cut
+    the plan, which grows with every unsaved iteration.
     """
     obs_path = os.path.join(folder, "observations")
     try:
@@ -121,8 +130,13 @@ def fit(
     except AnalysisException:
         observations.select("user_id", "business_id", "rating").write.mode("overwrite").parquet(obs_path)
         obs = spark.read.parquet(obs_path)
-    hot_items = hot_from_counts(obs.groupBy("business_id").agg(F.count(F.lit(1)).alias("n")), "business_id", "n", DEFAULT_HOT_FRACTION)
-    hot_users = hot_from_counts(obs.groupBy("user_id").agg(F.count(F.lit(1)).alias("n")), "user_id", "n", DEFAULT_HOT_FRACTION)
+    # Hot-key lists hold at most 1 / fraction rows; computed once, not per iteration.
+    hot_items = _hold(hot_from_counts(
+        obs.groupBy("business_id").agg(F.count(F.lit(1)).alias("n")), "business_id", "n", DEFAULT_HOT_FRACTION
+    ), [])
+    hot_users = _hold(hot_from_counts(
+        obs.groupBy("user_id").agg(F.count(F.lit(1)).alias("n")), "user_id", "n", DEFAULT_HOT_FRACTION
+    ), [])
 
     done = last_completed(spark, folder)
     if done is None:
@@ -134,8 +148,10 @@ def fit(
         users = spark.read.parquet(os.path.join(path, "users"))
         items = spark.read.parquet(os.path.join(path, "items"))
         start = done + 1
+    held: list[DataFrame] = []
     for k in range(start, max_iter + 1):
         users = solve(normal_equation_sums(obs, "user_id", "business_id", items, rank, hot_items), "user_id", rank, reg)
+        users = _hold(users, held)
         items = solve(normal_equation_sums(obs, "business_id", "user_id", users, rank, hot_users), "business_id", rank, reg)
         if k % save_every == 0 or k == max_iter:
             path = _iteration_path(folder, k)
@@ -144,12 +160,22 @@ def fit(
             spark.createDataFrame([(k,)], "iteration int").write.mode("append").parquet(os.path.join(folder, "progress"))
             users = spark.read.parquet(os.path.join(path, "users"))
             items = spark.read.parquet(os.path.join(path, "items"))
+            for df in held:
+                df.unpersist()
+            held.clear()
         else:
-            users = users.checkpoint(eager=True)
-            items = items.checkpoint(eager=True)
+            items = _hold(items, held)
     return users, items, max(max_iter, done or 0)
 
 
+def _hold(df: DataFrame, held: list[DataFrame]) -> DataFrame:
+    """Persist and materialize ``df`` (memory, spilling to disk) so the next step reads it."""
+    df = df.persist()
+    df.count()
+    held.append(df)
+    return df
+
+
 def predict(pairs: DataFrame, users: DataFrame, items: DataFrame) -> DataFrame:
     """Add ``prediction`` (dot product of the factors) to rows with user_id and business_id;
     rows without factors on either side are dropped."""

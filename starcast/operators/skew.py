@@ -12,8 +12,6 @@ size never grows with the data.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -98,7 +96,3 @@ def salted_join(
         .drop("__splits")
     )
     return salted_left.join(salted_right, [key, "__salt"], how).drop("__salt")
-
-
-def splits_for(n_rows: int, rows_per_split: int) -> int:
-    return max(1, math.ceil(n_rows / rows_per_split))

@@ -10,7 +10,7 @@ import pytest
 
 from starcast.plans import query_sql
 from starcast.plans import streams
-from starcast.streaming import review_stream, scoring_stream, survey_stream
+from starcast.streaming import review_stream, survey_stream
 from tests.compare import assert_same_rows
 from tests.conftest import data_dir, duck_for
 
