@@ -60,6 +60,19 @@ class Training:
     businesses: DataFrame  # business_id, n_raters, mean_rating, sum_sq
     hot_users: DataFrame  # user_id, n_rows, n_splits
     hot_businesses: DataFrame  # business_id, n_rows, n_splits
+    similarities: DataFrame | None = None  # business_a, business_b, n_common, similarity
+
+    def with_similarities(self, folder: str) -> "Training":
+        """The same training set with its pair similarities written once to ``folder``,
+        for repeated scoring (a stream's micro-batches) against a fixed training set."""
+        item_similarity(self.current, self.hot_users).write.mode("overwrite").parquet(folder)
+        sims = self.current.sparkSession.read.parquet(folder)
+        return Training(self.current, self.users, self.businesses, self.hot_users, self.hot_businesses, sims)
+
+    def pair_similarities(self) -> DataFrame:
+        if self.similarities is not None:
+            return self.similarities
+        return item_similarity(self.current, self.hot_users)
 
     @classmethod
     def of(cls, current: DataFrame, hot_fraction: float = DEFAULT_HOT_FRACTION,
@@ -149,7 +162,7 @@ def neighbor_support(known: DataFrame, training: Training) -> DataFrame:
     ).withColumn("business_b", F.greatest("business_id", "neighbor_id"))
     # All pair similarities, joined on the pair: the aggregate is already
     # distributed by the pair, so only the expanded rows move for the join.
-    sims = item_similarity(training.current, training.hot_users).select(
+    sims = training.pair_similarities().select(
         "business_a", "business_b", F.col("similarity").alias("sim")
     )
     scored = others.join(sims, ["business_a", "business_b"], "left").select(
