@@ -14,7 +14,8 @@ from starcast.plans.common import materialize, run_folder, sub
 from starcast.plans.ratings import test_valid, train_valid
 from starcast.sources import reviews
 from starcast.sources.sinks import write_csv, write_table
-from starcast.sources.tables import read_path, table_path
+from starcast.sources.files import read_path
+from starcast.sources.tables import table_path
 
 
 def fit_model(train: DataFrame, test: DataFrame, settings: als.AlsSettings = als.DEFAULT_SETTINGS):

@@ -10,6 +10,7 @@ from starcast.operators import layout, merge, survey
 from starcast.plans.common import materialize, run_folder, sub
 from starcast.sources import survey_lines as lines_src
 from starcast.sources.sinks import write_csv, write_table
+from starcast.sources.files import read_path
 from starcast.sources.tables import read_table
 
 
@@ -210,3 +211,25 @@ def survey_layout_keyed_counts(spark: SparkSession, folder: str) -> DataFrame:
     """
     kept = _responses(spark, folder).where(~survey.is_sentinel(F.col("salary")))
     return layout.keyed_counts_by_layout(kept.where(F.col("country").isNotNull()), "country", 2)
+
+
+def run_survey_reports(spark: SparkSession, export_path: str, out: str, by_position: bool = False) -> dict:
+    """Every survey report from one export, written under ``out``.
+
+    ``export_path`` holds the export as CSV files (a path ending in ``.csv``) or
+    as a Parquet table; ``by_position`` reads raw lines and takes country,
+    salary and pay period from fields 3, 52 and 53, otherwise columns are
+    matched by name. Writes ``counts`` (Total line first), ``stats`` and
+    ``partitions`` reports plus the quarantined rows, and returns the tables.
+    """
+    if by_position:
+        lines = read_path(spark, export_path, "survey_lines")
+        write_table(lines_src.rejected_lines(lines), sub(out, "quarantine_lines"))
+        rows = lines_src.parse_lines(lines)
+    else:
+        rows = read_path(spark, export_path, "survey_responses")
+        write_table(survey.salary_rejects(rows), sub(out, "quarantine_salaries"))
+    counts = _counts_job(spark, rows, "survey_counts", sub(out, "counts"))
+    stats = _stats_job(spark, rows, "survey_stats", sub(out, "stats"))
+    profile = _balance_job(spark, rows, "survey_partitions", sub(out, "partitions"))
+    return {"counts": counts, "stats": stats, "partitions": profile}

@@ -90,9 +90,9 @@ def table_path(folder: str, name: str) -> str:
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one raw table from ``folder`` with its fixed schema."""
-    return read_path(spark, table_path(folder, name), name)
+    return read_parquet(spark, table_path(folder, name), name)
 
 
-def read_path(spark: SparkSession, path: str, name: str) -> DataFrame:
+def read_parquet(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read a Parquet file or folder holding table ``name`` with its fixed schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(path)
