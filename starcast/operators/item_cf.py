@@ -143,10 +143,14 @@ def cold_start_classes(test_valid: DataFrame, training: Training) -> DataFrame:
 
 
 def neighbor_support(known: DataFrame, training: Training) -> DataFrame:
-    """Per known test pair: n_history, n_neighbors, num, den (sum |sim|), self_rated.
+    """Per known test pair: n_history, n_neighbors, num (sum r_uj * sim),
+    sum_abs_sim (sum |sim|) and self_rated, over the reviewer's history.
 
     ``known`` holds distinct (user_id, business_id, self_sim) whose reviewer and
-    business both occur in training.
+    business both occur in training. A business pair can repeat across many
+    test rows (a hot business with a popular neighbor); that join's streamed
+    side is split by the adaptive skew-join handling, the other side has one
+    row per pair.
     """
     history = training.current.select(
         "user_id", F.col("business_id").alias("neighbor_id"), F.col("rating").alias("neighbor_rating")
