@@ -208,3 +208,34 @@ def als_checkpoint_restart(spark: SparkSession, folder: str, out: str | None = N
     return users.select(F.lit("user").alias("kind"), F.col("id").alias("key"), "factors").unionByName(
         items.select(F.lit("business").alias("kind"), F.col("id").alias("key"), "factors")
     )
+
+
+def recommender_rmse_by_case(spark: SparkSession, folder: str) -> DataFrame:
+    """case, n_rows, item_cf_rmse, als_n_scored, als_rmse: both recommenders' errors per
+    cold-start case of the test rows, to show which rows each can serve and how well.
+
+    The case comes from how the neighbor-based recommender scored the row (a
+    known reviewer and business, or which of them is new); the factor model
+    scores only rows whose reviewer and business it has factors for.
+    """
+    rows = recommender_comparison(spark, folder)
+    case = (
+        F.when(F.col("item_cf_method").isin(item_cf.NEIGHBORS, item_cf.NO_OVERLAP), F.lit(item_cf.BOTH_KNOWN))
+        .when(F.col("item_cf_method") == item_cf.USER_MEAN, F.lit(item_cf.NEW_BUSINESS))
+        .when(F.col("item_cf_method") == item_cf.ITEM_MEAN, F.lit(item_cf.NEW_USER))
+        .otherwise(F.lit(item_cf.BOTH_NEW))
+    )
+    per_case = rows.groupBy(case.alias("case")).agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.sqrt(F.avg(F.pow(F.col("stars") - F.col("item_cf_prediction"), 2))).alias("item_cf_rmse"),
+        F.count("als_prediction").alias("als_n_scored"),
+        F.sqrt(F.avg(F.pow(F.col("stars") - F.col("als_prediction"), 2))).alias("als_rmse"),
+    )
+    cases = spark.createDataFrame([(c,) for c in item_cf.COLD_START_CASES], ["case"])
+    return cases.join(F.broadcast(per_case), "case", "left").select(
+        "case",
+        F.coalesce(F.col("n_rows"), F.lit(0)).cast("bigint").alias("n_rows"),
+        "item_cf_rmse",
+        F.coalesce(F.col("als_n_scored"), F.lit(0)).cast("bigint").alias("als_n_scored"),
+        "als_rmse",
+    )

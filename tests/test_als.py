@@ -89,3 +89,15 @@ def test_sweep_and_comparison(spark, folder, duck):
     assert_same_rows([(r.user_id, r.business_id, r.stars, r.item_cf_prediction, r.item_cf_method) for r in rows], cf)
     scored = duck.execute(query_sql("als_scored_pairs")).fetchall()
     assert_same_rows([(r.user_id, r.business_id, r.stars) for r in rows if r.als_prediction is not None], scored)
+
+
+def test_rmse_by_case(spark, folder, duck):
+    rows = {r.case: r for r in plans.recommender_rmse_by_case(spark, folder).collect()}
+    classes = duck.execute(query_sql("cold_start_summary")).fetchall()
+    assert {c: n for c, n, *_ in classes} == {c: r.n_rows for c, r in rows.items()}
+    assert rows["both_known"].als_n_scored == rows["both_known"].n_rows
+    assert all(r.als_n_scored == 0 and r.als_rmse is None for c, r in rows.items() if c != "both_known")
+    by_method = {m: (n, e) for m, n, e, _ in duck.execute(query_sql("item_cf_rmse_by_method")).fetchall()}
+    n_default, e_default = by_method["default"]
+    if n_default:
+        assert math.isclose(rows["both_new"].item_cf_rmse, e_default, rel_tol=1e-9)
