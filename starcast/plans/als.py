@@ -113,7 +113,7 @@ def als_rmse(spark: SparkSession, folder: str) -> DataFrame:
         F.sqrt(F.avg(evaluation.squared_error())).alias("rmse"),
     )
     return attach_scalars(stats, n_test).select(
-        "n_test_rows", "n_scored", (F.col("n_scored") / F.col("n_test_rows")).alias("coverage"), "rmse"
+        "n_test_rows", "n_scored", F.try_divide(F.col("n_scored"), F.col("n_test_rows")).alias("coverage"), "rmse"
     )
 
 

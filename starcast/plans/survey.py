@@ -126,8 +126,8 @@ def survey_input_partition_sizes(spark: SparkSession, folder: str) -> DataFrame:
     return sizes.select(
         "partition_id",
         "n_rows",
-        (F.col("n_rows") / total).alias("share"),
-        (F.col("n_rows") * F.lit(n) / total).alias("ratio_to_mean"),
+        F.try_divide(F.col("n_rows"), total).alias("share"),
+        F.try_divide(F.col("n_rows") * F.lit(n), total).alias("ratio_to_mean"),
     )
 
 
