@@ -1,45 +1,67 @@
 """Per-pair state for running business means: a pair's current rating and the change
 it makes to its business's sum and count.
 
-This module holds only the function Spark runs in Python workers. It is
-registered to be pickled by value, so workers need pandas but not this package.
+This module holds only the processor Spark runs in Python workers. It is
+registered to be pickled by value, so workers need PySpark but not this package.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import sys
 from collections.abc import Iterator
 
-import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql.streaming.state import GroupState
-
-DELTA_SCHEMA = "business_id string, d_sum double, d_count long"
-STATE_SCHEMA = "time_key long, rating double"
-
-
-def rating_changes(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per (user, business): fold the arriving rows into the pair's current rating and
-    emit the change to its business's sum and count (a retraction of the old rating
-    plus the new one, or nothing when the current rating is unchanged)."""
-    _user, business = key
-    old = state.get if state.exists else None
-    best = old
-    for pdf in batches:
-        times = pd.to_datetime(pdf["review_ts"])
-        if getattr(times.dt, "tz", None) is not None:
-            times = times.dt.tz_convert("UTC").dt.tz_localize(None)
-        # NaT reads as the smallest int64, so a missing time sorts first.
-        keys = times.to_numpy(dtype="datetime64[ns]").view("int64")
-        order = pd.DataFrame({"k": keys, "r": pdf["rating"].astype(float).to_numpy()}).sort_values(["k", "r"])
-        top = (int(order["k"].iloc[-1]), float(order["r"].iloc[-1]))
-        if best is None or top > (best[0], best[1]):
-            best = top
-    state.update(best)
-    if old is None:
-        yield pd.DataFrame({"business_id": [business], "d_sum": [best[1]], "d_count": [1]})
-    elif best[1] != old[1]:
-        yield pd.DataFrame({"business_id": [business], "d_sum": [best[1] - old[1]], "d_count": [0]})
+from pyspark.sql import Row
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
+from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
+
+DELTA_SCHEMA = StructType(
+    [
+        StructField("business_id", StringType()),
+        StructField("d_sum", DoubleType()),
+        StructField("d_count", LongType()),
+    ]
+)
+STATE_SCHEMA = StructType([StructField("time_key", LongType()), StructField("rating", DoubleType())])
+
+_NO_TIME = -(1 << 63)  # below every real time: a missing time counts as earliest
+_EPOCH = dt.datetime(1970, 1, 1)
+_MICRO = dt.timedelta(microseconds=1)
+
+
+def time_key(ts: dt.datetime | None) -> int:
+    """Microseconds since the epoch, independent of the machine's time zone."""
+    if ts is None:
+        return _NO_TIME
+    if ts.tzinfo is not None:
+        ts = ts.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    return (ts - _EPOCH) // _MICRO
+
+
+class RatingChanges(StatefulProcessor):
+    """Keyed by (user_id, business_id). Folds arriving rows into the pair's current rating
+    (latest time wins, then the higher rating) and emits the change to its business's
+    sum and count: (new, +1) for a new pair, (new - old, 0) for a replaced rating,
+    nothing when the current rating stays."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.current = handle.getValueState("current", STATE_SCHEMA)
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
+        best = max((time_key(r.review_ts), float(r.rating)) for r in rows)
+        old = tuple(self.current.get()) if self.current.exists() else None
+        if old is not None and old >= best:
+            return iter([])
+        self.current.update(best)
+        if old is None:
+            return iter([Row(business_id=key[1], d_sum=best[1], d_count=1)])
+        if best[1] != old[1]:
+            return iter([Row(business_id=key[1], d_sum=best[1] - old[1], d_count=0)])
+        return iter([])
+
+    def close(self) -> None:
+        pass
 
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -7,7 +7,6 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from starcast.sources import reviews
 from starcast.streaming import pair_state
@@ -67,6 +66,9 @@ def quarantined_reviews(spark: SparkSession, out: str) -> DataFrame:
     return read_batches(spark, f"{out}/quarantine", REJECT_COLUMNS)
 
 
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def business_means_stream(
     spark: SparkSession, source: str, out: str, max_files_per_trigger: int | None = None, continuous: str | None = None
 ) -> StreamingQuery:
@@ -74,18 +76,21 @@ def business_means_stream(
 
     State is kept per (user, business) pair, never per business, so a business
     with many raters spreads over all tasks; each batch writes one pre-summed
-    delta per touched business.
+    delta per touched business. The pair state lives in RocksDB (set for the
+    session when another provider is configured), which the stateful processor
+    needs and which keeps large state off the heap.
     """
+    if spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) != ROCKSDB_PROVIDER:
+        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
     valid = reviews.valid_reviews(table_stream(spark, source, "review_train", max_files_per_trigger))
     changes = (
         valid.select("user_id", "business_id", "rating", "review_ts")
         .groupBy("user_id", "business_id")
-        .applyInPandasWithState(
-            pair_state.rating_changes,
-            pair_state.DELTA_SCHEMA,
-            pair_state.STATE_SCHEMA,
-            "append",
-            GroupStateTimeout.NoTimeout,
+        .transformWithState(
+            statefulProcessor=pair_state.RatingChanges(),
+            outputStructType=pair_state.DELTA_SCHEMA,
+            outputMode="Append",
+            timeMode="None",
         )
     )
 
