@@ -105,3 +105,32 @@ def test_als_stream_scores_the_scorable_rows(spark, duck):
 )
 def test_stream_jobs_on_whole_tables(spark, duck, job, sql):
     assert_same_rows(job(spark, data_dir(FOLDER)).collect(), duck.execute(query_sql(sql)).fetchall())
+
+
+def test_scoring_streams_restart_without_loss_or_repeats(spark, duck):
+    from starcast.operators import item_cf
+    from starcast.operators.ratings import current_ratings
+    from starcast.plans.als import fit_and_save
+    from starcast.sources import reviews
+    from starcast.sources.tables import read_table
+    from starcast.streaming import scoring_stream
+
+    folder = data_dir(FOLDER)
+    source, files = _split_table(folder, "review_test", 3)
+    out = tempfile.mkdtemp(prefix="stream-out-")
+    training = item_cf.Training.of(
+        current_ratings(reviews.valid_reviews(read_table(spark, folder, "review_train"))),
+        folder=os.path.join(out, "current"),
+    ).with_similarities(os.path.join(out, "similarities"))
+    model_path, ids_path = fit_and_save(spark, folder, os.path.join(out, "model"))
+    als_out = os.path.join(out, "als")
+    _arrive(source, files[:1])
+    scoring_stream.score_item_cf(spark, training, source, out)
+    scoring_stream.score_als(spark, model_path, ids_path, source, als_out)
+    _arrive(source, files[1:])
+    scoring_stream.score_item_cf(spark, training, source, out, max_files_per_trigger=1)
+    scoring_stream.score_als(spark, model_path, ids_path, source, als_out, max_files_per_trigger=1)
+    scoring_stream.score_item_cf(spark, training, source, out)
+    assert_same_rows(scoring_stream.item_cf_scores(spark, out).collect(), duck.execute(query_sql("item_cf_predictions")).fetchall())
+    als_rows = scoring_stream.als_scores(spark, als_out).collect()
+    assert_same_rows([(r.user_id, r.business_id, r.stars) for r in als_rows], duck.execute(query_sql("als_scored_pairs")).fetchall())
