@@ -8,10 +8,13 @@ import tempfile
 import pyarrow.parquet as pq
 import pytest
 
+from starcast.operators import survey
 from starcast.plans import item_cf as cf_plans
 from starcast.plans import query_sql
+from starcast.plans import survey as survey_plans
 from starcast.sources import reviews
-from starcast.sources.files import read_lines, read_path
+from starcast.sources.files import read_lines, read_path, read_survey_csv
+from starcast.sources.survey_lines import parse_lines
 from tests.compare import assert_same_rows
 from tests.conftest import data_dir, duck_for
 
@@ -63,9 +66,6 @@ def _n_fields(line: str) -> int:
 
 
 def test_survey_csv_by_name_agrees_with_positional_parsing(spark):
-    from starcast.operators import survey
-    from starcast.sources.files import read_survey_csv
-    from starcast.sources.survey_lines import parse_lines
 
     table = pq.read_table(os.path.join(data_dir("sf0.01"), "survey_lines.parquet")).to_pandas()
     folder = tempfile.mkdtemp(prefix="survey-csv-")
@@ -83,7 +83,6 @@ def test_survey_csv_by_name_agrees_with_positional_parsing(spark):
 
 
 def test_survey_report_run_writes_reports(spark, out_dir):
-    from starcast.plans import survey as survey_plans
 
     folder = data_dir("sf0.01")
     out = os.path.join(out_dir, "survey-run")
