@@ -10,7 +10,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starcast.sources import reviews
 from starcast.streaming import pair_state
-from starcast.streaming.common import latest_per_key, read_batches, run_until_caught_up, table_stream, write_batch
+from starcast.streaming.common import (
+    compact,
+    keyed_table,
+    read_batches,
+    run_until_caught_up,
+    table_stream,
+    write_batch,
+    write_change,
+)
 
 CURRENT_COLUMNS = ["rating", "review_ts", "n_rows"]
 REJECT_COLUMNS = ["source", "user_id", "business_id", "stars", "reason"]
@@ -47,19 +55,25 @@ def upsert_current(
     ).select("user_id", "business_id", F.col("_cur.rating").alias("rating"), F.col("_cur.review_ts").alias("review_ts"), "n_rows")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, f"{out}/current", batch_id)
+        write_change(batch, f"{out}/current", batch_id)
 
     return run_until_caught_up(
         current, on_batch, f"{out}/checkpoints/current", output_mode="update", continuous=continuous
     )
 
 
+def compact_current(spark: SparkSession, out: str) -> int | None:
+    """Fold the current-rating change log into a snapshot (run between stream runs or
+    beside the stream); returns the batch the snapshot covers."""
+    return compact(spark, f"{out}/current", ["user_id", "business_id"], CURRENT_COLUMNS)
+
+
 def current_table(spark: SparkSession, out: str) -> DataFrame:
     """user_id, business_id, rating, review_ts, n_rows as of the last processed batch."""
-    try:
-        return latest_per_key(spark, f"{out}/current", ["user_id", "business_id"], CURRENT_COLUMNS)
-    except AnalysisException:
+    table = keyed_table(spark, f"{out}/current", ["user_id", "business_id"], CURRENT_COLUMNS)
+    if table is None:
         return spark.createDataFrame([], "user_id string, business_id string, rating double, review_ts timestamp, n_rows bigint")
+    return table
 
 
 def quarantined_reviews(spark: SparkSession, out: str) -> DataFrame:

@@ -2,14 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starcast.operators import survey
 from starcast.sources import survey_lines as lines_src
-from starcast.streaming.common import latest_per_key, read_batches, run_until_caught_up, table_stream, write_batch
+from starcast.streaming.common import (
+    compact,
+    keyed_table,
+    read_batches,
+    run_until_caught_up,
+    table_stream,
+    write_batch,
+    write_change,
+)
 
 PARSED_COLUMNS = ["file_name", "line_no", "country", "salary", "salary_type"]
 REJECT_COLUMNS = ["file_name", "line_no", "reason", "line"]
@@ -57,17 +64,21 @@ def count_countries(
     counts = kept.groupBy(F.col("country_clean").alias("country")).agg(F.count(F.lit(1)).alias("n"))
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, f"{out}/counts", batch_id)
+        write_change(batch, f"{out}/counts", batch_id)
 
     return run_until_caught_up(
         counts, on_batch, f"{out}/checkpoints/counts", output_mode="update", continuous=continuous
     )
 
 
+def compact_counts(spark: SparkSession, out: str) -> int | None:
+    """Fold the country-count change log into a snapshot; returns the batch it covers."""
+    return compact(spark, f"{out}/counts", ["country"], ["n"])
+
+
 def current_country_counts(spark: SparkSession, out: str) -> DataFrame:
     """is_total, country, n: the latest count of every country plus the total."""
-    try:
-        counts = latest_per_key(spark, f"{out}/counts", ["country"], ["n"])
-    except AnalysisException:
+    counts = keyed_table(spark, f"{out}/counts", ["country"], ["n"])
+    if counts is None:
         counts = spark.createDataFrame([], "country string, n bigint")
     return survey.with_total(counts)

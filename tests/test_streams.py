@@ -63,10 +63,14 @@ def test_country_counts_stream_restarts(spark, duck):
     out = tempfile.mkdtemp(prefix="stream-out-")
     _arrive(source, files[:1])
     survey_stream.count_countries(spark, source, out)
+    survey_stream.compact_counts(spark, out)
     _arrive(source, files[1:])
     survey_stream.count_countries(spark, source, out, max_files_per_trigger=1)
     got = survey_stream.current_country_counts(spark, out).collect()
     assert_same_rows(got, duck.execute(query_sql("survey_country_counts_raw")).fetchall())
+    survey_stream.compact_counts(spark, out)
+    got = survey_stream.current_country_counts(spark, out).collect()
+    assert_same_rows(got, duck.execute(query_sql("survey_country_counts_raw")).fetchall())
 
 
 def test_review_ingest_and_business_means_restart(spark, duck):
@@ -76,6 +80,8 @@ def test_review_ingest_and_business_means_restart(spark, duck):
     review_stream.upsert_current(spark, source, out, max_files_per_trigger=1)
     review_stream.business_means_stream(spark, source, out)
     review_stream.quarantine_reviews(spark, source, "review_train", out, "train")
+    # Fold the first arrivals into a snapshot; later batches are read from the log.
+    assert review_stream.compact_current(spark, out) is not None
     _arrive(source, files[2:])
     review_stream.upsert_current(spark, source, out, max_files_per_trigger=1)
     review_stream.business_means_stream(spark, source, out, max_files_per_trigger=1)
