@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 
 from starcast.operators.ratings import user_means
 from starcast.operators.similarity import cosine, item_similarity
-from starcast.operators.skew import DEFAULT_HOT_FRACTION, hot_from_counts, salted_join
+from starcast.operators.skew import DEFAULT_HOT_FRACTION, hot_from_counts, hot_keys, salted_join
 
 DEFAULT_PREDICTION = 3.0
 NEIGHBORS = "neighbors"
@@ -101,6 +101,17 @@ class Training:
         )
 
 
+def per_test_row(test_rows: DataFrame, per_pair: DataFrame) -> DataFrame:
+    """Join results computed once per distinct (user_id, business_id) back to the test rows.
+
+    Copies of one test pair are a hot group of their own: pairs holding a large
+    share of the test rows are salted, their copies spread by position.
+    """
+    keys = ["user_id", "business_id"]
+    hot_pairs = hot_keys(test_rows.select(*keys), keys)
+    return salted_join(test_rows, per_pair, keys, hot_pairs, spread_by=[])
+
+
 def _flag_pairs(pairs: DataFrame, training: Training) -> DataFrame:
     """Attach the reviewer's and the business's statistics to (user_id, business_id) rows."""
     users = training.users.select(
@@ -139,7 +150,7 @@ def cold_start_classes(test_valid: DataFrame, training: Training) -> DataFrame:
         F.coalesce(F.col("pair_known"), F.lit(False)).alias("pair_known"),
         case.alias("case"),
     )
-    return test_valid.select("user_id", "business_id").join(per_pair, ["user_id", "business_id"])
+    return per_test_row(test_valid.select("user_id", "business_id"), per_pair)
 
 
 def neighbor_support(known: DataFrame, training: Training) -> DataFrame:
@@ -225,9 +236,7 @@ def pair_predictions(test_valid: DataFrame, training: Training) -> DataFrame:
 def predictions(test_valid: DataFrame, training: Training) -> DataFrame:
     """user_id, business_id, stars, prediction, method: one row per valid test row."""
     per_pair = pair_predictions(test_valid, training).select("user_id", "business_id", "prediction", "method")
-    return test_valid.select("user_id", "business_id", F.col("rating").alias("stars")).join(
-        per_pair, ["user_id", "business_id"]
-    )
+    return per_test_row(test_valid.select("user_id", "business_id", F.col("rating").alias("stars")), per_pair)
 
 
 def neighbor_support_rows(test_valid: DataFrame, training: Training) -> DataFrame:
@@ -245,4 +254,4 @@ def neighbor_support_rows(test_valid: DataFrame, training: Training) -> DataFram
             F.coalesce(F.col("self_rated"), F.lit(False)).alias("self_rated"),
         )
     )
-    return test_valid.select("user_id", "business_id").join(per_pair, ["user_id", "business_id"])
+    return per_test_row(test_valid.select("user_id", "business_id"), per_pair)

@@ -30,20 +30,24 @@ def attach_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
     return out
 
 
+def _keys(key: str | list[str]) -> list[str]:
+    return [key] if isinstance(key, str) else list(key)
+
+
 def hot_keys(
     df: DataFrame,
-    key: str,
+    key: str | list[str],
     fraction: float = DEFAULT_HOT_FRACTION,
     rows_per_split: int | None = None,
 ) -> DataFrame:
-    """``key``, ``n_rows``, ``n_splits`` for keys holding more than ``fraction`` of the rows."""
-    per_key = df.groupBy(key).agg(F.count(F.lit(1)).alias("n_rows"))
+    """The key column(s), ``n_rows``, ``n_splits`` for keys holding more than ``fraction`` of the rows."""
+    per_key = df.groupBy(*_keys(key)).agg(F.count(F.lit(1)).alias("n_rows"))
     return hot_from_counts(per_key, key, "n_rows", fraction, rows_per_split)
 
 
 def hot_from_counts(
     per_key: DataFrame,
-    key: str,
+    key: str | list[str],
     count_col: str,
     fraction: float = DEFAULT_HOT_FRACTION,
     rows_per_split: int | None = None,
@@ -58,7 +62,7 @@ def hot_from_counts(
     threshold = F.col("_total") * F.lit(fraction)
     split_size = F.lit(float(rows_per_split)) if rows_per_split else F.greatest(threshold, F.lit(1.0))
     return with_total.where(F.col(count_col) > threshold).select(
-        key,
+        *_keys(key),
         F.col(count_col).alias("n_rows"),
         F.ceil(F.col(count_col) / split_size).cast("int").alias("n_splits"),
     )
@@ -67,7 +71,7 @@ def hot_from_counts(
 def salted_join(
     left: DataFrame,
     right: DataFrame,
-    key: str,
+    key: str | list[str],
     hot: DataFrame,
     how: str = "inner",
     spread_by: list[str] | None = None,
@@ -75,24 +79,28 @@ def salted_join(
     """Join ``left`` and ``right`` on ``key``, spreading hot keys over several tasks.
 
     Rows of a hot key on the left get a salt in ``[0, n_splits)`` from a hash
-    of ``spread_by`` (default: all left columns); the right rows of that key are
-    copied once per salt. Every left row still meets every right row of its key
-    exactly once, so the result equals the plain join. Cold keys get salt 0 and
-    are not copied. ``hot`` (from :func:`hot_keys`) is bounded, so it is broadcast.
+    of ``spread_by`` (default: all left columns; pass ``[]`` to spread identical
+    rows by their position instead); the right rows of that key are copied once
+    per salt. Every left row still meets every right row of its key exactly
+    once, whatever salt it gets, so the result equals the plain join. Cold keys
+    get salt 0 and are not copied. ``hot`` (from :func:`hot_keys`) is bounded,
+    so it is broadcast.
     """
     if how not in ("inner", "left"):
         raise ValueError("salted_join supports inner and left joins")
-    splits = F.broadcast(hot.select(key, F.col("n_splits").alias("__splits")))
-    spread = spread_by or left.columns
+    keys = _keys(key)
+    splits = F.broadcast(hot.select(*keys, F.col("n_splits").alias("__splits")))
+    spread = left.columns if spread_by is None else spread_by
+    position = F.xxhash64(*spread) if spread else F.xxhash64(F.monotonically_increasing_id())
     salted_left = (
-        left.join(splits, key, "left")
+        left.join(splits, keys, "left")
         .withColumn("__n", F.coalesce(F.col("__splits"), F.lit(1)))
-        .withColumn("__salt", F.pmod(F.xxhash64(*spread), F.col("__n")).cast("int"))
+        .withColumn("__salt", F.pmod(position, F.col("__n")).cast("int"))
         .drop("__splits", "__n")
     )
     salted_right = (
-        right.join(splits, key, "left")
+        right.join(splits, keys, "left")
         .withColumn("__salt", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("__splits"), F.lit(1)) - 1)))
         .drop("__splits")
     )
-    return salted_left.join(salted_right, [key, "__salt"], how).drop("__salt")
+    return salted_left.join(salted_right, [*keys, "__salt"], how).drop("__salt")

@@ -94,3 +94,14 @@ def test_salted_join_equals_plain_join(spark, how):
     got = salted_join(left, right, "key", hot, how=how).select("key", "a", "b").collect()
     expected = left.join(right, "key", how).select("key", "a", "b").collect()
     assert_same_rows(got, expected)
+
+
+def test_salted_join_spreads_identical_copies(spark):
+    # Made-up rows: one (user, business) pair repeated many times, as copies.
+    left = spark.createDataFrame([("u", "b", 1.0)] * 2000 + [("v", "c", 2.0)] * 5, "user_id string, business_id string, s double")
+    right = spark.createDataFrame([("u", "b", 9.0), ("v", "c", 8.0)], "user_id string, business_id string, p double")
+    keys = ["user_id", "business_id"]
+    hot = hot_keys(left, keys, fraction=0.05)
+    assert hot.first().n_splits > 1
+    got = salted_join(left, right, keys, hot, spread_by=[])
+    assert_same_rows(got.collect(), left.join(right, keys).collect())
