@@ -39,7 +39,8 @@ def run_als(spark: SparkSession, train_path: str, test_path: str, out: str,
     train, train_rejects = reviews.ingest(read_path(spark, train_path, "review_train"), "train", sub(out, "train"))
     test, test_rejects = reviews.ingest(read_path(spark, test_path, "review_test"), "test", sub(out, "test"))
     write_table(train_rejects.unionByName(test_rejects), sub(out, "quarantine"))
-    ids = materialize(dictionary.id_dictionary(train, test), sub(out, "ids"))
+    # The numbered layout behind the ids is written once; the ids read from it.
+    ids = dictionary.id_dictionary(train, test)
     model = als.fit(dictionary.encode(train, ids), settings)
     model.write().overwrite().save(sub(out, "model"))
     scored = materialize(als.score(model, test, ids), sub(out, "scored"))
