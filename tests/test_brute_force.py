@@ -11,8 +11,10 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from starcast.functions.text import clean_amount, clean_label, is_decimal, java_string_hash, strip_controls
+from starcast.operators import survey
 from starcast.operators.skew import hot_keys, salted_join
 from starcast.sources.survey_lines import split_fields
+from starcast.sources.tables import SURVEY_RESPONSE_COLUMNS, SURVEY_RESPONSES
 from tests.compare import assert_same_rows
 
 
@@ -105,3 +107,54 @@ def test_salted_join_spreads_identical_copies(spark):
     assert hot.first().n_splits > 1
     got = salted_join(left, right, keys, hot, spread_by=[])
     assert_same_rows(got.collect(), left.join(right, keys).collect())
+
+
+CONTROLS = "".join(chr(c) for c in range(0x21))
+DECIMAL = re.compile(r"[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?")
+
+
+def py_outcome(country, salary, period):
+    """The survey row rules, stated directly."""
+    if salary in ("NA", "0"):
+        return "sentinel", None
+    cleaned_country = None if country is None else country.strip(CONTROLS).replace('"', "")
+    if not cleaned_country:
+        return "no_country", None
+    stripped = None if salary is None else salary.strip(CONTROLS)
+    if not stripped:
+        return "null_salary", None
+    amount_text = stripped.replace('"', "").replace(",", "")
+    if not DECIMAL.fullmatch(amount_text):
+        return "not_a_number", None
+    p = None if period is None else period.strip(CONTROLS)
+    p = "Yearly" if p == "NA" else p
+    factor = {"Weekly": 52, "Monthly": 12, "Yearly": 1}.get(p)
+    if factor is None:
+        return "unknown_period", None
+    return "annualized", float(amount_text) * factor
+
+
+salaries = st.one_of(
+    st.none(),
+    st.sampled_from(["NA", "0", "0.0", "00", " 0", "", " ", '"1,200"', "1,200.50", "-5", "1e3", "50k", "n/a", "3.", "7\t"]),
+    st.from_regex(r"[ ]?[0-9]{1,7}(\.[0-9]{1,2})?[ ]?", fullmatch=True),
+)
+periods = st.one_of(st.none(), st.sampled_from(["NA", "Weekly", "Monthly", "Yearly", "yearly", "Monthly ", "\tWeekly", "Hourly", ""]))
+countries = st.one_of(st.none(), st.sampled_from(["India", " India\t", '"Peru"', "", " ", '""', "Côte d'Ivoire", "CANADA"]))
+
+
+@settings(max_examples=25, deadline=None)
+@given(st.lists(st.tuples(countries, salaries, periods), min_size=1, max_size=40))
+def test_survey_rules_match_python(spark, rows):
+    full = []
+    for i, (c, s, p) in enumerate(rows):
+        values = dict.fromkeys(SURVEY_RESPONSE_COLUMNS)
+        values.update(respondent=i, country=c, salary=s, salary_type=p)
+        full.append(tuple(values[k] for k in SURVEY_RESPONSE_COLUMNS))
+    df = spark.createDataFrame(full, SURVEY_RESPONSES)
+    got = {r.respondent: (r.outcome, r.annual_salary) for r in survey.classify_responses(df).collect()}
+    for i, (c, s, p) in enumerate(rows):
+        outcome, annual = py_outcome(c, s, p)
+        assert got[i][0] == outcome, (c, s, p, got[i])
+        if annual is not None:
+            assert got[i][1] == pytest.approx(annual, rel=1e-12)
