@@ -66,3 +66,24 @@ def test_partition_balance_profiles(spark, folder):
         for r in rows:
             totals[r.layout] = totals.get(r.layout, 0) + r.n_rows
         assert totals["input"] == totals["hashed"]
+
+
+HASHED_SIZES_SQL = """
+SELECT CAST(coalesce(list_sum(flatten(list_transform(string_split(coalesce(country, ''), ''), lambda c:
+           CASE WHEN unicode(c) > 65535
+                THEN [55296 + ((unicode(c) - 65536) >> 10), 56320 + ((unicode(c) - 65536) & 1023)]
+                ELSE [unicode(c)] END))), 0) % 2 AS INTEGER) AS partition_id,
+       count(*) AS n_rows
+FROM survey_responses
+WHERE salary IS NULL OR salary NOT IN ('NA', '0')
+GROUP BY 1
+"""
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_hashed_layout_sizes_match_sql(spark, folder):
+    path = data_dir(folder)
+    rows = plans.survey_partition_balance(spark, path).collect()
+    got = {r.partition_id: r.n_rows for r in rows if r.layout == "hashed"}
+    expected = dict(duck_for(path).execute(HASHED_SIZES_SQL).fetchall())
+    assert got == {p: expected.get(p, 0) for p in (0, 1)}
