@@ -69,10 +69,11 @@ def test_partition_balance_profiles(spark, folder):
 
 
 HASHED_SIZES_SQL = """
-SELECT CAST(coalesce(list_sum(flatten(list_transform(string_split(coalesce(country, ''), ''), lambda c:
-           CASE WHEN unicode(c) > 65535
-                THEN [55296 + ((unicode(c) - 65536) >> 10), 56320 + ((unicode(c) - 65536) & 1023)]
-                ELSE [unicode(c)] END))), 0) % 2 AS INTEGER) AS partition_id,
+SELECT CASE WHEN country IS NULL OR country = '' THEN 0
+            ELSE CAST(list_sum(flatten(list_transform(string_split(country, ''), lambda c:
+                 CASE WHEN unicode(c) > 65535
+                      THEN [55296 + ((unicode(c) - 65536) >> 10), 56320 + ((unicode(c) - 65536) & 1023)]
+                      ELSE [unicode(c)] END))) % 2 AS INTEGER) END AS partition_id,
        count(*) AS n_rows
 FROM survey_responses
 WHERE salary IS NULL OR salary NOT IN ('NA', '0')
