@@ -233,3 +233,10 @@ def run_survey_reports(spark: SparkSession, export_path: str, out: str, by_posit
     stats = _stats_job(spark, rows, "survey_stats", sub(out, "stats"))
     profile = _balance_job(spark, rows, "survey_partitions", sub(out, "partitions"))
     return {"counts": counts, "stats": stats, "partitions": profile}
+
+
+def survey_layout_keyed_counts_raw(spark: SparkSession, folder: str) -> DataFrame:
+    """As :func:`survey_layout_keyed_counts`, for raw export lines parsed by position
+    (keyed by the country field as split)."""
+    kept = _parsed_lines(spark, folder).where(~survey.is_sentinel(F.col("salary")))
+    return layout.keyed_counts_by_layout(kept, "country", 2)

@@ -55,6 +55,21 @@ def test_layouts_count_the_same_keys(spark, folder):
     assert len(hashed_keys) == len(set(hashed_keys))
 
 
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_raw_layouts_count_the_same_keys(spark, folder):
+    rows = plans.survey_layout_keyed_counts_raw(spark, data_dir(folder)).collect()
+    totals = {}
+    for r in rows:
+        totals.setdefault(r.layout, {}).setdefault(r.country, 0)
+        totals[r.layout][r.country] += r.n
+    assert totals["input"] == totals["hashed"]
+    parsed = duck_for(data_dir(folder)).execute(
+        "SELECT country, count(*) FROM (" + query_sql("survey_lines_parse") + ") "
+        "WHERE salary NOT IN ('NA', '0') GROUP BY country"
+    ).fetchall()
+    assert totals["hashed"] == dict(parsed)
+
+
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_partition_balance_profiles(spark, folder):
     path = data_dir(folder)
