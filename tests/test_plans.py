@@ -65,3 +65,9 @@ def test_skew_report_takes_the_top_without_a_global_sort(spark, folder):
 def test_pair_aggregate_is_partial_before_its_shuffle(spark, folder):
     text = plan_text(cf_plans.item_similarity(spark, folder))
     assert re.search(r"HashAggregate\(keys=\[business_a#\d+, business_b#\d+\], functions=\[partial_count", text)
+
+
+@pytest.mark.parametrize("job", [survey.salary_stats, survey.country_report, survey.country_variants])
+def test_survey_statistics_scan_the_input_once(spark, folder, job):
+    text = formatted(job(read_table(spark, folder, "survey_responses")))
+    assert len(set(re.findall(r"\((\d+)\) Scan parquet", text))) == 1

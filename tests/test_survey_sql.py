@@ -103,3 +103,11 @@ def test_hashed_layout_sizes_match_sql(spark, folder):
     got = {r.partition_id: r.n_rows for r in rows if r.layout == "hashed"}
     expected = dict(duck_for(path).execute(HASHED_SIZES_SQL).fetchall())
     assert got == {p: expected.get(p, 0) for p in (0, 1)}
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_total_is_the_sum_of_the_countries(spark, folder):
+    for job in (plans.survey_country_counts, plans.survey_country_counts_raw):
+        rows = job(spark, data_dir(folder)).collect()
+        totals = [r.n for r in rows if r.is_total]
+        assert len(totals) == 1 and totals[0] == sum(r.n for r in rows if not r.is_total)
