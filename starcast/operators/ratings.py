@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starcast.operators.layout import bucket_profile
-from starcast.operators.skew import attach_scalars
+from starcast.operators.skew import attach_scalars, hot_from_counts, salted_join
 
 
 _NULL_TIME_KEY = -(1 << 63)  # below every real timestamp, so a null time counts as earliest
@@ -84,6 +84,28 @@ def business_vectors(current: DataFrame) -> DataFrame:
     )
 
 
+def business_vector_chunks(current: DataFrame, max_entries: int = 100_000) -> DataFrame:
+    """business_id, chunk, n_chunks, ratings: each business's vector split into maps of
+    at most about ``max_entries`` reviewers.
+
+    The bounded form of :func:`business_vectors` for consumers that do not need
+    the whole vector in one row: a business with n raters gets
+    ceil(n / max_entries) chunks, and a reviewer's chunk is a hash of the
+    reviewer id, so no row and no task holds more than a chunk. The union of a
+    business's chunk maps is exactly its vector.
+    """
+    sizes = current.groupBy("business_id").agg(F.count(F.lit(1)).alias("_n"))
+    n_chunks = F.ceil(F.col("_n") / F.lit(float(max_entries))).cast("int")
+    # The size lookup is salted for hot businesses, so their ratings spread over tasks.
+    hot = hot_from_counts(sizes, "business_id", "_n")
+    keyed = salted_join(current, sizes.select("business_id", n_chunks.alias("n_chunks")), "business_id", hot).withColumn(
+        "chunk", F.pmod(F.xxhash64("user_id"), F.col("n_chunks")).cast("int")
+    )
+    return keyed.groupBy("business_id", "chunk", "n_chunks").agg(
+        F.map_from_entries(F.collect_list(F.struct("user_id", "rating"))).alias("ratings")
+    )
+
+
 def user_vectors(current: DataFrame) -> DataFrame:
     """user_id, ratings (map business_id -> rating), n_items."""
     return current.groupBy("user_id").agg(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from starcast.operators import dictionary
+from starcast.operators import dictionary, ratings
 from starcast.plans import ratings as rating_plans
 from tests.compare import assert_same_rows
 from tests.conftest import data_dir
@@ -32,3 +32,17 @@ def test_ids_are_gapless_per_kind_with_many_partitions(spark):
     for kind in ("user", "business"):
         rows = sorted((r.key, r.id) for r in ids if r.kind == kind)
         assert [i for _, i in rows] == list(range(1, len(rows) + 1))
+
+
+def test_vector_chunks_reassemble_the_vectors(spark):
+    current = rating_plans.train_current(spark, data_dir("sf0.01"))
+    whole = {r.business_id: dict(r.ratings) for r in ratings.business_vectors(current).collect()}
+    chunks = ratings.business_vector_chunks(current, max_entries=50).collect()
+    rebuilt: dict = {}
+    for r in chunks:
+        assert len(r.ratings) <= 3 * 50
+        part = rebuilt.setdefault(r.business_id, {})
+        assert not part.keys() & r.ratings.keys()
+        part.update(r.ratings)
+    assert rebuilt == whole
+    assert any(r.n_chunks > 1 for r in chunks)
