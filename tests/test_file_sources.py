@@ -96,3 +96,18 @@ def test_survey_report_run_writes_reports(spark, out_dir):
     assert len(stats) == result["stats"].count()
     lines = spark.read.csv(os.path.join(out, "partitions", "report")).collect()
     assert [r[0] for r in lines] == ["Standard", "partition"]
+
+
+def test_prediction_file_round_trip(spark, out_dir):
+    folder = data_dir("sf0.01")
+    out = os.path.join(out_dir, "round-trip")
+    result = cf_plans.run_item_cf(
+        spark, os.path.join(folder, "review_train.parquet"), os.path.join(folder, "review_test.parquet"), out
+    )
+    written = spark.read.option("header", True).schema(
+        "User_id string, Business_id string, Prediction double"
+    ).csv(os.path.join(out, "predictions"))
+    assert written.columns == ["User_id", "Business_id", "Prediction"]
+    rows = written.collect()
+    assert [(r.User_id, r.Business_id) for r in rows] == sorted((r.User_id, r.Business_id) for r in rows)
+    assert_same_rows(rows, result["predictions"].select("user_id", "business_id", "prediction").collect())
