@@ -109,5 +109,12 @@ def test_prediction_file_round_trip(spark, out_dir):
     ).csv(os.path.join(out, "predictions"))
     assert written.columns == ["User_id", "Business_id", "Prediction"]
     rows = written.collect()
-    assert [(r.User_id, r.Business_id) for r in rows] == sorted((r.User_id, r.Business_id) for r in rows)
     assert_same_rows(rows, result["predictions"].select("user_id", "business_id", "prediction").collect())
+    # Sorted by user then business: within each part file, and across files in name order.
+    files = {}
+    for path in sorted(os.listdir(os.path.join(out, "predictions"))):
+        if path.endswith(".csv"):
+            with open(os.path.join(out, "predictions", path), encoding="utf-8") as f:
+                files[path] = [tuple(line.rstrip("\n").split(",")[:2]) for line in f.readlines()[1:]]
+    keys = [k for path in sorted(files) for k in files[path]]
+    assert keys == sorted(keys) and len(keys) == len(rows)
