@@ -255,3 +255,33 @@ def neighbor_support_rows(test_valid: DataFrame, training: Training) -> DataFram
         )
     )
     return per_test_row(test_valid.select("user_id", "business_id"), per_pair)
+
+
+def similarity_support(test_valid: DataFrame, training: Training) -> DataFrame:
+    """n_common, n_contributions, n_test_pairs, mean_abs_sim: the support behind the
+    similarities neighbor predictions use.
+
+    Over distinct test pairs whose reviewer and business are known, every
+    neighbor j other than the business itself with a nonzero similarity is one
+    contribution; contributions are grouped by the number of common reviewers
+    of the pair. Many contributions at n_common 1 mean many predictions lean on
+    similarities of exactly 1 computed from a single shared reviewer.
+    """
+    pairs = test_valid.select("user_id", "business_id").distinct()
+    known = _flag_pairs(pairs, training).where(F.col("user_known") & F.col("business_known")).select(
+        "user_id", "business_id"
+    )
+    history = training.current.select("user_id", F.col("business_id").alias("neighbor_id"))
+    expanded = salted_join(known, history, "user_id", training.hot_users, spread_by=["business_id"])
+    others = expanded.where(F.col("neighbor_id") != F.col("business_id")).select(
+        "user_id",
+        "business_id",
+        F.least("business_id", "neighbor_id").alias("business_a"),
+        F.greatest("business_id", "neighbor_id").alias("business_b"),
+    )
+    used = others.join(training.pair_similarities(), ["business_a", "business_b"]).where(F.col("similarity") != 0)
+    return used.groupBy("n_common").agg(
+        F.count(F.lit(1)).alias("n_contributions"),
+        F.countDistinct("user_id", "business_id").alias("n_test_pairs"),
+        F.avg(F.abs(F.col("similarity"))).alias("mean_abs_sim"),
+    )
