@@ -118,3 +118,17 @@ def test_prediction_file_round_trip(spark, out_dir):
                 files[path] = [tuple(line.rstrip("\n").split(",")[:2]) for line in f.readlines()[1:]]
     keys = [k for path in sorted(files) for k in files[path]]
     assert keys == sorted(keys) and len(keys) == len(rows)
+
+
+def test_three_column_rating_files(spark):
+    # Made-up rating file in the three-column layout, with a repeated header line.
+    folder = tempfile.mkdtemp(prefix="ratings3-")
+    path = os.path.join(folder, "train.csv")
+    with open(path, "w", encoding="utf-8") as f:
+        f.write("user_id,business_id,stars\nu1,a,5\nu1,b, 3\nuser_id,business_id,stars\nu2,a,4.0\nu2,b,\n")
+    df = read_path(spark, path, "review_train")
+    assert df.schema.simpleString() == "struct<user_id:string,business_id:string,stars:string,review_ts:timestamp>"
+    valid = sorted(tuple(r) for r in reviews.valid_reviews(df).collect())
+    assert valid == [("u1", "a", 5.0, None), ("u1", "b", 3.0, None), ("u2", "a", 4.0, None)]
+    reasons = sorted(r.reason for r in reviews.rejected_reviews(df, "train").collect())
+    assert reasons == ["header", "header", "missing_stars"]
