@@ -111,3 +111,16 @@ def test_total_is_the_sum_of_the_countries(spark, folder):
         rows = job(spark, data_dir(folder)).collect()
         totals = [r.n for r in rows if r.is_total]
         assert len(totals) == 1 and totals[0] == sum(r.n for r in rows if not r.is_total)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_input_partition_sizes_cover_the_kept_rows(spark, folder):
+    path = data_dir(folder)
+    rows = plans.survey_input_partition_sizes(spark, path).collect()
+    kept = duck_for(path).execute(
+        "SELECT count(*) FROM survey_responses WHERE salary IS NULL OR salary NOT IN ('NA', '0')"
+    ).fetchone()[0]
+    assert sorted(r.partition_id for r in rows) == list(range(len(rows)))
+    assert sum(r.n_rows for r in rows) == kept
+    assert abs(sum(r.share for r in rows) - 1.0) < 1e-9
+    assert abs(sum(r.ratio_to_mean for r in rows) - len(rows)) < 1e-9
