@@ -105,6 +105,17 @@ def last_completed(spark: SparkSession, folder: str) -> int | None:
     return row["k"]
 
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
+
+def fit_partitions(spark: SparkSession, n_observations: int, rows_per_partition: int = 200_000) -> int:
+    """Shuffle partitions for one iteration's aggregates: enough for the observations, at
+    least the cluster's parallelism, never more than the session's setting."""
+    configured = int(spark.conf.get(SHUFFLE_PARTITIONS))
+    wanted = max(spark.sparkContext.defaultParallelism, -(-n_observations // rows_per_partition))
+    return max(1, min(configured, wanted))
+
+
 def fit(
     spark: SparkSession,
     observations: DataFrame,
@@ -117,6 +128,10 @@ def fit(
 ) -> tuple[DataFrame, DataFrame, int]:
     """(user factors, business factors, iterations done), resuming from ``folder``.
 
+    Each iteration runs a few aggregates over the observations; for their
+    duration the shuffle partitions are sized to the observations (see
+    :func:`fit_partitions`), and the session's setting is restored afterwards.
+
     ``observations`` has user_id, business_id, rating. Factors are written
     under ``folder`` every ``save_every`` iterations and after the last one.
     Writing cuts the lineage and the plan; with ``save_every`` above 1 the
@@ -130,42 +145,50 @@ def fit(
     except AnalysisException:
         observations.select("user_id", "business_id", "rating").write.mode("overwrite").parquet(obs_path)
         obs = spark.read.parquet(obs_path)
-    # Hot-key lists hold at most 1 / fraction rows; computed once, not per iteration.
-    hot_items = _hold(hot_from_counts(
-        obs.groupBy("business_id").agg(F.count(F.lit(1)).alias("n")), "business_id", "n", DEFAULT_HOT_FRACTION
-    ), [])
-    hot_users = _hold(hot_from_counts(
-        obs.groupBy("user_id").agg(F.count(F.lit(1)).alias("n")), "user_id", "n", DEFAULT_HOT_FRACTION
-    ), [])
-
-    done = last_completed(spark, folder)
-    if done is None:
-        items = initial_factors(obs.select("business_id").distinct(), "business_id", rank, seed)
-        users = None
-        start = 1
-    else:
-        path = _iteration_path(folder, done)
-        users = spark.read.parquet(os.path.join(path, "users"))
-        items = spark.read.parquet(os.path.join(path, "items"))
-        start = done + 1
-    held: list[DataFrame] = []
-    for k in range(start, max_iter + 1):
-        users = solve(normal_equation_sums(obs, "user_id", "business_id", items, rank, hot_items), "user_id", rank, reg)
-        users = _hold(users, held)
-        items = solve(normal_equation_sums(obs, "business_id", "user_id", users, rank, hot_users), "business_id", rank, reg)
-        if k % save_every == 0 or k == max_iter:
-            path = _iteration_path(folder, k)
-            users.write.mode("overwrite").parquet(os.path.join(path, "users"))
-            items.write.mode("overwrite").parquet(os.path.join(path, "items"))
-            spark.createDataFrame([(k,)], "iteration int").write.mode("append").parquet(os.path.join(folder, "progress"))
+    previous = spark.conf.get(SHUFFLE_PARTITIONS)
+    spark.conf.set(SHUFFLE_PARTITIONS, str(fit_partitions(spark, obs.count())))
+    lists: list[DataFrame] = []
+    try:
+        # Hot-key lists hold at most 1 / fraction rows; computed once, not per iteration.
+        hot_items = _hold(hot_from_counts(
+            obs.groupBy("business_id").agg(F.count(F.lit(1)).alias("n")), "business_id", "n", DEFAULT_HOT_FRACTION
+        ), lists)
+        hot_users = _hold(hot_from_counts(
+            obs.groupBy("user_id").agg(F.count(F.lit(1)).alias("n")), "user_id", "n", DEFAULT_HOT_FRACTION
+        ), lists)
+
+        done = last_completed(spark, folder)
+        if done is None:
+            items = initial_factors(obs.select("business_id").distinct(), "business_id", rank, seed)
+            users = None
+            start = 1
+        else:
+            path = _iteration_path(folder, done)
             users = spark.read.parquet(os.path.join(path, "users"))
             items = spark.read.parquet(os.path.join(path, "items"))
-            for df in held:
-                df.unpersist()
-            held.clear()
-        else:
-            items = _hold(items, held)
-    return users, items, max(max_iter, done or 0)
+            start = done + 1
+        held: list[DataFrame] = []
+        for k in range(start, max_iter + 1):
+            users = solve(normal_equation_sums(obs, "user_id", "business_id", items, rank, hot_items), "user_id", rank, reg)
+            users = _hold(users, held)
+            items = solve(normal_equation_sums(obs, "business_id", "user_id", users, rank, hot_users), "business_id", rank, reg)
+            if k % save_every == 0 or k == max_iter:
+                path = _iteration_path(folder, k)
+                users.write.mode("overwrite").parquet(os.path.join(path, "users"))
+                items.write.mode("overwrite").parquet(os.path.join(path, "items"))
+                spark.createDataFrame([(k,)], "iteration int").write.mode("append").parquet(os.path.join(folder, "progress"))
+                users = spark.read.parquet(os.path.join(path, "users"))
+                items = spark.read.parquet(os.path.join(path, "items"))
+                for df in held:
+                    df.unpersist()
+                held.clear()
+            else:
+                items = _hold(items, held)
+        return users, items, max(max_iter, done or 0)
+    finally:
+        spark.conf.set(SHUFFLE_PARTITIONS, previous)
+        for df in lists:
+            df.unpersist()
 
 
 def _hold(df: DataFrame, held: list[DataFrame]) -> DataFrame:
