@@ -53,7 +53,7 @@ def per_text(prepare: Callable[[], Callable[[str], tuple]], fields: dict[str, st
                 [pa.array(column, kind) for column, kind in zip(columns, types)], names=list(fields)
             )
 
-    return analysed
+    return analysed.asNondeterministic()  # else a filter on the result runs it again
 
 
 def mixed(values: np.ndarray) -> np.ndarray:
