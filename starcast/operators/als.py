@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcast.operators import dictionary
-from starcast.operators.skew import attach_scalars
+from starcast.operators.skew import attach_scalars, hot_keys, salted_join
 from starcast.session import ensure_checkpoint_dir
 
 
@@ -70,13 +70,11 @@ def fit(observations: DataFrame, settings: AlsSettings = DEFAULT_SETTINGS) -> AL
 def scored_pairs(test_valid: DataFrame, train_valid: DataFrame) -> DataFrame:
     """user_id, business_id, stars for test rows whose reviewer and business both occur
     in the training rows (as separate keys)."""
-    users = train_valid.select("user_id").distinct()
-    businesses = train_valid.select("business_id").distinct()
-    return (
-        test_valid.join(users, "user_id", "left_semi")
-        .join(businesses, "business_id", "left_semi")
-        .select("user_id", "business_id", F.col("rating").alias("stars"))
-    )
+    rows = test_valid.select("user_id", "business_id", F.col("rating").alias("stars"))
+    for key in ("user_id", "business_id"):
+        # Rows of a key that many test rows name are spread over several tasks.
+        rows = salted_join(rows, train_valid.select(key).distinct(), key, hot_keys(test_valid, key), spread_by=[])
+    return rows.select("user_id", "business_id", "stars")
 
 
 def score(model: ALSModel, test_valid: DataFrame, ids: DataFrame) -> DataFrame:

@@ -72,7 +72,7 @@ def id_dictionary(train_valid: DataFrame, test_valid: DataFrame | None = None) -
     """kind, key, id (and in_train when test rows are given) for reviewers and businesses.
 
     Train and test keys are reduced to distinct keys in one aggregate, which
-    also records whether a key occurs in training, so each input is read once.
+    also records whether a key occurs in training.
     """
     if test_valid is None:
         return dense_ids(rating_keys(train_valid).distinct())

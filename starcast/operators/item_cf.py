@@ -153,15 +153,34 @@ def cold_start_classes(test_valid: DataFrame, training: Training) -> DataFrame:
     return per_test_row(test_valid.select("user_id", "business_id"), per_pair)
 
 
+def with_similarities(expanded: DataFrame, sims: DataFrame, hot: DataFrame, how: str) -> DataFrame:
+    """Join expanded test pairs to the similarities (``business_a``, ``business_b``, ...).
+
+    A business pair can only repeat often when its test business does. ``hot`` lists
+    those businesses: their rows are spread over ``n_splits`` tasks by reviewer, and
+    the similarities of their pairs are copied to each of these.
+    """
+    splits = F.broadcast(hot.select(F.col("business_id").alias("_hot"), "n_splits"))
+    left = expanded.join(splits, F.col("business_id") == F.col("_hot"), "left").withColumn(
+        "_salt", F.pmod(F.xxhash64("user_id"), F.coalesce("n_splits", F.lit(1))).cast("int")
+    )
+    right = sims
+    for side in ("a", "b"):
+        own = splits.select(F.col("_hot").alias(f"_hot_{side}"), F.col("n_splits").alias(f"_n_{side}"))
+        right = right.join(F.broadcast(own), F.col(f"business_{side}") == F.col(f"_hot_{side}"), "left")
+    copies = F.greatest(F.coalesce("_n_a", F.lit(1)), F.coalesce("_n_b", F.lit(1)))
+    right = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), copies - 1))).drop("_hot_a", "_n_a", "_hot_b", "_n_b")
+    return left.drop("_hot", "n_splits").join(right, ["business_a", "business_b", "_salt"], how).drop("_salt")
+
+
 def neighbor_support(known: DataFrame, training: Training) -> DataFrame:
     """Per known test pair: n_history, n_neighbors, num (sum r_uj * sim),
     sum_abs_sim (sum |sim|) and self_rated, over the reviewer's history.
 
     ``known`` holds distinct (user_id, business_id, self_sim) whose reviewer and
     business both occur in training. A business pair can repeat across many
-    test rows (a hot business with a popular neighbor); that join's streamed
-    side is split by the adaptive skew-join handling, the other side has one
-    row per pair.
+    test rows (a hot business with a popular neighbor), so that join is salted
+    by :func:`with_similarities`.
     """
     history = training.current.select(
         "user_id", F.col("business_id").alias("neighbor_id"), F.col("rating").alias("neighbor_rating")
@@ -175,12 +194,10 @@ def neighbor_support(known: DataFrame, training: Training) -> DataFrame:
     others = expanded.where(~same).withColumn(
         "business_a", F.least("business_id", "neighbor_id")
     ).withColumn("business_b", F.greatest("business_id", "neighbor_id"))
-    # All pair similarities, joined on the pair: the aggregate is already
-    # distributed by the pair, so only the expanded rows move for the join.
     sims = training.pair_similarities().select(
         "business_a", "business_b", F.col("similarity").alias("sim")
     )
-    scored = others.join(sims, ["business_a", "business_b"], "left").select(
+    scored = with_similarities(others, sims, hot_keys(known, "business_id"), "left").select(
         "user_id", "business_id", "neighbor_id", "neighbor_rating", F.coalesce(F.col("sim"), F.lit(0.0)).alias("sim")
     )
     contributions = own.unionByName(scored)
@@ -279,7 +296,9 @@ def similarity_support(test_valid: DataFrame, training: Training) -> DataFrame:
         F.least("business_id", "neighbor_id").alias("business_a"),
         F.greatest("business_id", "neighbor_id").alias("business_b"),
     )
-    used = others.join(training.pair_similarities(), ["business_a", "business_b"]).where(F.col("similarity") != 0)
+    used = with_similarities(others, training.pair_similarities(), hot_keys(known, "business_id"), "inner").where(
+        F.col("similarity") != 0
+    )
     return used.groupBy("n_common").agg(
         F.count(F.lit(1)).alias("n_contributions"),
         F.countDistinct("user_id", "business_id").alias("n_test_pairs"),

@@ -70,47 +70,24 @@ def business_means(current: DataFrame) -> DataFrame:
     )
 
 
-def business_vectors(current: DataFrame) -> DataFrame:
-    """business_id, ratings (map user_id -> rating), n_raters, sum_sq.
+def vector_chunks(current: DataFrame, key: str, member: str, max_entries: int = 100_000) -> DataFrame:
+    """``key``, chunk, n_chunks, ratings, sum_sq: the rating vector of each ``key`` in maps of
+    at most about ``max_entries`` entries from ``member`` to rating.
 
-    One row holds all of a business's raters, as the vector form requires; the
-    list is built with partial aggregation, so only the final concatenation for
-    a business happens in one task.
+    A key with n ratings gets ceil(n / max_entries) chunks, and a member's chunk is a hash
+    of its id, so no row and no task holds more than a chunk. Together the chunks of a key
+    are exactly its vector, and their ``sum_sq`` add up to its squared length.
     """
-    return current.groupBy("business_id").agg(
-        F.map_from_entries(F.collect_list(F.struct("user_id", "rating"))).alias("ratings"),
-        F.count(F.lit(1)).alias("n_raters"),
-        F.sum(F.col("rating") * F.col("rating")).alias("sum_sq"),
-    )
-
-
-def business_vector_chunks(current: DataFrame, max_entries: int = 100_000) -> DataFrame:
-    """business_id, chunk, n_chunks, ratings: each business's vector split into maps of
-    at most about ``max_entries`` reviewers.
-
-    The bounded form of :func:`business_vectors` for consumers that do not need
-    the whole vector in one row: a business with n raters gets
-    ceil(n / max_entries) chunks, and a reviewer's chunk is a hash of the
-    reviewer id, so no row and no task holds more than a chunk. The union of a
-    business's chunk maps is exactly its vector.
-    """
-    sizes = current.groupBy("business_id").agg(F.count(F.lit(1)).alias("_n"))
+    sizes = current.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
     n_chunks = F.ceil(F.col("_n") / F.lit(float(max_entries))).cast("int")
-    # The size lookup is salted for hot businesses, so their ratings spread over tasks.
-    hot = hot_from_counts(sizes, "business_id", "_n")
-    keyed = salted_join(current, sizes.select("business_id", n_chunks.alias("n_chunks")), "business_id", hot).withColumn(
-        "chunk", F.pmod(F.xxhash64("user_id"), F.col("n_chunks")).cast("int")
-    )
-    return keyed.groupBy("business_id", "chunk", "n_chunks").agg(
-        F.map_from_entries(F.collect_list(F.struct("user_id", "rating"))).alias("ratings")
+    # The size lookup is salted for hot keys, so their ratings spread over tasks.
+    hot = hot_from_counts(sizes, key, "_n")
+    keyed = salted_join(current, sizes.select(key, n_chunks.alias("n_chunks")), key, hot).withColumn(
+        "chunk", F.pmod(F.xxhash64(member), F.col("n_chunks")).cast("int")
     )
-
-
-def user_vectors(current: DataFrame) -> DataFrame:
-    """user_id, ratings (map business_id -> rating), n_items."""
-    return current.groupBy("user_id").agg(
-        F.map_from_entries(F.collect_list(F.struct("business_id", "rating"))).alias("ratings"),
-        F.count(F.lit(1)).alias("n_items"),
+    return keyed.groupBy(key, "chunk", "n_chunks").agg(
+        F.map_from_entries(F.collect_list(F.struct(member, "rating"))).alias("ratings"),
+        F.sum(F.col("rating") * F.col("rating")).alias("sum_sq"),
     )
 
 

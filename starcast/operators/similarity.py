@@ -71,52 +71,8 @@ def item_similarity(current: DataFrame, hot_users: DataFrame | None = None) -> D
 def similarity_of_pairs(current: DataFrame, pairs: DataFrame, hot_users: DataFrame | None = None) -> DataFrame:
     """Similarity of the given pairs only (``business_a < business_b``, distinct).
 
-    Co-ratings are semi-joined to the wanted pairs before they are summed, so
-    pairs nobody needs are never aggregated. The semi-join and the aggregate
-    are keyed alike, so they share one shuffle of the co-ratings.
+    Co-ratings are summed where they arise before they move, so a pair with many
+    common reviewers reaches the semi-join as one row.
     """
-    co = co_ratings(current, hot_users).join(pairs, ["business_a", "business_b"], "left_semi")
-    return aggregate_pairs(co)
-
-
-def sampled_similarity(current: DataFrame, max_raters: int = 2000, seed: int = 0) -> DataFrame:
-    """Approximate cosine similarities with the raters of popular businesses sampled.
-
-    A business with n raters keeps each rating with probability
-    ``rate = min(1, max_raters / n)``. Every reviewer draws one position
-    u in [0, 1) from a hash of their id, and a rating is kept when u < rate.
-    For a pair (a, b) the kept common reviewers are exactly those with
-    u < min(rate_a, rate_b): a uniform sample of the common reviewers, on
-    which the cosine is computed as usual (a ratio estimate). ``n_common_est``
-    scales the sampled count back up. Pairs of businesses that both have at
-    most ``max_raters`` raters are exact (``sample_rate`` 1).
-
-    Sampling bounds the reviewers per business, which bounds the pairs a hot
-    business contributes to the self-join.
-    """
-    per_business = current.groupBy("business_id").agg(F.count(F.lit(1)).alias("_n"))
-    rates = per_business.select(
-        "business_id", F.least(F.lit(1.0), F.lit(float(max_raters)) / F.col("_n")).alias("rate")
-    )
-    position = F.pmod(F.xxhash64(F.col("user_id"), F.lit(seed)), F.lit(1 << 53)) / F.lit(float(1 << 53))
-    kept = current.join(rates, "business_id").where(position < F.col("rate"))
-    kept_users = kept.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_items"))
-    hot = hot_from_counts(kept_users, "user_id", "n_items", DEFAULT_HOT_FRACTION)
-    left = kept.select("user_id", F.col("business_id").alias("business_a"), F.col("rating").alias("r_a"), F.col("rate").alias("rate_a"))
-    right = kept.select("user_id", F.col("business_id").alias("business_b"), F.col("rating").alias("r_b"), F.col("rate").alias("rate_b"))
-    co = salted_join(left, right, "user_id", hot, spread_by=["business_a"]).where(F.col("business_a") < F.col("business_b"))
-    agg = co.groupBy("business_a", "business_b").agg(
-        F.count(F.lit(1)).alias("n_common_sampled"),
-        F.sum(F.col("r_a") * F.col("r_b")).alias("_dot"),
-        F.sum(F.col("r_a") * F.col("r_a")).alias("_sa"),
-        F.sum(F.col("r_b") * F.col("r_b")).alias("_sb"),
-        F.first(F.least("rate_a", "rate_b")).alias("sample_rate"),
-    )
-    return agg.select(
-        "business_a",
-        "business_b",
-        "n_common_sampled",
-        F.round(F.col("n_common_sampled") / F.col("sample_rate")).cast("bigint").alias("n_common_est"),
-        cosine(F.col("_dot"), F.col("_sa"), F.col("_sb")).alias("similarity"),
-        "sample_rate",
-    )
+    sums = pair_sums(co_ratings(current, hot_users))
+    return similarity_from_sums(sums.join(pairs, ["business_a", "business_b"], "left_semi"))

@@ -7,7 +7,7 @@ from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starcast.operators import als, als_checkpointed, dictionary, evaluation, item_cf
+from starcast.operators import als, dictionary, evaluation, item_cf
 from starcast.operators.ratings import current_ratings
 from starcast.operators.skew import attach_scalars
 from starcast.plans.common import materialize, run_folder, sub
@@ -158,11 +158,8 @@ def recommender_comparison(spark: SparkSession, folder: str) -> DataFrame:
     # Predictions are a function of the pair, so score distinct pairs once.
     pairs = test.select("user_id", "business_id").distinct().withColumn("rating", F.lit(0.0))
     als_pairs = als.score(model, pairs, ids).select("user_id", "business_id", F.col("prediction").alias("als_prediction"))
-    return (
-        test.select("user_id", "business_id", F.col("rating").alias("stars"))
-        .join(cf, ["user_id", "business_id"])
-        .join(als_pairs, ["user_id", "business_id"], "left")
-    )
+    per_pair = cf.join(als_pairs, ["user_id", "business_id"], "left")
+    return item_cf.per_test_row(test.select("user_id", "business_id", F.col("rating").alias("stars")), per_pair)
 
 
 def recommender_evaluation_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -186,31 +183,6 @@ def recommender_evaluation_summary(spark: SparkSession, folder: str) -> DataFram
     return rows
 
 
-def fit_resumable(spark: SparkSession, folder: str, target: str, max_iter: int = 22,
-                  settings: als.AlsSettings = als.DEFAULT_SETTINGS):
-    """Fit the resumable ALS on ``folder``'s valid training rows, saving under ``target``."""
-    return als_checkpointed.fit(
-        spark, train_valid(spark, folder), target,
-        rank=settings.rank, max_iter=max_iter, reg=settings.reg_param, seed=settings.seed,
-    )
-
-
-def als_checkpoint_restart(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """kind, key, factors after a fit that stops halfway and is resumed.
-
-    The first run does half of the iterations and saves each one; the second
-    run, given the same folder, reads the last saved iteration and finishes
-    the remaining ones instead of starting again.
-    """
-    target = run_folder(spark, "als_checkpoint_restart", out)
-    total = als.DEFAULT_SETTINGS.max_iter
-    fit_resumable(spark, folder, target, max_iter=total // 2)
-    users, items, _ = fit_resumable(spark, folder, target, max_iter=total)
-    return users.select(F.lit("user").alias("kind"), F.col("id").alias("key"), "factors").unionByName(
-        items.select(F.lit("business").alias("kind"), F.col("id").alias("key"), "factors")
-    )
-
-
 def recommender_rmse_by_case(spark: SparkSession, folder: str) -> DataFrame:
     """case, n_rows, item_cf_rmse, als_n_scored, als_rmse: both recommenders' errors per
     cold-start case of the test rows, to show which rows each can serve and how well.

@@ -34,10 +34,10 @@ def _scan_job(spark: SparkSession, folder: str, table: str, source: str, out: st
     """One pass over the raw file: valid rows and rejects land in one table,
     partitioned by outcome; the valid partition is returned."""
     target = run_folder(spark, f"{table}_scan", out)
-    classified = reviews.classify_reviews(read_table(spark, folder, table))
+    classified = reviews.classify_reviews(read_table(spark, folder, table)).withColumn("source", F.lit(source))
     path = sub(target, "rows")
-    classified.withColumn("source", F.lit(source)).write.mode("overwrite").partitionBy("outcome").parquet(path)
-    stored = spark.read.parquet(path)
+    classified.write.mode("overwrite").partitionBy("outcome").parquet(path)
+    stored = spark.read.schema(classified.schema).parquet(path)
     cols = ["user_id", "business_id", "rating"] + (["review_ts"] if table == "review_train" else [])
     return stored.where(F.col("outcome") == reviews.VALID).select(*cols)
 
@@ -84,12 +84,14 @@ def ratings_encoded(spark: SparkSession, folder: str) -> DataFrame:
     return encoded.select("user_id", "business_id", "user_idx", "business_idx", "rating")
 
 
-def business_rating_vectors(spark: SparkSession, folder: str) -> DataFrame:
-    return ratings.business_vectors(train_current(spark, folder))
+def business_vector_chunks(spark: SparkSession, folder: str) -> DataFrame:
+    """Each business's current ratings by reviewer, in maps of bounded size."""
+    return ratings.vector_chunks(train_current(spark, folder), "business_id", "user_id")
 
 
-def user_rating_vectors(spark: SparkSession, folder: str) -> DataFrame:
-    return ratings.user_vectors(train_current(spark, folder))
+def user_vector_chunks(spark: SparkSession, folder: str) -> DataFrame:
+    """Each reviewer's current ratings by business, in maps of bounded size."""
+    return ratings.vector_chunks(train_current(spark, folder), "user_id", "business_id")
 
 
 def user_mean_ratings(spark: SparkSession, folder: str) -> DataFrame:

@@ -139,10 +139,12 @@ def survey_lines_parse(spark: SparkSession, folder: str, out: str | None = None)
     """
     target = run_folder(spark, "survey_lines_parse", out)
     classified = lines_src.classify_lines(read_table(spark, folder, "survey_lines"))
-    classified.where(F.col("outcome") != lines_src.HEADER).select(
-        "file_name", "line_no", "country", "salary", "salary_type", "line", "outcome"
-    ).write.mode("overwrite").partitionBy("outcome").parquet(sub(target, "lines"))
-    stored = spark.read.parquet(sub(target, "lines"))
+    rejected_line = F.when(F.col("outcome") != lines_src.PARSED, F.col("line")).alias("line")
+    rows = classified.where(F.col("outcome") != lines_src.HEADER).select(
+        "file_name", "line_no", "country", "salary", "salary_type", rejected_line, "outcome"
+    )
+    rows.write.mode("overwrite").partitionBy("outcome").parquet(sub(target, "lines"))
+    stored = spark.read.schema(rows.schema).parquet(sub(target, "lines"))
     return stored.where(F.col("outcome") == lines_src.PARSED).select(
         "file_name", "line_no", "country", "salary", "salary_type"
     )

@@ -1,7 +1,8 @@
 """Rating files: drop export header rows, parse star text, quarantine the rest.
 
 A rating row is exactly one of: a header copy, a row with missing star text,
-a row with star text that is not a decimal number, or a valid rating. The
+a row with star text that is not a decimal number, a row without a reviewer or a
+business, or a valid rating. The
 classification is one projection over the scan, so valid rows and rejects come
 from the same pass and always add up to the input.
 """
@@ -16,10 +17,16 @@ from starcast.functions.text import decimal_or_null, strip_controls
 HEADER = "header"
 MISSING_STARS = "missing_stars"
 BAD_STARS = "bad_stars"
+MISSING_KEY = "missing_key"
 VALID = "valid"
 REJECT_REASONS = (HEADER, MISSING_STARS, BAD_STARS)
 
 
+def lacks_key() -> Column:
+    """No reviewer or no business: what a raw file's empty field is read as."""
+    return (F.coalesce("user_id", F.lit("")) == "") | (F.coalesce("business_id", F.lit("")) == "")
+
+
 def is_header_row(df: DataFrame) -> Column:
     """A copy of the export header: every field equals its own column name."""
     return (
@@ -37,6 +44,7 @@ def classify_reviews(df: DataFrame) -> DataFrame:
         F.when(is_header_row(df), F.lit(HEADER))
         .when(trimmed.isNull() | (trimmed == ""), F.lit(MISSING_STARS))
         .when(rating.isNull(), F.lit(BAD_STARS))
+        .when(lacks_key(), F.lit(MISSING_KEY))
         .otherwise(F.lit(VALID))
     )
     return df.withColumn("outcome", outcome).withColumn("rating", rating)
@@ -78,7 +86,7 @@ def ingest(df: DataFrame, source: str, path: str) -> tuple[DataFrame, DataFrame]
     """
     classified = classify_reviews(df).withColumn("source", F.lit(source))
     classified.write.mode("overwrite").partitionBy("outcome").parquet(path)
-    stored = df.sparkSession.read.parquet(path)
+    stored = df.sparkSession.read.schema(classified.schema).parquet(path)
     keep = [c for c in df.columns if c != "stars"]
     valid = stored.where(F.col("outcome") == VALID).select(
         "user_id", "business_id", "rating", *[c for c in keep if c not in ("user_id", "business_id")]

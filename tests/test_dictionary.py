@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from starcast.operators import dictionary, ratings
@@ -34,14 +35,17 @@ def test_ids_are_gapless_per_kind_with_many_partitions(spark):
         assert [i for _, i in rows] == list(range(1, len(rows) + 1))
 
 
-def test_vector_chunks_reassemble_the_vectors(spark):
-    current = rating_plans.train_current(spark, data_dir("sf0.01"))
-    whole = {r.business_id: dict(r.ratings) for r in ratings.business_vectors(current).collect()}
-    chunks = ratings.business_vector_chunks(current, max_entries=50).collect()
+@pytest.mark.parametrize(("key", "member"), [("business_id", "user_id"), ("user_id", "business_id")])
+def test_vector_chunks_reassemble_the_vectors(spark, key, member):
+    current = rating_plans.train_current(spark, data_dir("sf0.01")).cache()
+    whole: dict = {}
+    for r in current.collect():
+        whole.setdefault(r[key], {})[r[member]] = r.rating
+    chunks = ratings.vector_chunks(current, key, member, max_entries=20).collect()
     rebuilt: dict = {}
     for r in chunks:
-        assert len(r.ratings) <= 3 * 50
-        part = rebuilt.setdefault(r.business_id, {})
+        assert len(r.ratings) <= 4 * 20 and r.sum_sq == sum(x * x for x in r.ratings.values())
+        part = rebuilt.setdefault(r[key], {})
         assert not part.keys() & r.ratings.keys()
         part.update(r.ratings)
     assert rebuilt == whole
