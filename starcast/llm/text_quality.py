@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from starcast.llm.texts import per_text, word_hashes
 
 LETTERS = bytes(65 if 65 <= b <= 90 else 97 if 97 <= b <= 122 or b >= 128 else 48 if 48 <= b <= 57 else b for b in range(256))
+TEXTS_AT_ONCE = 1 << 11
 REPEATED = 0  # the row for words that repeat the one before
 
 
@@ -69,8 +70,8 @@ def word_vectors(docs: DataFrame, settings: Settings) -> np.ndarray:
     def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         places, signs = random_vectors(settings)
         total = np.zeros(settings.rows * settings.size)
-        for batch in batches:
-            found = [row for text in batch.column(0) if (row := word_rows(text.as_py() or "", settings.rows))[0].size]
+        for texts in (batch.column(0)[i : i + TEXTS_AT_ONCE] for batch in batches for i in range(0, batch.num_rows, TEXTS_AT_ONCE)):
+            found = [row for text in texts if (row := word_rows(text.as_py() or "", settings.rows))[0].size]
             gap = np.full(settings.reach, -1)  # keeps texts apart
             for rows in [np.concatenate([part for row in found for part in (row[k], gap)]) for k in (0, 1)] if found else []:
                 for by in range(1, settings.reach + 1):
