@@ -3,14 +3,14 @@ table, and running business means where re-ratings replace earlier ones."""
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from starcast.operators.ratings import business_means
 from starcast.sources import reviews
-from starcast.streaming import pair_state
 from starcast.streaming.common import (
+    BATCH_COLUMN,
     compact,
     keyed_table,
     read_batches,
@@ -21,6 +21,7 @@ from starcast.streaming.common import (
 )
 
 CURRENT_COLUMNS = ["rating", "review_ts", "n_rows"]
+MEAN_COLUMNS = ["n_raters", "mean_rating"]
 REJECT_COLUMNS = ["source", "user_id", "business_id", "stars", "reason"]
 
 
@@ -40,6 +41,14 @@ def quarantine_reviews(
     return run_until_caught_up(rejects, on_batch, f"{out}/checkpoints/quarantine", continuous=continuous)
 
 
+def running_pairs(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The current rating of each (user_id, business_id) pair, as a streaming aggregate."""
+    valid = reviews.valid_reviews(table_stream(spark, source, "review_train", max_files_per_trigger))
+    return valid.groupBy("user_id", "business_id").agg(
+        F.max(F.struct("review_ts", "rating")).alias("_cur"), F.count(F.lit(1)).alias("n_rows")
+    ).select("user_id", "business_id", F.col("_cur.rating").alias("rating"), F.col("_cur.review_ts").alias("review_ts"), "n_rows")
+
+
 def upsert_current(
     spark: SparkSession, source: str, out: str, max_files_per_trigger: int | None = None, continuous: str | None = None
 ) -> StreamingQuery:
@@ -49,10 +58,7 @@ def upsert_current(
     A streaming aggregate in update mode: the state store holds one entry per
     pair, and each batch writes only the pairs it changed.
     """
-    valid = reviews.valid_reviews(table_stream(spark, source, "review_train", max_files_per_trigger))
-    current = valid.groupBy("user_id", "business_id").agg(
-        F.max(F.struct("review_ts", "rating")).alias("_cur"), F.count(F.lit(1)).alias("n_rows")
-    ).select("user_id", "business_id", F.col("_cur.rating").alias("rating"), F.col("_cur.review_ts").alias("review_ts"), "n_rows")
+    current = running_pairs(spark, source, max_files_per_trigger)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         write_change(batch, f"{out}/current", batch_id)
@@ -80,48 +86,39 @@ def quarantined_reviews(spark: SparkSession, out: str) -> DataFrame:
     return read_batches(spark, f"{out}/quarantine", REJECT_COLUMNS)
 
 
-ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-
 def business_means_stream(
     spark: SparkSession, source: str, out: str, max_files_per_trigger: int | None = None, continuous: str | None = None
 ) -> StreamingQuery:
-    """Keep per-business sums of current ratings and rater counts in ``out/deltas``.
+    """Keep ``out/means`` keyed by business: the mean of its current ratings and its raters.
 
-    State is kept per (user, business) pair, never per business, so a business
-    with many raters spreads over all tasks; each batch writes one pre-summed
-    delta per touched business. The pair state lives in RocksDB (set for the
-    session when another provider is configured), which the stateful processor
-    needs and which keeps large state off the heap.
+    The current rating of every pair is kept in ``out/rated``, as :func:`upsert_current` keeps
+    it. A batch writes the pairs it changed there, then the means of their businesses. The
+    table is summed before it is cut to those businesses, so one with many raters spreads
+    over all tasks; a batch that is run again writes the same rows.
     """
-    if spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) != ROCKSDB_PROVIDER:
-        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
-    valid = reviews.valid_reviews(table_stream(spark, source, "review_train", max_files_per_trigger))
-    changes = (
-        valid.select("user_id", "business_id", "rating", "review_ts")
-        .groupBy("user_id", "business_id")
-        .transformWithState(
-            statefulProcessor=pair_state.RatingChanges(),
-            outputStructType=pair_state.DELTA_SCHEMA,
-            outputMode="Append",
-            timeMode="None",
-        )
-    )
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        summed = batch.groupBy("business_id").agg(F.sum("d_sum").alias("d_sum"), F.sum("d_count").alias("d_count"))
-        write_batch(summed, f"{out}/deltas", batch_id)
+        write_change(batch, f"{out}/rated", batch_id)
+        changed = spark.read.schema(batch.schema).parquet(f"{out}/rated/log/{BATCH_COLUMN}={batch_id}")
+        current = keyed_table(spark, f"{out}/rated", ["user_id", "business_id"], CURRENT_COLUMNS)
+        touched = changed.select("business_id").distinct()
+        write_change(business_means(current).join(touched, "business_id", "left_semi"), f"{out}/means", batch_id)
+
+    return run_until_caught_up(
+        running_pairs(spark, source, max_files_per_trigger), on_batch, f"{out}/checkpoints/means",
+        output_mode="update", continuous=continuous,
+    )
 
-    return run_until_caught_up(changes, on_batch, f"{out}/checkpoints/means", continuous=continuous)
+
+def compact_means(spark: SparkSession, out: str) -> None:
+    """Fold the change logs behind the running means into snapshots."""
+    compact(spark, f"{out}/rated", ["user_id", "business_id"], CURRENT_COLUMNS)
+    compact(spark, f"{out}/means", ["business_id"], MEAN_COLUMNS)
 
 
 def current_business_means(spark: SparkSession, out: str) -> DataFrame:
-    """business_id, n_raters, mean_rating from the accumulated deltas."""
-    try:
-        deltas = spark.read.parquet(f"{out}/deltas")
-    except AnalysisException:
+    """business_id, n_raters, mean_rating as of the last processed batch."""
+    table = keyed_table(spark, f"{out}/means", ["business_id"], MEAN_COLUMNS)
+    if table is None:
         return spark.createDataFrame([], "business_id string, n_raters bigint, mean_rating double")
-    totals = deltas.groupBy("business_id").agg(F.sum("d_sum").alias("s"), F.sum("d_count").alias("n_raters"))
-    return totals.where(F.col("n_raters") > 0).select(
-        "business_id", F.col("n_raters").cast("bigint").alias("n_raters"), (F.col("s") / F.col("n_raters")).alias("mean_rating")
-    )
+    return table

@@ -82,6 +82,7 @@ def test_review_ingest_and_business_means_restart(spark, duck):
     review_stream.quarantine_reviews(spark, source, "review_train", out, "train")
     # Fold the first arrivals into a snapshot; later batches are read from the log.
     assert review_stream.compact_current(spark, out) is not None
+    review_stream.compact_means(spark, out)
     _arrive(source, files[2:])
     review_stream.upsert_current(spark, source, out, max_files_per_trigger=1)
     review_stream.business_means_stream(spark, source, out, max_files_per_trigger=1)
