@@ -26,7 +26,7 @@ def fit_model(train: DataFrame, test: DataFrame, settings: als.AlsSettings = als
 
 
 def run_als(spark: SparkSession, train_path: str, test_path: str, out: str,
-            settings: als.AlsSettings = als.DEFAULT_SETTINGS) -> dict:
+            settings: als.AlsSettings = als.DEFAULT_SETTINGS, strict: bool = False) -> dict:
     """The whole model-based run.
 
     Reads training and test tables at the given locations, quarantines header
@@ -35,9 +35,10 @@ def run_als(spark: SparkSession, train_path: str, test_path: str, out: str,
     test rows whose reviewer and business are known, writes ``out/predictions``
     as CSV with header ``User_id,Business_id,Rating`` sorted by user then
     business, and returns the scored table, the band counts and the RMSE.
+    ``strict`` stops at the first unusable row instead of quarantining it.
     """
-    train, train_rejects = reviews.ingest(read_path(spark, train_path, "review_train"), "train", sub(out, "train"))
-    test, test_rejects = reviews.ingest(read_path(spark, test_path, "review_test"), "test", sub(out, "test"))
+    train, train_rejects = reviews.ingest(read_path(spark, train_path, "review_train"), "train", sub(out, "train"), strict)
+    test, test_rejects = reviews.ingest(read_path(spark, test_path, "review_test"), "test", sub(out, "test"), strict)
     write_table(train_rejects.unionByName(test_rejects), sub(out, "quarantine"))
     # The numbered layout behind the ids is written once; the ids read from it.
     ids = dictionary.id_dictionary(train, test)

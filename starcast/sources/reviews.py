@@ -77,14 +77,19 @@ def rejected_reviews(df: DataFrame, source: str) -> DataFrame:
     )
 
 
-def ingest(df: DataFrame, source: str, path: str) -> tuple[DataFrame, DataFrame]:
+def ingest(df: DataFrame, source: str, path: str, strict: bool = False) -> tuple[DataFrame, DataFrame]:
     """One pass over a raw rating table: every row is written once under ``path``,
     partitioned by outcome, and (valid rows, rejected rows) are read back.
 
     Later steps scan the written table, whose valid partition holds parsed
-    ratings, instead of re-parsing the raw file each time.
+    ratings, instead of re-parsing the raw file each time. With ``strict``, a row
+    that is neither a rating nor a header copy stops the job instead.
     """
     classified = classify_reviews(df).withColumn("source", F.lit(source))
+    if strict:
+        row = F.concat_ws(",", "user_id", "business_id", "stars")
+        unusable = F.raise_error(F.concat(F.lit(f"unusable row in {source} ("), "outcome", F.lit("): "), row)).cast("string")
+        classified = classified.withColumn("outcome", F.when(F.col("outcome").isin(VALID, HEADER), F.col("outcome")).otherwise(unusable))
     classified.write.mode("overwrite").partitionBy("outcome").parquet(path)
     stored = df.sparkSession.read.schema(classified.schema).parquet(path)
     keep = [c for c in df.columns if c != "stars"]

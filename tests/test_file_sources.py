@@ -132,3 +132,22 @@ def test_three_column_rating_files(spark):
     assert valid == [("u1", "a", 5.0, None), ("u1", "b", 3.0, None), ("u2", "a", 4.0, None)]
     reasons = sorted(r.reason for r in reviews.rejected_reviews(df, "train").collect())
     assert reasons == ["header", "header", "missing_stars"]
+
+
+def test_rating_lines_with_odd_field_counts(spark, out_dir):
+    # Made-up rating files: fields too many, too few or empty.
+    folder = tempfile.mkdtemp(prefix="ratings-odd-")
+    lines = ["user_id,business_id,stars", "u1,a,5", "u1,b,5,x", "u2,a,4,3,2", "u2,b", ",a,3", "u3,,3", ""]
+    for name, extra in (("review_train", ["u4,a,2,2015-06-01 10:00:00", "u4,b,2,2015-06-01 10:00:00,7"]), ("review_test", ["u4,a,2,"])):
+        path = os.path.join(folder, f"{name}.csv")
+        with open(path, "w", encoding="utf-8") as f:
+            f.write("\n".join(lines + extra) + "\n")
+        df = read_path(spark, path, name)
+        valid, rejects = reviews.ingest(df, name, os.path.join(out_dir, name))
+        assert sorted(r.user_id + r.business_id for r in valid.collect()) == (["u1a", "u4a"] if name == "review_train" else ["u1a"])
+        reasons = sorted(r.reason for r in rejects.collect())
+        assert reasons == ["bad_stars"] * 3 + ["header"] + ["missing_key"] * 2 + ["missing_stars"]
+        with pytest.raises(Exception, match="unusable row in"):
+            reviews.ingest(df, name, os.path.join(out_dir, name + "-strict"), strict=True)
+        good = df.where("stars in ('5', 'stars')")
+        assert reviews.ingest(good, name, os.path.join(out_dir, name + "-good"), strict=True)[0].count() == 1
