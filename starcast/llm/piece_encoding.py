@@ -219,7 +219,7 @@ def decoder(vocabulary: Vocabulary | None = None) -> Callable:
 
     @F.arrow_udf("string")
     def decoded(ids: pa.Array) -> pa.Array:
-        ends, flat = ids.offsets.to_pylist(), ids.values.to_pylist()
-        return pa.array([b"".join(map(texts.__getitem__, flat[a:b]))[1:].decode() for a, b in zip(ends, ends[1:])], pa.string())
+        ends, flat = ids.offsets.to_pylist(), ids.values.to_numpy()
+        return pa.array([b"".join(map(texts.__getitem__, flat[a:b].tolist()))[1:].decode() for a, b in zip(ends, ends[1:])], pa.string())
 
     return decoded
