@@ -34,7 +34,7 @@ from starcast.plans.common import materialize, sub
 from starcast.session import job_folder
 
 CHUNK_CHARS = 1 << 15
-CACHED_WORDS = 500_000
+CACHED_WORDS = 1 << 17
 IMPOSSIBLE = float("-inf")
 
 
