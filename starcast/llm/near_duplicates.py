@@ -10,7 +10,9 @@ Documents with equal sets are treated as one until the end. Buckets of up to ``s
 different sets give all their pairs. In larger ones every member is paired with the bucket's
 smallest id and with its hub, the member that shares most buckets with others; copies of a
 text share most with the text itself, so it becomes their hub. Members of a larger bucket
-also meet in finer buckets, of two bands each.
+also meet in finer buckets, of two bands each. That links most of a large group at little
+cost; then all pairs of a larger bucket that are still in different groups are compared too,
+block by block, so no pair that shares a bucket is left out.
 
 Defined cases: words are compared with A-Z in lower case; a text of fewer than five words is
 one shingle; a null text or one without words has none and is linked with nothing, as are
@@ -19,7 +21,7 @@ rows without ``doc_id``; rows that repeat a ``doc_id`` share its verdict.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from hashlib import blake2b
 
@@ -34,6 +36,7 @@ from starcast.plans.common import materialize, sub
 from starcast.session import job_folder
 
 BLOCK = 1024  # shingles that are permuted at once
+REMEMBERED = 1 << 21  # shingles of earlier texts that a task keeps
 
 
 @dataclass(frozen=True)
@@ -46,6 +49,7 @@ class Settings:
     permutations: int = 64
     permutations_per_band: int = 2
     small_bucket: int = 16
+    block_rows: int = 1000  # members of a larger bucket that one task compares with as many others
 
 
 def shingles(text: str, size: int) -> np.ndarray:
@@ -73,12 +77,13 @@ def sketch(settings: Settings) -> Callable[[], Callable[[str], tuple]]:
         def sketched(text: str) -> tuple:
             found = shingles(text, settings.words)
             if not len(found):
-                return 0, None, None
+                return 0, None, None, None
             samples = min_max(found, multipliers).reshape(-1, per_band)
+            marks = mixed(samples.ravel()).astype(np.uint8).tobytes()
             keys = np.arange(1, len(samples) + 1, dtype=np.uint64)
             for place in range(per_band):
                 keys = mixed(keys * MIX + samples[:, place])
-            return len(found), blake2b(found.tobytes(), digest_size=16).digest(), keys.view(np.int64)
+            return len(found), blake2b(found.tobytes(), digest_size=16).digest(), keys.view(np.int64), marks
 
         return sketched
 
@@ -111,23 +116,120 @@ def pairs_in_buckets(members: DataFrame, folder: str, small_bucket: int) -> Data
     return pairs.union(stars)
 
 
+def least_equal_marks(settings: Settings) -> float:
+    """Equal marks that a pair worth comparing has at least.
+
+    Each pair of marks is equal with a chance of the share that the sets have in common. Six
+    standard deviations below the mean of the least similar links, fewer than one link in ten
+    million is lost, which is far below what the bands miss.
+    """
+    share, n = settings.min_percent / 100, 2 * settings.permutations
+    return share * n - 6 * (share * (1 - share) * n) ** 0.5
+
+
+def pairs_of_blocks(settings: Settings) -> Callable[[pa.Table], pa.Table]:
+    """Pairs of one block with another (or itself) that are in different groups and may be links."""
+    enough = least_equal_marks(settings)
+
+    def compared(rows: pa.Table) -> pa.Table:
+        node, group, size = (rows[name].to_numpy() for name in ("node", "component", "n_shingles"))
+        marks = np.frombuffer(b"".join(rows["marks"].to_pylist()), np.uint8).reshape(len(node), -1)
+        left = rows["left"].to_numpy()
+        others = np.flatnonzero(rows["right"].to_numpy())
+        found_a, found_b = [], []
+        for i in np.flatnonzero(left):
+            least, most = np.minimum(size[others], size[i]), np.maximum(size[others], size[i])
+            near = others[(group[others] != group[i]) & (100 * least >= settings.min_percent * most)]
+            near = near[np.count_nonzero(marks[near] == marks[i], axis=1) >= enough]
+            found_a.append(np.maximum(node[near], node[i]))
+            found_b.append(np.minimum(node[near], node[i]))
+        pairs = np.unique(np.stack([np.concatenate(found_a), np.concatenate(found_b)]), axis=1) if found_a else np.empty((2, 0), np.int64)
+        return pa.table({"a": pa.array(pairs[0], pa.int64()), "b": pa.array(pairs[1], pa.int64())})
+
+    return compared
+
+
+def pairs_between_groups(large: DataFrame, nodes: DataFrame, groups: DataFrame, folder: str, settings: Settings) -> DataFrame:
+    """Every pair that shares a bucket of ``large``, is in different groups and may be a link.
+
+    A bucket's largest group needs no comparison within itself, so the work grows with the
+    members outside of it. Blocks are dealt by hash, so a bucket of any size spreads over tasks.
+    """
+    members = materialize(
+        large.select("key", "node").join(groups, "node", "left").select("key", "node", F.coalesce("component", "node").alias("component")),
+        sub(folder, "members"),
+    )
+    main = (
+        members.groupBy("key", "component").agg(F.count(F.lit(1)).alias("n")).groupBy("key")
+        .agg(F.max(F.struct("n", "component")).alias("main"), F.sum("n").alias("n"), F.count(F.lit(1)).alias("groups"))
+        .where("groups > 1")
+        .select(
+            "key", F.col("main.component").alias("main"),
+            F.ceil((F.col("n") - F.col("main.n")) / settings.block_rows).cast("int").alias("rest_blocks"),
+            F.ceil(F.col("main.n") / settings.block_rows).cast("int").alias("main_blocks"),
+        )
+    )
+    # Blocks of the rest come first. Each meets itself, the later ones and those of the largest group.
+    in_main = F.col("component") == F.col("main")
+    place = F.when(in_main, F.col("rest_blocks") + F.pmod(F.xxhash64("node"), "main_blocks")).otherwise(F.pmod(F.xxhash64("node"), "rest_blocks"))
+    every = F.sequence(F.lit(0), F.col("rest_blocks") + F.col("main_blocks") - 1)
+    rest = F.sequence(F.lit(0), F.col("rest_blocks") - 1)
+    own = F.col("block")
+    meetings = F.when(in_main, F.transform(rest, lambda i: F.struct(i.alias("i"), own.alias("j")))).otherwise(
+        F.transform(every, lambda k: F.struct(F.least(k, own).alias("i"), F.greatest(k, own).alias("j")))
+    )
+    dealt = (
+        members.join(main, "key").withColumn("block", place.cast("int"))
+        .select("key", "node", "component", "block", F.explode(meetings).alias("m"))
+        .join(nodes.select("node", "n_shingles", "marks"), "node")
+        .select(
+            "key", "m.i", "m.j", "node", "component", "n_shingles", "marks",
+            (own == F.col("m.i")).alias("left"), (own == F.col("m.j")).alias("right"),
+        )
+    )
+    return dealt.groupBy("key", "i", "j").applyInArrow(pairs_of_blocks(settings), "a long, b long").distinct()
+
+
 def share_enough(settings: Settings) -> Callable:
     @F.arrow_udf("boolean")
-    def confirmed(left: pa.Array, right: pa.Array) -> pa.Array:
-        out, last, known = [], None, None
-        for a, b in zip(left, right):
-            a = a.as_py()
-            if a != last:
-                last, known = a, shingles(a, settings.words)
-            other = shingles(b.as_py(), settings.words)
-            both = np.sort(np.concatenate([known, other]), kind="stable")
-            shared = int((both[1:] == both[:-1]).sum())
-            out.append(100 * shared >= settings.min_percent * (len(both) - shared))
-        return pa.array(out, pa.bool_())
+    def confirmed(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        known, held = {}, 0  # a text is in many pairs of a large group
+
+        def of(text: str) -> np.ndarray:
+            nonlocal held
+            if (found := known.get(text)) is None:
+                found = shingles(text, settings.words)
+                if held + len(found) > REMEMBERED:
+                    known.clear()
+                    held = 0
+                known[text] = found
+                held += len(found)
+            return found
+
+        for left, right in batches:
+            out = []
+            for a, b in zip(left, right):
+                one, other = of(a.as_py()), of(b.as_py())
+                both = np.sort(np.concatenate([one, other]), kind="stable")
+                shared = int(np.count_nonzero(both[1:] == both[:-1]))
+                out.append(100 * shared >= settings.min_percent * (len(both) - shared))
+            yield pa.array(out, pa.bool_())
 
     return confirmed
 
 
+def confirmed_links(pairs: DataFrame, texts: DataFrame, folder: str, settings: Settings) -> DataFrame:
+    """The pairs whose texts share enough of their shingles."""
+    compared = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    wanted = materialize(texts.join(compared, "doc_id").dropDuplicates(["doc_id"]), sub(folder, "texts"))
+    return (
+        pairs.join(wanted.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
+        .join(wanted.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
+        .where(share_enough(settings)("text_b", "text_a"))
+        .select("a", "b")
+    )
+
+
 def near_duplicates(docs: DataFrame, settings: Settings = Settings()) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` of every row of ``docs``.
 
@@ -136,7 +238,7 @@ def near_duplicates(docs: DataFrame, settings: Settings = Settings()) -> DataFra
     folder = job_folder(docs.sparkSession, "near_duplicates")
     texts = docs.select("doc_id", "text")
     sketches = materialize(
-        texts.select("doc_id", per_text(sketch(settings), {"n_shingles": "long", "set": "binary", "keys": "array<long>"})("text").alias("s"))
+        texts.select("doc_id", per_text(sketch(settings), {"n_shingles": "long", "set": "binary", "keys": "array<long>", "marks": "binary"})("text").alias("s"))
         .select("doc_id", "s.*"),
         sub(folder, "sketches"),
     )
@@ -144,11 +246,12 @@ def near_duplicates(docs: DataFrame, settings: Settings = Settings()) -> DataFra
         sketches.where("n_shingles > 0 and doc_id is not null").groupBy("set").agg(F.min("doc_id").alias("node")), sub(folder, "sets")
     )
     nodes = materialize(
-        sketches.join(sets.select(F.col("node").alias("doc_id")), "doc_id").select(F.col("doc_id").alias("node"), "n_shingles", "keys"),
+        sketches.join(sets.select(F.col("node").alias("doc_id")), "doc_id").select(F.col("doc_id").alias("node"), "n_shingles", "keys", "marks"),
         sub(folder, "nodes"),
     )
     coarse = pairs_in_buckets(nodes.select(F.explode("keys").alias("key"), "node"), sub(folder, "coarse"), settings.small_bucket)
-    crowded = docs.sparkSession.read.parquet(sub(sub(folder, "coarse"), "large")).select("node").distinct()
+    large = docs.sparkSession.read.parquet(sub(sub(folder, "coarse"), "large"))
+    crowded = large.select("node").distinct()
     bands = settings.permutations // settings.permutations_per_band
     two_bands = F.array(*[
         F.xxhash64(F.get("keys", F.lit(i)), F.get("keys", F.lit((i + by) % bands))) for by in (1, 5) for i in range(bands)
@@ -161,17 +264,23 @@ def near_duplicates(docs: DataFrame, settings: Settings = Settings()) -> DataFra
         .where(100 * F.least("n_a", "n_b") >= settings.min_percent * F.greatest("n_a", "n_b")).select("a", "b"),
         sub(folder, "pairs"),
     )
-    compared = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    wanted = materialize(texts.join(compared, "doc_id").dropDuplicates(["doc_id"]), sub(folder, "texts"))
-    links = (
-        pairs.join(wanted.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
-        .join(wanted.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
-        .where(share_enough(settings)("text_b", "text_a"))
-        .select("a", "b")
+    groups = materialize(
+        connected_components(confirmed_links(pairs, texts, folder, settings), sub(folder, "components")), sub(folder, "groups")
+    )
+    rest = sub(folder, "rest")
+    unlinked = materialize(pairs_between_groups(large, nodes, groups, rest, settings), sub(rest, "pairs"))
+    component = groups.select("node", "component")
+    between = (
+        confirmed_links(unlinked, texts, rest, settings)
+        .join(component.select(F.col("node").alias("a"), F.col("component").alias("of_a")), "a", "left")
+        .join(component.select(F.col("node").alias("b"), F.col("component").alias("of_b")), "b", "left")
+        .select(F.coalesce("of_a", "a").alias("a"), F.coalesce("of_b", "b").alias("b"))
     )
-    groups = connected_components(links, sub(folder, "components"))
+    merged = connected_components(between, sub(rest, "components")).select(F.col("node").alias("group"), F.col("component").alias("whole"))
     named = materialize(
-        sets.join(groups, "node", "left").select("set", F.coalesce("component", "node").alias("component")), sub(folder, "named")
+        sets.join(groups, "node", "left").select("set", F.coalesce("component", "node").alias("group"))
+        .join(merged, "group", "left").select("set", F.coalesce("whole", "group").alias("component")),
+        sub(folder, "named"),
     )
     return sketches.join(named, "set", "left").select(
         "doc_id",

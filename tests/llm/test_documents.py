@@ -174,6 +174,28 @@ def test_near_duplicates_match_all_pairs(spark, odd, empty):
     assert near_duplicates.near_duplicates(empty).count() == 0
 
 
+def test_large_groups_without_their_original_are_linked_as_by_all_pairs(spark):
+    rng = random.Random(8)
+    original = [f"word{i}" for i in range(300)]
+    sets, texts = [], []
+    for i in range(400):
+        words = list(original)
+        for place in rng.sample(range(300), 5):
+            words[place] = f"edit{i}x{place}"
+        texts.append(" ".join(words))
+        sets.append({tuple(words[k : k + 5]) for k in range(296)})
+    group = list(range(len(sets)))
+    for i in range(len(sets)):
+        for j in range(i):
+            if group[i] != group[j] and 100 * len(sets[i] & sets[j]) >= 75 * len(sets[i] | sets[j]):
+                low, high = sorted((group[i], group[j]))
+                group = [low if x == high else x for x in group]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    settings = near_duplicates.Settings(block_rows=50)
+    found = {row.doc_id: row.component_id for row in near_duplicates.near_duplicates(docs, settings).collect()}
+    assert [found[i] for i in range(len(texts))] == group
+
+
 def test_text_scores(spark, odd, empty):
     held_out = F.col("doc_id") % 3 == 0
     rows = lattice_scores.score_texts(odd, held_out, limit=3).collect()
