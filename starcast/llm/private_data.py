@@ -11,7 +11,7 @@ across a line end or start in the middle of what it would match, so each search
 
 Defined cases: a null or empty text has no spans; positions count code points, the end is
 exclusive; spans of different kinds may overlap; rows with the same ``doc_id`` and text get
-equal spans. In :func:`redacted` overlapping spans are replaced together.
+equal spans, and a null ``doc_id`` counts as one of its own. In :func:`redacted` overlapping spans are replaced together.
 """
 
 from __future__ import annotations
@@ -170,9 +170,10 @@ def find_private_data(docs: DataFrame, settings: Settings = Settings()) -> DataF
     learned = (
         rows.select("doc_id", "text_key", F.explode("other").alias("span")).distinct()
         .join(trusted, F.col("span.text") == trusted["text"])
-        .groupBy("doc_id", "text_key").agg(F.array_sort(F.collect_list("span")).alias("learned"))
+        .groupBy(F.col("doc_id").alias("__id"), F.col("text_key").alias("__key")).agg(F.array_sort(F.collect_list("span")).alias("learned"))
     )
-    return rows.join(learned, ["doc_id", "text_key"], "left").select(
+    same = F.col("doc_id").eqNullSafe(F.col("__id")) & (F.col("text_key") == F.col("__key"))
+    return rows.join(learned, same, "left").select(
         "doc_id", "text_key", "known", F.coalesce("learned", F.array().cast(f"array<{SPAN}>")).alias("learned")
     )
 
@@ -205,7 +206,7 @@ def redacted(docs: DataFrame, settings: Settings = Settings()) -> DataFrame:
     """``docs`` with personal data in ``text`` replaced by its kind; ``n_chars`` follows the text."""
     found = find_private_data(docs, settings).where("size(known) + size(learned) > 0").dropDuplicates(["doc_id", "text_key"])
     spans_of = found.select(F.col("doc_id").alias("__id"), F.col("text_key").alias("__key"), F.concat("known", "learned").alias("__spans"))
-    joined = docs.join(spans_of, (docs["doc_id"] == F.col("__id")) & (F.xxhash64(F.coalesce(docs["text"], F.lit(""))) == F.col("__key")), "left")
+    joined = docs.join(spans_of, docs["doc_id"].eqNullSafe(F.col("__id")) & (F.xxhash64(F.coalesce(docs["text"], F.lit(""))) == F.col("__key")), "left")
     out = joined.withColumn("text", F.when(F.col("__spans").isNull(), F.col("text")).otherwise(replaced(F.col("text"), F.col("__spans"))))
     if "n_chars" in docs.columns:
         out = out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))

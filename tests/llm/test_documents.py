@@ -124,6 +124,14 @@ def test_contexts_reveal_unseen_identifiers(spark):
     assert [(row.doc_id, row.learned[0].text) for row in found] == [(20, "K-998877")]
 
 
+def test_rows_without_an_id_are_redacted(spark):
+    # Made-up addresses and identifiers.
+    rows = [(None, f"{prose(i, 8)} reach-me: a{i}@b.example or {prose(90 + i, 5)}") for i in range(9)]
+    rows += [(None, "someone wrote reach-me: K-998877 today")]
+    texts = [row.text for row in private_data.redacted(spark.createDataFrame(rows, "doc_id long, text string")).collect()]
+    assert len(texts) == 10 and not any("@" in text or "K-998877" in text for text in texts)
+
+
 def test_source_mix_meets_its_targets(spark, empty):
     rng = random.Random(2)
     rows = [(i, " ".join(["w"] * rng.randrange(1, 200)), rng.choice(["a", "a", "a", "b", "c", None])) for i in range(3000)]
