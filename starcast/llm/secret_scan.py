@@ -4,7 +4,9 @@ Three fixed forms are searched first: values assigned to a secret-like name, acc
 ids, and long hexadecimal strings. Then every other long unbroken string is a candidate.
 Within the candidate, runs of one character class are measured by the Shannon entropy of
 a sliding window, kept up to date from character counts as the window moves; a window
-above the class's limit marks the candidate, unless it is on the allow-list.
+above the class's limit marks the candidate, unless it is on the allow-list. Long names
+reach the entropy of short random keys, so each alphabet has a second, lower limit that holds
+for runs whose letters don't form words; about 1 in 100 random strings stays below it.
 
 Defined cases: a null or empty text has no spans; positions count code points, the end is
 exclusive; a candidate inside a span of a fixed form isn't reported again.
@@ -40,17 +42,31 @@ FIELDS = {"n_assign": "long", "n_access": "long", "n_hex": "long", "base_sha256"
 
 @dataclass(frozen=True)
 class CharacterClass:
-    """Runs of these characters are measured over ``window`` characters against ``min_bits``."""
+    """Runs of these characters are measured over ``window`` characters against ``min_bits``.
+
+    Runs that read like words don't count where ``words`` is false.
+    """
 
     run: re.Pattern
     window: int
     min_bits: float
+    words: bool = True
 
 
 CLASSES = (
-    CharacterClass(re.compile(r"[0-9a-f]{20,}|[0-9A-F]{20,}"), 20, 3.0),
+    CharacterClass(re.compile(r"[0-9a-f]{20,}|[0-9A-F]{20,}"), 20, 2.85),
     CharacterClass(re.compile(r"[A-Za-z0-9+/]{20,}"), 20, 3.9),
     CharacterClass(re.compile(r"[A-Za-z0-9_-]{24,}"), 24, 4.15),
+    CharacterClass(re.compile(r"[A-Z0-9]{20,}"), 20, 3.3, words=False),
+    CharacterClass(re.compile(r"[a-z0-9]{20,}"), 20, 3.35, words=False),
+    CharacterClass(re.compile(r"[A-Za-z0-9+/]{20,}"), 20, 3.6, words=False),
+    CharacterClass(re.compile(r"[A-Za-z0-9_-]{20,}"), 20, 3.6, words=False),
+)
+# The pairs of letters that make up most of written words, but only a sixth of random ones.
+COMMON_PAIRS = frozenset(
+    "th he in er an re on at en nd ti es or te of ed is it al ar st to nt ng se ha as ou io le ve co me de hi ri ro ic ne ea "
+    "ra ce li ch ll be ma si om ur ca el ta la ns di fo ho pe ec pr no ct us ac ot il tr ly nc et ut ss so rs un lo wa ge ie "
+    "wh ee wi em ad ol rt po we na ul ni ts mo ow pa im mi ai sh ir su id os iv ia am".split()
 )
 
 
@@ -75,12 +91,19 @@ def window_entropy(run: str, window: int) -> float:
     return log2(window) - least / window if len(run) >= window else 0.0
 
 
+def reads_like_words(run: str) -> bool:
+    """Whether at least half of the neighbouring letters are pairs that are common in words."""
+    lower = run.lower()
+    pairs = [a + b for a, b in zip(lower, lower[1:]) if a.isalpha() and b.isalpha()]
+    return 2 * sum(map(COMMON_PAIRS.__contains__, pairs)) >= max(len(pairs), 4)
+
+
 def looks_random(candidate: str) -> bool:
     """Whether some run of one character class in the candidate is close to random."""
     if candidate.isalpha() or not any(map(str.isdigit, candidate)) or ALLOWED.fullmatch(candidate):
         return False
     return any(
-        not run.isdigit() and window_entropy(run, kind.window) >= kind.min_bits
+        not run.isdigit() and window_entropy(run, kind.window) >= kind.min_bits and (kind.words or not reads_like_words(run))
         for kind in CLASSES
         for run in kind.run.findall(candidate)
     )

@@ -94,6 +94,26 @@ def test_random_strings_are_secrets_unless_allowed():
     assert secret_scan.scanned(text)[-1] == f"entropy:0:{len(random_key)}"
 
 
+def test_random_strings_of_every_alphabet_are_found_and_names_are_not():
+    # Made-up keys and names.
+    rng = random.Random(9)
+    lower, upper, digits = "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789"
+    kinds = [
+        ("0123456789abcdef", 20), (upper + "234567", 32), (upper + digits, 20), (lower + digits, 32), (lower + digits, 20),
+        (lower + upper + digits, 20), (lower + upper + digits + "+/", 20), (lower + upper + digits + "_-", 20),
+    ]
+    for alphabet, size in kinds:
+        keys = ["".join(rng.choices(alphabet, k=size)) for _ in range(1000)]
+        keys = [key for key in keys if any(map(str.isdigit, key))]
+        assert sum(map(secret_scan.looks_random, keys)) >= 0.97 * len(keys), alphabet
+    words = "river stone carries light water until morning comes back again wind north hills number report section".split()
+    for join in (str.lower, str.upper, str.title):
+        for between in ("", "_", "-", "/"):
+            names = [between.join(map(join, rng.sample(words, 4))) + str(rng.randrange(2100)) for _ in range(500)]
+            assert sum(map(secret_scan.reads_like_words, names)) >= 0.97 * len(names), (join, between)
+            assert sum(map(secret_scan.looks_random, names)) <= 0.4 * len(names), (join, between)
+
+
 def test_window_entropy_equals_a_full_count():
     rng = random.Random(5)
     for _ in range(100):
