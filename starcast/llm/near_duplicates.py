@@ -17,6 +17,8 @@ block by block, so no pair that shares a bucket is left out.
 Defined cases: words are compared with A-Z in lower case; a text of fewer than five words is
 one shingle; a null text or one without words has none and is linked with nothing, as are
 rows without ``doc_id``; rows that repeat a ``doc_id`` share its verdict.
+:func:`without_near_duplicates` tells rows apart by themselves, so of rows that repeat a
+``doc_id`` or have none it keeps one of each group as well.
 """
 
 from __future__ import annotations
@@ -291,5 +293,12 @@ def near_duplicates(docs: DataFrame, settings: Settings = Settings()) -> DataFra
 
 
 def without_near_duplicates(docs: DataFrame, settings: Settings = Settings()) -> DataFrame:
-    """``docs`` with one document of each group."""
-    return docs.join(near_duplicates(docs, settings).where("not kept").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """``docs`` with one row of each group: the one with the smallest ``doc_id``."""
+    folder = job_folder(docs.sparkSession, "without_near_duplicates")
+    rows = materialize(docs.withColumn("__row", F.monotonically_increasing_id()), sub(folder, "rows"))  # written, so the numbers stay
+    groups = near_duplicates(rows.select(F.col("__row").alias("doc_id"), "text"), settings).select(
+        F.col("doc_id").alias("__row"), F.col("component_id").alias("group")
+    )
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "__row")
+    first = rows.select("__row", "doc_id").join(groups, "__row").groupBy("group").agg(F.min(order).alias("first"))
+    return rows.join(first.select(F.col("first.__row").alias("__row")), "__row", "left_semi").select(docs.columns)

@@ -202,6 +202,13 @@ def test_near_duplicates_match_all_pairs(spark, odd, empty):
     assert near_duplicates.near_duplicates(empty).count() == 0
 
 
+def test_one_row_of_each_group_stays(spark):
+    rows = [(3, prose(1, 60)), (2, prose(1, 60)), (2, prose(1, 60)), (None, prose(1, 60)), (None, prose(2, 60)), (None, prose(2, 60)), (4, prose(3, 60))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = near_duplicates.without_near_duplicates(docs).collect()
+    assert sorted(map(tuple, left), key=str) == sorted([(2, prose(1, 60)), (None, prose(2, 60)), (4, prose(3, 60))], key=str)
+
+
 def test_large_groups_without_their_original_are_linked_as_by_all_pairs(spark):
     rng = random.Random(8)
     original = [f"word{i}" for i in range(300)]
