@@ -1,7 +1,7 @@
 """Line-first quality rules: clean a document line by line, then judge what is left.
 
-Every line is tested on its punctuation, on navigation marks and on boilerplate
-phrases. Lines that fail are removed; a document that loses too much of its text this
+Every line is tested on its punctuation, on navigation marks and on the share of its words
+that are boilerplate phrases, so a paragraph that mentions one stays. Lines that fail are removed; a document that loses too much of its text this
 way is rejected, and so is one that is too short or mostly repeats itself.
 
 Defined cases: a null or empty text has no words and is rejected; blank lines are
@@ -42,6 +42,7 @@ class LineRules:
     max_exclaimed_share: float = 0.5  # of a line's words that end in ! or ?
     max_stutter_share: float = 0.5  # of a line's words that repeat the word before
     max_separator_share: float = 0.2  # of a line's words that are menu separators
+    min_boilerplate_share: float = 0.2  # of a line's words that belong to boilerplate phrases
     min_marked_words: int = 4  # shorter lines can't fail by shares of words
     max_removed_share: float = 0.5  # of a document's characters outside white space
 
@@ -63,6 +64,13 @@ def has_phrase(text: bytes) -> bool:
     return any(phrase in lower for phrase in BOILERPLATE)
 
 
+def is_boilerplate(line: bytes, n_words: int, rules: LineRules) -> bool:
+    """Whether boilerplate phrases make up enough of a line's words."""
+    lower = line.lower()
+    inside = sum(lower.count(phrase) * len(phrase.split()) for phrase in BOILERPLATE)
+    return inside > 0 and inside >= rules.min_boilerplate_share * n_words
+
+
 def marks_fail(words: list[bytes], rules: LineRules) -> bool:
     """Whether a line breaks the punctuation or the navigation rule."""
     n = len(words)
@@ -104,7 +112,7 @@ def judge(rules: LineRules) -> Callable[[], Callable[[str], tuple]]:
                     again = line in seen
                     n_dup_lines += again
                     seen.add(line)
-                    if again or marks_fail(own, rules) or boilerplate and has_phrase(line):
+                    if again or marks_fail(own, rules) or boilerplate and is_boilerplate(line, len(own), rules):
                         removed += sum(map(len, own))
                         continue
                 clean.append(line)

@@ -67,6 +67,13 @@ def test_failing_lines_are_removed(spark):
     assert [tuple(row) for row in line_rules.clean_documents(docs).collect()] == [(1, good, len(good))]
 
 
+def test_a_phrase_fails_only_lines_that_it_makes_up(spark):
+    article = f"{prose(3, 60)} They read the privacy policy once. {prose(4, 60)}"
+    footer = "Read our privacy policy and terms of use"
+    docs = spark.createDataFrame([(1, article), (2, f"{article}\n{footer}")], "doc_id long, text string")
+    assert {row.doc_id: row.text for row in line_rules.clean_documents(docs).collect()} == {1: article, 2: article}
+
+
 def test_repeated_words_match_a_direct_count():
     rng = random.Random(3)
     for _ in range(200):
