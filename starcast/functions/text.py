@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 # exports pad fields with (spaces, tabs, carriage returns).
 CONTROL_AND_SPACE = "".join(chr(code) for code in range(0x21))
 
-# Plain decimal: optional sign, digits, optional fraction. \z is the very end of the text;
-# $ would also match before a final line break.
-DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
+# Plain decimal: optional sign, then digits with at most one point before, between or after
+# them. \z is the very end of the text; $ would also match before a final line break.
+DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\z"
 # The same with an optional exponent, for pay amounts.
-DECIMAL_EXP_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
+DECIMAL_EXP_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def _col(c: Column | str) -> Column:

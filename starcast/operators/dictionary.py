@@ -22,6 +22,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starcast.operators.skew import hot_keys, salted_join
 from starcast.session import job_folder
 
 
@@ -90,9 +91,8 @@ def encode(ratings: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Add user_idx and business_idx from a dictionary (kind, key, id).
 
     The dictionary has one row per key, so each side of the join is keyed by a
-    unique key on the dictionary side; a hot business in ``ratings`` is split by
-    the adaptive skew-join handling, and a small dictionary is broadcast at
-    runtime once its real size is known.
+    unique key on the dictionary side. The rows of a business that many ratings
+    name are spread over several tasks.
     """
     users = dictionary.where(F.col("kind") == "user").select(
         F.col("key").alias("user_id"), F.col("id").alias("user_idx")
@@ -100,7 +100,8 @@ def encode(ratings: DataFrame, dictionary: DataFrame) -> DataFrame:
     businesses = dictionary.where(F.col("kind") == "business").select(
         F.col("key").alias("business_id"), F.col("id").alias("business_idx")
     )
-    return ratings.join(users, "user_id").join(businesses, "business_id")
+    rows = ratings.join(users, "user_id")
+    return salted_join(rows, businesses, "business_id", hot_keys(ratings, "business_id"), spread_by=["user_idx"])
 
 
 def decode(scored: DataFrame, dictionary: DataFrame) -> DataFrame:

@@ -31,7 +31,7 @@ resp_outcomes AS (
     SELECT CASE WHEN salary IN ('NA', '0') THEN 'sentinel'
                 WHEN country IS NULL OR country = '' THEN 'no_country'
                 WHEN salary_trimmed IS NULL OR salary_trimmed = '' THEN 'null_salary'
-                WHEN NOT regexp_full_match(amount_text, '[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?') THEN 'not_a_number'
+                WHEN NOT regexp_full_match(amount_text, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN 'not_a_number'
                 WHEN period_text IS NULL OR period_text NOT IN ('Weekly', 'Monthly', 'Yearly', 'NA') THEN 'unknown_period'
                 ELSE 'annualized' END AS outcome
     FROM resp
@@ -39,14 +39,14 @@ resp_outcomes AS (
 train_outcomes AS (
     SELECT CASE WHEN coalesce((user_id = 'user_id' AND business_id = 'business_id' AND stars IS NOT DISTINCT FROM 'stars'), false) THEN 'header'
                 WHEN s IS NULL OR s = '' THEN 'missing_stars'
-                WHEN NOT regexp_full_match(s, '[+-]?[0-9]+(\.[0-9]+)?') THEN 'bad_stars'
+                WHEN NOT regexp_full_match(s, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)') THEN 'bad_stars'
                 ELSE 'valid' END AS outcome
     FROM (SELECT *, regexp_replace(stars, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS s FROM review_train)
 ),
 test_outcomes AS (
     SELECT CASE WHEN coalesce((user_id = 'user_id' AND business_id = 'business_id' AND stars IS NOT DISTINCT FROM 'stars'), false) THEN 'header'
                 WHEN s IS NULL OR s = '' THEN 'missing_stars'
-                WHEN NOT regexp_full_match(s, '[+-]?[0-9]+(\.[0-9]+)?') THEN 'bad_stars'
+                WHEN NOT regexp_full_match(s, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)') THEN 'bad_stars'
                 ELSE 'valid' END AS outcome
     FROM (SELECT *, regexp_replace(stars, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS s FROM review_test)
 ),

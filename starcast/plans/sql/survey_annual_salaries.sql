@@ -9,7 +9,7 @@ WITH cleaned AS (
 usable AS (
     SELECT respondent,
            country,
-           CASE WHEN regexp_full_match(amount_text, '[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?')
+           CASE WHEN regexp_full_match(amount_text, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
                 THEN CAST(amount_text AS DOUBLE) END AS salary_amount,
            CASE WHEN salary_type = 'NA' THEN 'Yearly' ELSE salary_type END AS period
     FROM cleaned

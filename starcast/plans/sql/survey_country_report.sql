@@ -7,7 +7,7 @@ WITH cleaned AS (
 ),
 kept AS (
     SELECT country,
-           CASE WHEN regexp_full_match(amount_text, '[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?')
+           CASE WHEN regexp_full_match(amount_text, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
                  AND period_text IN ('Weekly', 'Monthly', 'Yearly', 'NA')
                 THEN CAST(amount_text AS DOUBLE) * CASE WHEN period_text = 'Weekly' THEN 52
                                                         WHEN period_text = 'Monthly' THEN 12 ELSE 1 END

@@ -11,7 +11,7 @@ WITH cleaned AS (
 classified AS (
     SELECT respondent, country, salary_raw, salary_type_raw,
            CASE WHEN salary_trimmed IS NULL OR salary_trimmed = '' THEN 'null_salary'
-                WHEN NOT regexp_full_match(amount_text, '[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?') THEN 'not_a_number'
+                WHEN NOT regexp_full_match(amount_text, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN 'not_a_number'
                 WHEN period_text IS NULL OR period_text NOT IN ('Weekly', 'Monthly', 'Yearly', 'NA') THEN 'unknown_period'
            END AS reason
     FROM cleaned

@@ -23,8 +23,11 @@ REJECT_REASONS = (HEADER, MISSING_STARS, BAD_STARS)
 
 
 def lacks_key() -> Column:
-    """No reviewer or no business: what a raw file's empty field is read as."""
-    return (F.coalesce("user_id", F.lit("")) == "") | (F.coalesce("business_id", F.lit("")) == "")
+    """No reviewer or no business: what a raw file's empty field is read as.
+
+    An empty key in a table is a key like any other.
+    """
+    return F.col("user_id").isNull() | F.col("business_id").isNull()
 
 
 def is_header_row(df: DataFrame) -> Column:

@@ -73,14 +73,14 @@ def test_field_split_matches_python_on_balanced_lines(spark, lines):
 
 
 def test_decimal_grammar(spark):
-    cases = {"5": True, "-5": True, "+4.50": True, "4.": False, ".5": False, "1e3": False, "5d": False,
+    cases = {"5": True, "-5": True, "+4.50": True, "4.": True, ".5": True, "-.5": True, ".": False, "+.": False, "1.2.3": False, "1e3": False, "5d": False,
              "Infinity": False, "NaN": False, " 5": False, "": False, "0x10": False, "٣": False}
     df = spark.createDataFrame([(k,) for k in cases], "s string")
     got = {r.s: r.ok for r in df.select("s", is_decimal(F.col("s")).alias("ok")).collect()}
     assert got == cases
     with_exp = {r.s: r.ok for r in df.select("s", is_decimal(F.col("s"), exponent=True).alias("ok")).collect()}
     assert with_exp["1e3"] is True and with_exp["5d"] is False
-    assert all(re.fullmatch(r"[+-]?[0-9]+(\.[0-9]+)?", k) is not None for k, v in cases.items() if v)
+    assert all(re.fullmatch(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)", k) is not None for k, v in cases.items() if v)
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])

@@ -36,8 +36,8 @@ def test_empty_tables_give_empty_results(spark, table, job):
 
 
 def test_ratings_without_a_key_are_rejected(spark):
-    rows = spark.createDataFrame([("u", "b", "4"), (None, "b", "4"), ("u", "", "4")], SCHEMAS["review_test"])
-    assert rows.transform(reviews.valid_reviews).count() == 1
+    rows = spark.createDataFrame([("u", "b", "4"), (None, "b", "4"), ("u", None, "4"), ("u", "", "4")], SCHEMAS["review_test"])
+    assert rows.transform(reviews.valid_reviews).count() == 2  # an empty key is a key
     assert {r.reason for r in reviews.rejected_reviews(rows, "test").collect()} == {reviews.MISSING_KEY}
 
 
