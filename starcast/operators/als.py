@@ -14,6 +14,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -96,6 +98,29 @@ def factors(model: ALSModel, ids: DataFrame) -> DataFrame:
     )
 
 
+def fold_in(rated: DataFrame, key: str, rank: int, reg_param: float) -> DataFrame:
+    """``key`` and ``factors`` of reviewers that a model was not fitted on.
+
+    ``rated`` has a row per rating with the business's ``factors``. A reviewer's vector
+    minimizes the squared errors of their ratings plus ``reg_param`` times their number times
+    its squared length, as in one step of the fit. The sums behind it are plain aggregates;
+    Python only solves one small system per reviewer.
+    """
+    y = [F.get("factors", F.lit(i)).cast("double") for i in range(rank)]
+    sums = rated.groupBy(key).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.array(*[F.sum(y[i] * y[j]) for i in range(rank) for j in range(rank)]).alias("squares"),
+        F.array(*[F.sum(y[i] * F.col("rating")) for i in range(rank)]).alias("products"),
+    )
+
+    @F.arrow_udf("array<double>")
+    def solved(n: pa.Array, squares: pa.Array, products: pa.Array) -> pa.Array:
+        left = squares.flatten().to_numpy().reshape(-1, rank, rank) + reg_param * n.to_numpy()[:, None, None] * np.eye(rank)
+        return pa.array(list(np.linalg.solve(left, products.flatten().to_numpy().reshape(-1, rank, 1))[:, :, 0]), pa.list_(pa.float64()))
+
+    return sums.select(key, solved("n", "squares", "products").alias("factors"))
+
+
 def global_mean_baseline(train_valid: DataFrame, pairs: DataFrame) -> DataFrame:
     """n_rows, global_mean, rmse of predicting the training mean on ``pairs`` (with stars)."""
     mean = train_valid.agg(F.avg("rating").alias("global_mean"))

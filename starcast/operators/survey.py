@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from starcast.functions.numeric import round_cents_half_even, truncate_to_int32
 from starcast.functions.text import clean_amount, clean_label, decimal_or_null, strip_controls
+from starcast.operators.medians import medians
 
 SENTINELS = ("NA", "0")
 # Pay period -> multiplier to a yearly amount; "NA" means the amount is yearly.
@@ -229,6 +230,50 @@ def country_variants(responses: DataFrame) -> DataFrame:
     )
 
 
+def wave_comparison(first: DataFrame, second: DataFrame) -> DataFrame:
+    """country, n_first, n_second, median_first, median_second, median_change: usable responses
+    and median annual salary of two waves per country, and how much the median rose."""
+    rows = None
+    for name, wave in (("first", first), ("second", second)):
+        kept = kept_rows(classify_responses(without_sentinels(wave))).select(
+            F.lit(name).alias("wave"), F.col("country_clean").alias("country"), F.when(F.col("outcome") == ANNUALIZED, F.col("annual_salary")).alias("annual_salary")
+        )
+        rows = kept if rows is None else rows.unionByName(kept)
+    rows = rows.withColumn("group", F.struct("country", "wave"))
+    middle = medians(rows, "group", "annual_salary").select("group.country", "group.wave", "median")
+    sizes = rows.groupBy("country", "wave").agg(F.count(F.lit(1)).alias("n"))
+
+    def of(name: str, column: str) -> Column:
+        return F.max(F.when(F.col("wave") == name, F.col(column)))
+
+    compared = sizes.join(middle, ["country", "wave"], "left").groupBy("country").agg(
+        F.coalesce(of("first", "n"), F.lit(0)).alias("n_first"), F.coalesce(of("second", "n"), F.lit(0)).alias("n_second"),
+        of("first", "median").alias("median_first"), of("second", "median").alias("median_second"),
+    )
+    return compared.withColumn("median_change", F.try_divide("median_second", "median_first") - 1)
+
+
+def country_languages(responses: DataFrame, top: int = 10) -> DataFrame:
+    """country, rank, language, n_respondents, share: the languages that most respondents of a
+    country name, ties in byte order.
+
+    The share is of the respondents who name any language. They are counted as one more entry
+    of every list, so one aggregate gives both numbers, and only its result is ranked.
+    """
+    named = F.array_distinct(F.filter(F.transform(F.split("languages", ";"), strip_controls), lambda x: (x != "") & (x != "NA")))
+    people = responses.select("respondent", clean_label("country").alias("country"), named.alias("named")).dropDuplicates(["respondent"])
+    anyone = F.lit("")
+    counts = (
+        people.where((F.col("country") != "") & (F.size("named") > 0))
+        .select("country", F.explode(F.array_append("named", anyone)).alias("language"))
+        .groupBy("country", "language").agg(F.count(F.lit(1)).alias("n_respondents"))
+    )
+    totals = counts.where(F.col("language") == anyone).select("country", F.col("n_respondents").alias("n_naming"))
+    rank = F.row_number().over(Window.partitionBy("country").orderBy(F.desc("n_respondents"), "language"))
+    best = counts.where(F.col("language") != anyone).withColumn("rank", rank).where(F.col("rank") <= top)
+    return best.join(totals, "country").select("country", "rank", "language", "n_respondents", (F.col("n_respondents") / F.col("n_naming")).alias("share"))
+
+
 def report_order(df: DataFrame) -> DataFrame:
     """Total line first, then countries ascending (byte order)."""
     return df.orderBy(F.col("is_total").desc(), F.col("country").asc())

@@ -7,15 +7,15 @@ from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starcast.operators import als, dictionary, evaluation, item_cf
+from starcast.operators import als, dictionary, evaluation, item_cf, recommend
 from starcast.operators.ratings import current_ratings
-from starcast.operators.skew import attach_scalars
+from starcast.operators.skew import attach_scalars, hot_keys, salted_join
 from starcast.plans.common import materialize, run_folder, sub
 from starcast.plans.ratings import test_valid, train_valid
-from starcast.sources import reviews
+from starcast.sources import rating_lines, reviews
 from starcast.sources.files import read_path
 from starcast.sources.sinks import write_csv, write_table
-from starcast.sources.tables import table_path
+from starcast.sources.tables import read_table, table_path
 
 
 def fit_model(train: DataFrame, test: DataFrame, settings: als.AlsSettings = als.DEFAULT_SETTINGS):
@@ -101,6 +101,63 @@ def load_model(path: str) -> ALSModel:
     return ALSModel.load(path)
 
 
+def top_recommendations(model: ALSModel, ids: DataFrame, observations: DataFrame, path: str, k: int = 10) -> DataFrame:
+    """user_id, rank, business_id, prediction: the ``k`` best businesses that each reviewer hasn't rated.
+
+    ``observations`` are the encoded training ratings. The lists are written to ``path`` in
+    order of the reviewer, so a filter on ``user_id`` reads only the files, and in them the
+    parts, that may hold the reviewer.
+    """
+    users = model.userFactors.select(F.col("id").alias("user_idx"), F.col("features").alias("factors"))
+    items = model.itemFactors.select(F.col("id").alias("business_idx"), F.col("features").alias("factors"))
+    best = dictionary.decode(recommend.top_businesses(users, items, observations, k), ids)
+    lists = best.select("user_id", "rank", "business_id", "prediction")
+    return materialize(lists.repartitionByRange("user_id").sortWithinPartitions("user_id", "rank"), path)
+
+
+def als_top_recommendations(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Ten businesses for every training reviewer, in a table to look them up by reviewer."""
+    target = run_folder(spark, "als_top_recommendations", out)
+    model_path, ids_path = fit_and_save(spark, folder, target)
+    ids = spark.read.parquet(ids_path)
+    observations = dictionary.encode(train_valid(spark, folder), ids)
+    return top_recommendations(load_model(model_path), ids, observations, sub(target, "recommendations"))
+
+
+def als_newcomer_recommendations(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Ten businesses for every reviewer who is new in the rating export files.
+
+    The model is fitted on the training ratings and saved; newcomers get their vectors from
+    their own ratings and the saved vectors of the businesses.
+    """
+    target = run_folder(spark, "als_newcomer_recommendations", out)
+    model_path, ids_path = fit_and_save(spark, folder, target)
+    arrived = rating_lines.judge_lines(read_table(spark, folder, "review_lines")).where(F.col("outcome") == rating_lines.RATING)
+    return newcomer_recommendations(load_model(model_path), spark.read.parquet(ids_path), arrived, target)
+
+
+def newcomer_recommendations(model: ALSModel, ids: DataFrame, ratings: DataFrame, folder: str, k: int = 10) -> DataFrame:
+    """user_id, rank, business_id, prediction for the reviewers in ``ratings`` whom ``model`` doesn't know.
+
+    ``ids`` is the dictionary of the model. Reviewers without a rating of a business that the
+    model knows get no list. Everything is written under ``folder``.
+    """
+    known_users = model.userFactors.join(ids.where("kind = 'user'"), "id").select(F.col("key").alias("user_id"))
+    businesses = model.itemFactors.join(ids.where("kind = 'business'"), "id").select(
+        F.col("key").alias("business_id"), F.col("id").alias("business_idx"), F.col("features").alias("factors")
+    )
+    new = ratings.select("user_id", "business_id", "rating").join(known_users, "user_id", "left_anti")
+    rated = materialize(salted_join(new, businesses, "business_id", hot_keys(new, "business_id"), spread_by=["user_id"]), sub(folder, "rated"))
+    vectors = materialize(als.fold_in(rated, "user_id", model.rank, als.DEFAULT_SETTINGS.reg_param), sub(folder, "vectors"))
+    numbers = dictionary.dense_ids(vectors.select(F.lit("user").alias("kind"), F.col("user_id").alias("key"))).select(
+        F.col("key").alias("user_id"), F.col("id").alias("user_idx")
+    )
+    best = recommend.top_businesses(vectors.join(numbers, "user_id"), businesses, rated.join(numbers, "user_id"), k)
+    lists = best.join(numbers, "user_idx").join(businesses.select("business_idx", "business_id"), "business_idx")
+    ordered = lists.select("user_id", "rank", "business_id", "prediction").repartitionByRange("user_id").sortWithinPartitions("user_id", "rank")
+    return materialize(ordered, sub(folder, "recommendations"))
+
+
 def als_error_bands(spark: SparkSession, folder: str) -> DataFrame:
     return evaluation.error_bands(_scored(spark, folder))
 
@@ -163,6 +220,23 @@ def recommender_comparison(spark: SparkSession, folder: str) -> DataFrame:
     return item_cf.per_test_row(test.select("user_id", "business_id", F.col("rating").alias("stars")), per_pair)
 
 
+def recommender_ranking_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """recommender, n_reviewers, n_pairs, n_right, n_tied, accuracy: how often each recommender
+    puts two test businesses of a reviewer in the order of their stars.
+
+    Only rows that both recommenders score count, so both are judged on the same pairs.
+    """
+    rows = recommender_comparison(spark, folder).where(F.col("als_prediction").isNotNull())
+    both = F.inline(F.array(*[
+        F.struct(F.lit(name).alias("recommender"), F.col(f"{name}_prediction").alias("prediction")) for name in ("item_cf", "als")
+    ]))
+    found = evaluation.ordered_pairs(rows.select("user_id", "stars", both))
+    names = spark.createDataFrame([("item_cf",), ("als",)], ["recommender"])
+    counts = [F.coalesce(name, F.lit(0)).cast("bigint").alias(name) for name in ("n_reviewers", "n_pairs", "n_right", "n_tied")]
+    accuracy = F.try_divide(F.col("n_right") + F.col("n_tied") / 2, F.col("n_pairs"))
+    return names.join(F.broadcast(found), "recommender", "left").select("recommender", *counts).withColumn("accuracy", accuracy)
+
+
 def recommender_evaluation_summary(spark: SparkSession, folder: str) -> DataFrame:
     """One row per recommender: n_test_rows, n_scored, rmse, band_0..band_4."""
     train, test = train_valid(spark, folder), test_valid(spark, folder)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from starcast.operators import dictionary, quality, ratings, sketches
 from starcast.operators.item_cf import Training
 from starcast.plans.common import materialize, run_folder, sub
-from starcast.sources import reviews
+from starcast.sources import rating_lines, reviews
 from starcast.sources.tables import read_table
 
 
@@ -52,6 +52,20 @@ def review_test_scan(spark: SparkSession, folder: str, out: str | None = None) -
     return _scan_job(spark, folder, "review_test", "test", out)
 
 
+def review_files_load(spark: SparkSession, folder: str, out: str | None = None, strict: bool = False) -> DataFrame:
+    """Ratings of the rating export files, with rejected lines in a quarantine table beside them.
+
+    A ``strict`` run stops at a rejected line before anything is written.
+    """
+    target = run_folder(spark, "review_files_load", out)
+    return rating_lines.load(read_table(spark, folder, "review_lines"), sub(target, "lines"), strict)[0]
+
+
+def review_files_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Which rating export files a strict load would take, and the first fault of the others."""
+    return rating_lines.file_reports(rating_lines.judge_lines(read_table(spark, folder, "review_lines")))
+
+
 def review_rejects(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Header rows and rows with missing or unparsable stars from both files, written
     to a quarantine table: source, user_id, business_id, stars, reason."""

@@ -71,6 +71,16 @@ def survey_country_report(spark: SparkSession, folder: str) -> DataFrame:
     return survey.country_report(_responses(spark, folder))
 
 
+def survey_wave_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """Usable responses and median annual salary per country in the survey table and in the raw export."""
+    return survey.wave_comparison(_responses(spark, folder), _parsed_lines(spark, folder))
+
+
+def survey_country_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten languages that most respondents of each country name."""
+    return survey.country_languages(_responses(spark, folder))
+
+
 def survey_usable_salaries(spark: SparkSession, folder: str) -> DataFrame:
     """Rows past the sentinel filter with cleaned country and parsed amount."""
     return survey.usable_salaries(_responses(spark, folder))

@@ -58,7 +58,8 @@ SURVEY_RESPONSES = T.StructType(
     + [T.StructField(name, _S) for name in SURVEY_RESPONSE_COLUMNS[1:]]
 )
 
-SURVEY_LINES = T.StructType(
+# Text files line by line: survey exports and rating exports.
+TEXT_LINES = T.StructType(
     [
         T.StructField("file_name", _S),
         T.StructField("line_no", T.LongType()),
@@ -78,7 +79,8 @@ SCHEMAS = {
     "review_train": REVIEW_TRAIN,
     "review_test": REVIEW_TEST,
     "survey_responses": SURVEY_RESPONSES,
-    "survey_lines": SURVEY_LINES,
+    "review_lines": TEXT_LINES,
+    "survey_lines": TEXT_LINES,
     "survey_questions": SURVEY_QUESTIONS,
 }
 

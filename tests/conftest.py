@@ -9,7 +9,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("review_train", "review_test", "survey_responses", "survey_lines", "survey_questions")
+TABLES = ("review_train", "review_test", "review_lines", "survey_responses", "survey_lines", "survey_questions")
 
 
 def data_root() -> str:

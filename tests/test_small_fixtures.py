@@ -16,7 +16,7 @@ from starcast.operators.ratings import current_ratings
 from starcast.operators.similarity import item_similarity
 from starcast.sources import reviews
 from starcast.sources import survey_lines as lines_src
-from starcast.sources.tables import SURVEY_LINES, SURVEY_RESPONSE_COLUMNS, SURVEY_RESPONSES
+from starcast.sources.tables import SURVEY_RESPONSE_COLUMNS, SURVEY_RESPONSES, TEXT_LINES
 from tests.compare import assert_same_rows
 
 # (country, salary, salary_type): made up to hit sentinels, commas, periods, a quoted
@@ -67,7 +67,7 @@ def _line(country: str, salary: str, period: str, width: int = 55) -> str:
 
 
 def _lines(spark, texts, file_name="export.csv"):
-    return spark.createDataFrame([(file_name, i + 1, t) for i, t in enumerate(texts)], SURVEY_LINES)
+    return spark.createDataFrame([(file_name, i + 1, t) for i, t in enumerate(texts)], TEXT_LINES)
 
 
 HEADER_LINE = _line("Country", "Salary", "SalaryType")
