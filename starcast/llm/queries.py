@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starcast.llm import lattice_scores, line_rules, near_duplicates, piece_encoding, private_data, secret_scan, source_mix, text_quality, vector_search, warc_archive
+from starcast.llm import collocations, lattice_scores, line_rules, manifest, near_duplicates, piece_encoding, private_data, secret_scan, sharding, source_mix, text_quality, vector_search, warc_archive
 from starcast.llm.texts import read_table
 from starcast.plans.common import materialize, sub
 from starcast.session import job_folder
@@ -79,3 +79,26 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     base = private_data.written(F.col("known"))
     every = private_data.written(F.concat("known", "learned"))
     return found.select("doc_id", *counts, F.sha2(base, 256).alias("base_sha256"), every.alias("spans"))
+
+
+def membership_proofs(spark: SparkSession, folder: str) -> DataFrame:
+    """Hash and proof of every document; a fifth is checked with its text in lower case, to show that changes are caught."""
+    docs = read_table(spark, folder, "documents")
+    lower = F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    changed = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+    return manifest.prove(docs, F.when(changed, manifest.leaf_hash(text=lower)).otherwise(manifest.leaf_hash()))
+
+
+def phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The strongest phrases of two or three words in each language."""
+    return collocations.mine_phrases(read_table(spark, folder, "documents"))
+
+
+def shuffled_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place in 24 shuffled shards of equally many rows."""
+    text = F.coalesce("text", F.lit(""))
+    docs = read_table(spark, folder, "documents").select(
+        "doc_id", (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(text).alias("text_crc32")
+    )
+    dealt = sharding.deal(docs, ["doc_id", "text_crc32"], 24)
+    return dealt.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
