@@ -4,8 +4,9 @@ Every word of a text starts a suffix: itself and the words after it, up to the l
 and within its piece of text. Suffixes that begin alike are counted together:
 
 1. each task counts equal suffixes of its own texts, so a frequent phrase travels once;
-2. suffixes are routed by their leading word, so all that begin with it meet. Leading words
-   with a large share of all rows are split by the words after them;
+2. suffixes are routed by their leading word, so all that begin with it meet, packed as numbers
+   into a list of words. Words that lead a large share of a sample are split by the words after
+   them; the sample decides the way of the rows, never a count;
 3. a three-way quicksort sorts pointers to the suffixes one word at a time. The rows equal to
    the pivot are the occurrences of a phrase; they are sorted further by the next word. A part
    too small to hold a frequent phrase is abandoned.
@@ -19,11 +20,14 @@ counts as ``und``; phrases never cross punctuation or line ends; repeated rows c
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -34,8 +38,10 @@ from starcast.session import job_folder
 BREAK = b"\xff"  # never part of UTF-8 text
 TO_WORDS = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ.,;:!?\n\v\f\r", b"abcdefghijklmnopqrstuvwxyz" + BREAK * 10)
 TOKENS_AT_ONCE = 1 << 21
-ROUTE_ROWS = 1 << 19
-SUFFIX = "lang string, w1 string, w2 string, w3 string, n long"
+ROUTE_BYTES = 1 << 22  # text whose suffixes are sorted in one task
+SAMPLED = 0.01  # documents that show which words lead many
+SHORT_PART = 1 << 12  # rows that are put in order at once
+PACKED = "route long, lang string, split boolean, words array<string>, w1 array<int>, w2 array<int>, w3 array<int>, n array<long>"
 COUNTED = "lang string, phrase string, words int, n long"
 
 
@@ -57,48 +63,97 @@ class Numbers(dict):
         return number
 
 
-def counted_suffixes(lang: str, texts: list[bytes]) -> pa.RecordBatch:
-    """The different suffixes of some texts, up to three words long, with their counts."""
-    numbers = Numbers({BREAK: 0})
-    words = BREAK.join(texts).translate(TO_WORDS).replace(BREAK, b" " + BREAK + b" ").split()
-    codes = np.fromiter(map(numbers.__getitem__, words), np.int64, len(words))
-    codes = np.append(codes, [0, 0])
-    first, second, third = codes[:-2], codes[1:-1], codes[2:]
-    third = np.where(second == 0, 0, third)
-    width = len(numbers)  # at most one more than TOKENS_AT_ONCE, so three fit into 64 bits
-    kept = first > 0
-    keys, n = np.unique((first[kept] * width + second[kept]) * width + third[kept], return_counts=True)
-    texts_of = pa.array([None, *list(numbers)[1:]], pa.binary()).cast(pa.string())
-    columns = [texts_of.take(pa.array(part)) for part in (keys // width**2, keys // width % width, keys % width)]
+def split_words(texts: list[bytes]) -> list[bytes]:
+    """The words of some texts in order, with a break after each piece."""
+    return BREAK.join([*texts, b""]).translate(TO_WORDS).replace(BREAK, b" " + BREAK + b" ").split()
+
+
+def counted_words(lang: str, texts: list[bytes]) -> pa.RecordBatch:
+    counts = Counter(split_words(texts))
+    del counts[BREAK]
+    words = pa.array(list(counts), pa.binary()).cast(pa.string())
     return pa.RecordBatch.from_arrays(
-        [pa.array([lang] * len(keys), pa.string()), *columns, pa.array(n, pa.int64())], ["lang", "w1", "w2", "w3", "n"]
+        [pa.array([lang] * len(words), pa.string()), words, pa.array(list(counts.values()), pa.int64())], ["lang", "w1", "n"]
     )
 
 
-def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counted suffixes of the texts of a task, some millions of words at a time."""
-    held: dict[str, list[bytes]] = {}
-    size = 0
-    for batch in batches:
-        for lang, text in zip(batch["lang"], batch["text"]):
-            text = text.as_py().encode()
-            held.setdefault(lang.as_py(), []).append(text)
-            size += len(text)
-            if size > 2 * TOKENS_AT_ONCE:  # a word takes two bytes at least
-                yield from (counted_suffixes(*item) for item in held.items())
-                held, size = {}, 0
-    yield from (counted_suffixes(*item) for item in held.items())
+def routed_suffixes(routes: int, hot: set[tuple[str, str]]) -> Callable[[str, list[bytes]], pa.RecordBatch]:
+    """The different suffixes of some texts, up to three words long, with their counts: a row per route."""
+
+    def counted(lang: str, texts: list[bytes]) -> pa.RecordBatch:
+        numbers, words = Numbers({BREAK: 0}), split_words(texts)
+        codes = np.fromiter(map(numbers.__getitem__, words), np.int64, len(words))
+        codes = np.append(codes, [0, 0])
+        first, second, third = codes[:-2], codes[1:-1], codes[2:]
+        third = np.where(second == 0, 0, third)
+        width = len(numbers)  # at most one more than TOKENS_AT_ONCE, so three fit into 64 bits
+        keys, n = np.unique(((first * width + second) * width + third)[first > 0], return_counts=True)
+        pairs, last = np.divmod(keys, width)
+        parts = np.stack([*np.divmod(pairs, width), last])
+        marks = np.fromiter(map(crc32, numbers), np.int64, width)
+        splits = np.fromiter(((lang, word.decode()) in hot for word in numbers if word != BREAK), bool, width - 1) if hot else np.zeros(width - 1, bool)
+        split = np.append(False, splits)[parts[0]]
+        route = marks[parts[0]] + crc32(lang.encode())
+        route[split] += 31 * marks[parts[1, split]] + 1009 * marks[parts[2, split]]
+        route %= routes
+        order = np.lexsort([split, route])
+        edges = np.flatnonzero(np.diff(route[order] * 2 + split[order], prepend=-1, append=-1))
+        texts_of = pa.array([b"", *list(numbers)[1:]], pa.binary()).cast(pa.string())
+        rows = []
+        for start, end in zip(edges, edges[1:]):
+            own = order[start:end]
+            used, places = np.unique(parts[:, own], return_inverse=True)
+            rows.append((route[own[0]], lang, split[own[0]], texts_of.take(pa.array(used)), *places.reshape(3, -1).astype(np.int32), n[own]))
+        kinds = [pa.int64(), pa.string(), pa.bool_(), pa.list_(pa.string()), *[pa.list_(pa.int32())] * 3, pa.list_(pa.int64())]
+        return pa.RecordBatch.from_arrays(
+            [pa.array(list(column), kind) for column, kind in zip(list(zip(*rows)) or [()] * len(kinds), kinds)],
+            ["route", "lang", "split", "words", "w1", "w2", "w3", "n"],
+        )
+
+    return counted
+
+
+def in_blocks(count: Callable[[str, list[bytes]], pa.RecordBatch]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Apply ``count`` to the texts of a task, some millions of words at a time."""
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: dict[str, list[bytes]] = {}
+        size = 0
+        for batch in batches:
+            for lang, text in zip(batch["lang"], batch["text"]):
+                text = text.as_py().encode()
+                held.setdefault(lang.as_py(), []).append(text)
+                size += len(text)
+                if size > 2 * TOKENS_AT_ONCE:  # a word takes two bytes at least
+                    yield from (count(*item) for item in held.items())
+                    held, size = {}, 0
+        yield from (count(*item) for item in held.items())
+
+    return counted
 
 
 def frequent_prefixes(keys: list[np.ndarray], n: np.ndarray, least: list[int]) -> Iterator[tuple[int, int, int]]:
     """Depth, a row and the count of every prefix with at least ``least[depth]`` occurrences.
 
     A three-way quicksort of row pointers: rows below, equal to and above a pivot's word are
-    sorted on, the equal ones by the next word. Word -1 ends a suffix.
+    sorted on, the equal ones by the next word. Short parts are sorted by all their words at
+    once. Word -1 ends a suffix.
     """
     parts = [(0, np.arange(len(n)))]
     while parts:
         depth, rows = parts.pop()
+        if len(rows) <= SHORT_PART:
+            rows = rows[np.lexsort([key[rows] for key in keys[:depth - 1 if depth else None:-1]])]
+            new = np.zeros(len(rows), bool)
+            new[0] = True
+            for at in range(depth, len(keys)):
+                words = keys[at][rows]
+                new[1:] |= words[1:] != words[:-1]
+                starts = np.flatnonzero(new)
+                counts = np.add.reduceat(n[rows], starts)
+                for i in np.flatnonzero((counts >= least[at]) & (words[starts] >= 0)).tolist():
+                    yield at, int(rows[starts[i]]), int(counts[i])
+            continue
         words = keys[depth][rows]
         pivot = words[len(words) // 2]
         equal = words == pivot
@@ -114,20 +169,31 @@ def frequent_prefixes(keys: list[np.ndarray], n: np.ndarray, least: list[int]) -
                     parts.append((depth, side))
 
 
+def flat(column: pa.ChunkedArray) -> np.ndarray:
+    return column.combine_chunks().flatten().to_numpy()
+
+
 def count_phrases(min_count: int) -> Callable[[pa.Table], pa.Table]:
+    """Unpack the suffixes of a route and count how they begin."""
+
     def counted(rows: pa.Table) -> pa.Table:
-        names = "lang", "w1", "w2", "w3"
-        columns = [rows[name].combine_chunks().dictionary_encode() for name in names]
-        keys = [column.indices.fill_null(-1).to_numpy() for column in columns]
-        n, split = rows["n"].to_numpy(), rows["split"].to_numpy(zero_copy_only=False)
+        words = rows["words"].combine_chunks().flatten().dictionary_encode()
+        langs = rows["lang"].combine_chunks().dictionary_encode()
+        sizes, n_words = (pc.list_value_length(rows[name]).to_numpy() for name in ("n", "words"))
+        base = np.repeat(np.cumsum(n_words) - n_words, sizes)
+        codes = np.append(words.indices.to_numpy(), 0)
+        keys = [np.repeat(langs.indices.to_numpy(), sizes)]
+        keys += [codes[base + flat(rows[name])] for name in ("w1", "w2", "w3")]
+        end = words.dictionary.index(pa.scalar("")).as_py()
+        keys[1:] = [np.where(key == end, -1, key) for key in keys[1:]]
+        n, split = flat(rows["n"]), np.repeat(rows["split"].to_numpy(), sizes)
         out = []
-        # Where a leading word is split over routes, only whole phrases of three words meet here.
+        # What leads many is split over routes, so only its whole phrases of three words are complete here.
         for part, least in ((np.flatnonzero(~split), [1] + [min_count] * 3), (np.flatnonzero(split), [1, 1, 1, min_count])):
             if len(part):
                 for depth, row, count in frequent_prefixes([key[part] for key in keys], n[part], least):
-                    if depth:
-                        lang, *words = (columns[i].dictionary[int(keys[i][part[row]])].as_py() for i in range(depth + 1))
-                        out.append((lang, " ".join(words), depth, count))
+                    phrase = [words.dictionary[int(keys[i][part[row]])].as_py() for i in range(1, depth + 1)]
+                    out.append((langs.dictionary[int(keys[0][part[row]])].as_py(), " ".join(phrase), depth, count))
         kinds = {"lang": pa.string(), "phrase": pa.string(), "words": pa.int32(), "n": pa.int64()}
         return pa.table([pa.array(column, kind) for column, kind in zip(list(zip(*out)) or [()] * 4, kinds.values())], names=list(kinds))
 
@@ -137,15 +203,15 @@ def count_phrases(min_count: int) -> Callable[[pa.Table], pa.Table]:
 def phrase_counts(docs: DataFrame, folder: str, settings: Settings) -> tuple[DataFrame, DataFrame]:
     """Frequent phrases (lang, phrase, words, n) of one to three words, and all words per language (lang, total)."""
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
-    rows = materialize(texts.mapInArrow(suffixes, SUFFIX), sub(folder, "suffixes"))
-    leading = materialize(rows.groupBy("lang", "w1").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("rows")), sub(folder, "leading"))
-    hot = hot_from_counts(leading, ["lang", "w1"], "rows").select("lang", "w1", F.lit(True).alias("split"))
-    routes = max(1, -(-rows.count() // ROUTE_ROWS))
-    marked = rows.join(F.broadcast(hot), ["lang", "w1"], "left").withColumn("split", F.coalesce("split", F.lit(False)))
-    key = F.when(F.col("split"), F.xxhash64("lang", "w1", "w2", "w3")).otherwise(F.xxhash64("lang", "w1"))
-    sorted_here = marked.withColumn("route", F.pmod(key, F.lit(routes))).groupBy("route").applyInArrow(count_phrases(settings.min_count), COUNTED)
-    counts = sorted_here.groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n")).where(F.col("n") >= settings.min_count)
-    return materialize(counts, sub(folder, "phrases")), leading.groupBy("lang").agg(F.sum("n").alias("total"))
+    sampled = texts.sample(SAMPLED, seed=0).mapInArrow(in_blocks(counted_words), "lang string, w1 string, n long")
+    words = materialize(sampled.groupBy("lang", "w1").agg(F.sum("n").alias("n")), sub(folder, "sampled_words"))
+    hot = {(row.lang, row.w1) for row in hot_from_counts(words, ["lang", "w1"], "n").collect()}  # 500 at most
+    routes = 1 + (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // ROUTE_BYTES
+    packed = texts.mapInArrow(in_blocks(routed_suffixes(routes, hot)), PACKED)
+    sorted_here = packed.groupBy("route").applyInArrow(count_phrases(settings.min_count), COUNTED)
+    counts = materialize(sorted_here.groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n")), sub(folder, "phrases"))
+    frequent = counts.where((F.col("words") > 0) & (F.col("n") >= settings.min_count))
+    return frequent, counts.where("words = 0").select("lang", F.col("n").alias("total"))
 
 
 def some_words(phrase: str, n: Column) -> Column:

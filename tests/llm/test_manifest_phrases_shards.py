@@ -138,7 +138,8 @@ def test_phrases_equal_plain_counting(spark):
 
 
 def test_phrases_with_split_leading_words(spark, monkeypatch):
-    monkeypatch.setattr(collocations, "ROUTE_ROWS", 50)
+    monkeypatch.setattr(collocations, "ROUTE_BYTES", 1000)
+    monkeypatch.setattr(collocations, "SAMPLED", 0.5)
     monkeypatch.setattr(collocations, "TOKENS_AT_ONCE", 500)
     rng = random.Random(6)
     rows = [("en", " ".join(rng.choice("abcdefgh") for _ in range(60))) for _ in range(100)]
