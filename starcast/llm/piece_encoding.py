@@ -6,21 +6,25 @@ positions, which several tasks handle at once:
 
 1. each chunk yields a transfer matrix: the best score from every place where its first
    piece may start to every place where its last piece may end, past the chunk's end;
-2. matrices combine by the max-plus product, which is associative, and give the state at
-   every boundary;
-3. each chunk is traced back on its own between its two states.
+2. matrices combine by the max-plus product, which is associative: runs of chunks first, then
+   runs of runs, each in a task of its own, up to the whole text. On the way back down, a run's
+   outer states give those at every boundary inside it;
+3. each chunk is traced back on its own between its two states. Only its ends depend on them,
+   so the ids in between are kept from the first step.
 
 The scores are those of the vocabulary file, whatever way they were made. For a file made by
 merging pairs the ids are thus those of the best-scoring segmentation and may differ from
 the merge order's; the decoded text is the same.
 
 Defined cases: a null or empty text has no ids and decodes to an empty text; one space is put
-before a text and taken off when decoding, as usual; repeated rows get equal ids.
+before a text and taken off when decoding, as usual; repeated rows get equal ids; a column
+with the name of the result gives way to it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 from itertools import accumulate
 
 import numpy as np
@@ -35,16 +39,30 @@ from starcast.session import job_folder
 
 CHUNK_CHARS = 1 << 15
 CACHED_WORDS = 1 << 17
+RUN = 64  # chunks, or runs of chunks, that one task combines
 IMPOSSIBLE = float("-inf")
 
 
+class Remembered(dict):
+    """Results of ``compute``, kept for the first ``CACHED_WORDS`` short texts."""
+
+    def __init__(self, compute: Callable[[str], tuple[bytes, float] | bytes]):
+        self.compute = compute
+
+    def __missing__(self, text: str) -> tuple[bytes, float] | bytes:
+        found = self.compute(text)
+        if len(self) < CACHED_WORDS and len(text) < 64:
+            self[text] = found
+        return found
+
+
 class Encoder:
     """Best paths through the piece lattice, with the words of a task remembered."""
 
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
         self.segments = vocabulary.segments()
-        self.cache: dict[str, tuple[bytes, float]] = {}
+        self.scored, self.ids = Remembered(self.segment), Remembered(lambda text: self.segment(text)[0])
 
     def best_paths(self, text: str, first: int, size: int, ends: list[float]) -> tuple[list[float], list[int]]:
         """Best score from each position between ``first`` and ``size`` to an end, and its first step.
@@ -83,17 +101,12 @@ class Encoder:
 
     def segment(self, text: str) -> tuple[bytes, float]:
         """Ids and score of a text without inner segment borders."""
-        found = self.cache.get(text)
-        if found is None:
-            best, step = self.best_paths(text, 0, len(text), [0.0])
-            found = self.traced(text, 0, step), best[0]
-            if len(self.cache) < CACHED_WORDS and len(text) < 64:
-                self.cache[text] = found
-        return found
+        best, step = self.best_paths(text, 0, len(text), [0.0])
+        return self.traced(text, 0, step), best[0]
 
     def encode(self, text: str) -> bytes:
         """Ids of a whole text, as 32-bit integers."""
-        return b"".join([self.segment(x)[0] for x in self.segments.findall(" " + text)]) if text else b""
+        return b"".join(map(self.ids.__getitem__, self.segments.findall(" " + text))) if text else b""
 
     def borders(self, text: str, size: int) -> tuple[int, int] | None:
         """The first and last segment borders that every path through a chunk passes."""
@@ -104,35 +117,36 @@ class Encoder:
         """Prices that allow only paths ending ``over`` characters past a chunk."""
         return [0.0 if k == over else IMPOSSIBLE for k in range(min(self.vocabulary.max_chars, len(text) - size + 1))]
 
-    def transfer(self, text: str, size: int) -> np.ndarray:
+    def transfer(self, text: str, size: int) -> tuple[np.ndarray, bytes]:
         """Best score from each start offset (row) to each overhang (column) of a chunk.
 
+        Also the ids between the first and the last segment border, which all paths share.
         ``text`` holds the chunk's ``size`` characters and those after it that its last
         piece may reach.
         """
         width = self.vocabulary.max_chars
         matrix = np.full((width, width), IMPOSSIBLE)
         passed = self.borders(text, size)
-        start = passed[1] if passed else 0
+        start, ids = passed[1] if passed else 0, b""
         for over in range(len(self.ends(text, size, 0))):
             best, _ = self.best_paths(text, start, size, self.ends(text, size, over))
             column = best[:1] * width if passed else best[: min(width, size + 1)]
             matrix[: len(column), over] = column
         if passed:
             head, _ = self.best_paths(text, 0, passed[0], [0.0])
-            middle = sum(self.segment(x)[1] for x in self.segments.findall(text[passed[0] : passed[1]]))
-            matrix += np.array(head[:width])[:, None] + middle
-        return matrix
+            middle = [self.scored[x] for x in self.segments.findall(text[passed[0] : passed[1]])]
+            matrix += np.array(head[:width])[:, None] + sum(score for _, score in middle)
+            ids = b"".join([found for found, _ in middle])
+        return matrix, ids
 
-    def between(self, text: str, size: int, entry: int, over: int) -> bytes:
-        """Ids of a chunk's best path from a start offset to an overhang."""
+    def between(self, text: str, size: int, middle: bytes, entry: int, over: int) -> bytes:
+        """Ids of a chunk's best path from a start offset to an overhang, around those in its ``middle``."""
         passed = self.borders(text, size)
         if not passed:
             return self.traced(text, entry, self.best_paths(text, entry, size, self.ends(text, size, over))[1])
         head = self.traced(text, entry, self.best_paths(text, entry, passed[0], [0.0])[1])
-        middle = [self.segment(x)[0] for x in self.segments.findall(text[passed[0] : passed[1]])]
         tail = self.traced(text, passed[1], self.best_paths(text, passed[1], size, self.ends(text, size, over))[1])
-        return b"".join([head, *middle, tail])
+        return head + middle + tail
 
 
 def combined(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -140,23 +154,52 @@ def combined(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return (left[:, :, None] + right[None, :, :]).max(axis=1)
 
 
-def boundary_states(matrices: list[np.ndarray]) -> list[int]:
-    """How far into each chunk its first piece starts on the best path, and 0 for the text's end."""
+def boundary_states(matrices: list[np.ndarray], entry: int = 0, over: int = 0) -> list[int]:
+    """How far past each boundary of some consecutive chunks the best path's piece reaches.
+
+    The first and the last are given: 0 and 0 for a whole text.
+    """
     reached = list(accumulate(matrices, combined))
-    states = [0]
+    states = [over]
     for before, matrix in zip(reached[-2::-1], matrices[:0:-1]):
-        states.append(int(np.argmax(before[0] + matrix[:, states[-1]])))
-    return [0, *reversed(states)]
+        states.append(int(np.argmax(before[entry] + matrix[:, states[-1]])))
+    return [entry, *reversed(states)]
+
 
+def matrices_of(chunks: pd.DataFrame) -> list[np.ndarray]:
+    return [np.frombuffer(x).reshape(round((len(x) / 8) ** 0.5), -1) for x in chunks["matrix"]]
 
-def with_states(chunks: pd.DataFrame) -> pd.DataFrame:
-    """The entry and the exit of each chunk of one text."""
+
+def joined_run(chunks: pd.DataFrame) -> pd.DataFrame:
+    """One matrix for a run of chunks, which counts as a chunk from then on."""
+    chunks = chunks.sort_values("chunk")
+    whole = reduce(combined, matrices_of(chunks))
+    return pd.DataFrame({"digest": chunks["digest"][:1], "chunk": chunks["run"][:1], "matrix": [whole.tobytes()]})
+
+
+def inner_states(chunks: pd.DataFrame) -> pd.DataFrame:
+    """The entry and the exit of each chunk of a run, from those of the run."""
     chunks = chunks.sort_values("chunk")
-    matrices = [np.frombuffer(x).reshape(round((len(x) / 8) ** 0.5), -1) for x in chunks["matrix"]]
-    states = boundary_states(matrices)
+    states = boundary_states(matrices_of(chunks), int(chunks["run_entry"].iloc[0]), int(chunks["run_over"].iloc[0]))
     return pd.DataFrame({"digest": chunks["digest"], "chunk": chunks["chunk"], "entry": states[:-1], "over": states[1:]})
 
 
+def scanned(matrices: DataFrame, folder: str) -> DataFrame:
+    """``entry`` and ``over`` of every chunk (digest, chunk, matrix), by a scan over runs of runs."""
+    levels, run = [matrices.select("digest", "chunk", "matrix")], F.floor(F.col("chunk") / RUN).cast("int")
+    last = matrices.agg(F.max("chunk")).first()[0] or 0
+    while last >= RUN:
+        joined = levels[-1].withColumn("run", run).groupBy("digest", "run").applyInPandas(joined_run, "digest string, chunk int, matrix binary")
+        levels, last = [*levels, materialize(joined, sub(folder, f"level_{len(levels)}"))], last // RUN
+    whole = F.lit(0)
+    states = levels[-1].select("digest", whole.alias("run"), whole.alias("run_entry"), whole.alias("run_over")).distinct()
+    for level in reversed(levels):
+        inner = level.withColumn("run", run).join(states, ["digest", "run"]).groupBy("digest", "run")
+        found = inner.applyInPandas(inner_states, "digest string, chunk int, entry int, over int")
+        states = found.select("digest", F.col("chunk").alias("run"), F.col("entry").alias("run_entry"), F.col("over").alias("run_over"))
+    return found
+
+
 def as_lists(found: list[bytes]) -> pa.Array:
     ends = np.cumsum([0] + [len(x) // 4 for x in found], dtype=np.int32)
     return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(found), np.int32)))
@@ -165,38 +208,38 @@ def as_lists(found: list[bytes]) -> pa.Array:
 def encode_giants(texts: DataFrame, vocabulary: Vocabulary, folder: str, chunk_chars: int) -> DataFrame:
     """``digest`` and ``ids`` of distinct long texts (``digest``, ``text``), handled in chunks."""
 
-    @F.arrow_udf("binary")
-    def transfer(text: pa.Array, size: pa.Array) -> pa.Array:
+    @F.arrow_udf("struct<matrix: binary, middle: binary>")
+    def transfer(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         encoder = Encoder(vocabulary)
-        return pa.array([encoder.transfer(*x).tobytes() for x in zip(text.to_pylist(), size.to_pylist())], pa.binary())
+        for text, size in batches:
+            found = [encoder.transfer(*x) for x in zip(text.to_pylist(), size.to_pylist())]
+            parts = [pa.array([matrix.tobytes() for matrix, _ in found], pa.binary()), pa.array([ids for _, ids in found], pa.binary())]
+            yield pa.StructArray.from_arrays(parts, names=["matrix", "middle"])
 
     @F.arrow_udf("array<int>")
-    def between(text: pa.Array, size: pa.Array, entry: pa.Array, over: pa.Array) -> pa.Array:
+    def between(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
         encoder = Encoder(vocabulary)
-        return as_lists([encoder.between(*x) for x in zip(*(column.to_pylist() for column in (text, size, entry, over)))])
+        for columns in batches:
+            yield as_lists([encoder.between(*x) for x in zip(*(column.to_pylist() for column in columns))])
 
     marked = texts.select("digest", F.concat(F.lit(" "), "text").alias("text"))
     start = F.col("chunk") * chunk_chars
-    chunks = materialize(
+    parts = (
         marked.withColumn("chunk", F.explode(F.sequence(F.lit(0), ((F.length("text") - 1) / chunk_chars).cast("int")))).select(
             "digest", "chunk", F.least(F.lit(chunk_chars), F.length("text") - start).alias("size"),
             F.substring("text", start + 1, F.lit(chunk_chars + vocabulary.max_chars - 1)).alias("part"),
-        ),
-        sub(folder, "chunks"),
-    )
-    states = (
-        chunks.select("digest", "chunk", transfer("part", "size").alias("matrix"))
-        .groupBy("digest").applyInPandas(with_states, "digest string, chunk int, entry int, over int")
+        )
     )
-    traced = chunks.join(states, ["digest", "chunk"]).select(
-        "digest", F.struct("chunk", between("part", "size", "entry", "over").alias("ids")).alias("part")
+    chunks = materialize(parts.select("*", transfer("part", "size").alias("found")).select(*parts.columns, "found.*"), sub(folder, "chunks"))
+    traced = chunks.join(scanned(chunks, folder), ["digest", "chunk"]).select(
+        "digest", F.struct("chunk", between("part", "size", "middle", "entry", "over").alias("ids")).alias("part")
     )
     return traced.groupBy("digest").agg(F.flatten(F.sort_array(F.collect_list("part"))["ids"]).alias("ids"))
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary | None = None, chunk_chars: int = CHUNK_CHARS, into: str = "ids") -> DataFrame:
     """``docs`` with the ids of each whole ``text`` in column ``into``."""
-    vocabulary = vocabulary or read_vocabulary()
+    vocabulary, docs = vocabulary or read_vocabulary(), docs.drop(into)
 
     @F.arrow_udf("array<int>")
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

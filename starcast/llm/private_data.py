@@ -16,6 +16,7 @@ equal spans, and a null ``doc_id`` counts as one of its own. In :func:`redacted`
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -60,6 +61,33 @@ def passes_luhn(number: Column) -> Column:
     return F.aggregate(doubled, F.lit(0), lambda total, x: total + x) % 10 == 0
 
 
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often ``use`` names it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def totals_before(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """For each of ``values``, what ``combine`` makes of 0 and those before it.
+
+    Every step copies the list it adds to. Lists of about the square root's length keep that
+    short: totals run within each of them and then over their ends.
+    """
+
+    def run(steps: Column) -> Column:
+        return F.aggregate(steps, F.array(F.lit(0)), lambda done, x: F.array_append(done, combine(F.element_at(done, -1), x)))
+
+    def in_parts(all_values: Column) -> Column:
+        size = F.ceil(F.sqrt(F.size(all_values))).cast("int")
+        starts = F.sequence(F.lit(1), F.size(all_values), size)
+        parts = F.transform(starts, lambda start: run(F.slice(all_values, start, size)))
+        return bound(parts, lambda own: F.flatten(F.zip_with(
+            own, F.slice(run(F.transform(own, lambda part: F.element_at(part, -1))), 1, F.size(own)),
+            lambda part, before: F.transform(F.slice(part, 1, F.size(part) - 1), lambda x: combine(before, x)),
+        )))
+
+    return bound(values, lambda x: F.when(F.size(x) > 0, in_parts(x)).otherwise(F.array().cast("array<int>")))
+
+
 def spans(text: Column, kind: str, form: str, context_chars: int) -> Column:
     """Every match of a form in order, with its position and the text beside it.
 
@@ -72,18 +100,19 @@ def spans(text: Column, kind: str, form: str, context_chars: int) -> Column:
     steps = F.zip_with(steps, afters, lambda step, after: F.struct(step["match"].alias("match"), step["gap"].alias("gap"), after.alias("after")))
     steps = F.filter(steps, lambda step: step["match"].isNotNull())
 
-    def add(state: Column, step: Column) -> Column:
-        start = state["at"] + F.length(step["gap"])
-        end = start + F.length(step["match"])
-        span = F.struct(
-            F.lit(kind).alias("kind"), start.alias("start"), end.alias("end"), step["match"].alias("text"),
+    def placed(step: Column, before: Column) -> Column:
+        start = before + F.length(step["gap"])
+        return F.struct(
+            F.lit(kind).alias("kind"), start.alias("start"), (start + F.length(step["match"])).alias("end"), step["match"].alias("text"),
             F.substring(step["gap"], -context_chars, context_chars).alias("before"),
             F.substring(step["after"], 1, context_chars).alias("after"),
         )
-        return F.struct(end.alias("at"), F.array_append(state["spans"], span).alias("spans"))
 
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPAN}>").alias("spans"))
-    return F.aggregate(steps, start, add, lambda state: state["spans"])
+    def at_places(found: Column) -> Column:
+        lengths = F.transform(found, lambda step: F.length(step["gap"]) + F.length(step["match"]))
+        return F.zip_with(found, totals_before(lengths, lambda x, y: x + y), placed)
+
+    return bound(steps, at_places)
 
 
 def where_present(text: Column, mark: str, found: Column) -> Column:
@@ -106,15 +135,37 @@ def known_forms(text: Column, context_chars: int) -> Column:
     )
 
 
+def apart(found: Column, known: Column) -> Column:
+    """Those of ``found``, which don't overlap each other, that overlap no ``known`` span.
+
+    In order of their starts, a span meets a known one before it if the furthest end so far
+    lies beyond its start, and one after it if the very next span is known and starts early.
+    """
+
+    def checked(events: Column) -> Column:
+        furthest = totals_before(F.transform(events, lambda x: F.when(x["known"], x["end"]).otherwise(0)), lambda x, y: F.greatest(x, y))
+        following = F.slice(events, 2, F.size(events))
+        met_before = F.zip_with(events, furthest, lambda x, end: F.struct(x.alias("x"), (end > x["start"]).alias("met")))
+        met = F.zip_with(met_before, following, lambda x, after: F.struct(
+            x["x"].alias("x"), (x["met"] | F.coalesce(after["known"] & (after["start"] < x["x"]["end"]), F.lit(False))).alias("met")
+        ))
+        return F.transform(F.filter(met, lambda x: ~x["x"]["known"] & ~x["met"]), lambda x: x["x"]["span"])
+
+    def events(of: Column, are_known: bool) -> Column:
+        # Known spans come first among those with one start.
+        return F.transform(of, lambda x: F.struct(x["start"].alias("start"), F.lit(not are_known).alias("later"), x["end"].alias("end"), F.lit(are_known).alias("known"), x.alias("span")))
+
+    return F.when(F.size(known) == 0, found).otherwise(bound(F.array_sort(F.concat(events(found, False), events(known, True))), checked))
+
+
 def candidates(text: Column, known: Column, settings: Settings) -> Column:
     """Other strings rich in digits, outside the known spans."""
     mark = r"[0-9](?:[/.:-]?[A-Za-z0-9]){%d}" % (settings.min_digits - 1)
-    return F.filter(
+    rich = F.filter(
         where_present(text, mark, spans(text, "context", CANDIDATE, settings.context_chars)),
-        lambda x: (F.length(digits(x["text"])) >= settings.min_digits)
-        & ~x["text"].rlike(REJECTED)
-        & ~F.exists(known, lambda y: (y["start"] < x["end"]) & (x["start"] < y["end"])),
+        lambda x: (F.length(digits(x["text"])) >= settings.min_digits) & ~x["text"].rlike(REJECTED),
     )
+    return bound(rich, lambda found: apart(found, known))
 
 
 def context_words(found: DataFrame) -> DataFrame:

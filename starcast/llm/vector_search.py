@@ -29,8 +29,8 @@ from starcast.session import job_folder
 
 SHARD_ROWS = 1 << 14
 QUERY_ROWS = 1 << 11
-INDEX = "size int, vectors array<float>, ids array<long>, id_ends array<int>, layer_sizes array<int>, neighbours array<int>"
-BLOCKS = "query_size int, query_ids array<long>, queries array<float>"
+INDEX = "shard int, size int, vectors array<float>, ids array<long>, id_ends array<int>, layer_sizes array<int>, neighbours array<int>"
+BLOCKS = "block int, query_size int, query_ids array<long>, queries array<float>"
 
 
 def usable(vectors: DataFrame) -> DataFrame:
@@ -59,6 +59,7 @@ def build_shard(k: int, settings: GraphSettings):
         by_node = np.lexsort([vec_ids, node])
         graph = Graph(same_length(vectors[order]), settings)
         row = {
+            "shard": rows["shard"][0].as_py(),
             "size": size,
             "vectors": vectors[order].ravel(),
             "ids": vec_ids[by_node],
@@ -66,7 +67,7 @@ def build_shard(k: int, settings: GraphSettings):
             "layer_sizes": [len(layer) for layer in graph.layers],
             "neighbours": np.concatenate([layer.ravel() for layer in graph.layers]),
         }
-        kinds = [pa.int32(), pa.list_(pa.float32()), pa.list_(pa.int64()), *[pa.list_(pa.int32())] * 3]
+        kinds = [pa.int32(), pa.int32(), pa.list_(pa.float32()), pa.list_(pa.int64()), *[pa.list_(pa.int32())] * 3]
         return pa.table([pa.array([value], kind) for value, kind in zip(row.values(), kinds)], names=list(row))
 
     return built
@@ -78,16 +79,16 @@ def build_index(vectors: DataFrame, folder: str, k: int = 20, settings: GraphSet
     n_shards = max(1, -(-found.count() // shard_rows))
     first = F.row_number().over(Window.partitionBy("vector").orderBy("vec_id")) <= k + 1
     distinct = found.withColumn("__first", first).where("__first").drop("__first")
-    shard = F.pmod(F.xxhash64("vector"), F.lit(n_shards))
+    shard = F.pmod(F.xxhash64("vector"), F.lit(n_shards)).cast("int")
     index = distinct.withColumn("shard", shard).groupBy("size", "shard").applyInArrow(build_shard(k, settings), INDEX)
     return materialize(index, sub(folder, "index"))
 
 
 def pack(rows: pa.Table) -> pa.Table:
     return pa.table(
-        [pa.array([rows["size"][0].as_py()], pa.int32()), pa.array([rows["vec_id"].to_numpy()], pa.list_(pa.int64())),
+        [pa.array([rows["block"][0].as_py()], pa.int32()), pa.array([rows["size"][0].as_py()], pa.int32()), pa.array([rows["vec_id"].to_numpy()], pa.list_(pa.int64())),
          pa.array([flat(rows["vector"])], pa.list_(pa.float32()))],
-        names=["query_size", "query_ids", "queries"],
+        names=["block", "query_size", "query_ids", "queries"],
     )
 
 
@@ -123,18 +124,32 @@ def search_shards(k: int, settings: GraphSettings):
     return searched
 
 
-def search(vectors: DataFrame, is_query: Column, k: int = 20, settings: GraphSettings = GraphSettings()) -> DataFrame:
+def meetings(index: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Every shard beside every block of queries of its vector size, each pair a key of its own.
+
+    The number of tasks is set, since merging small ones would put long searches one after the other.
+    """
+    tasks = int(index.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shards, numbers = (rows.groupBy().agg(F.collect_set(name)).scalar() for rows, name in ((index, "shard"), (blocks, "block")))
+    left = index.withColumn("block", F.explode(numbers)).repartition(tasks, "shard", "block")
+    right = blocks.withColumn("shard", F.explode(shards)).repartition(tasks, "shard", "block")
+    return left.join(right, ["shard", "block"]).where("size = query_size").drop("shard", "block")
+
+
+def search(
+    vectors: DataFrame, is_query: Column, k: int = 20, settings: GraphSettings = GraphSettings(),
+    shard_rows: int = SHARD_ROWS, query_rows: int = QUERY_ROWS,
+) -> DataFrame:
     """``query_id``, ``rank`` from 1, ``vec_id`` and ``score`` of the ``k`` nearest of each query row.
 
     Every row of ``vectors`` (``vec_id``, ``embedding``) is a candidate.
     """
     folder = job_folder(vectors.sparkSession, "vector_search")
-    index = build_index(vectors, folder, k, settings)
+    index = build_index(vectors, folder, k, settings, shard_rows)
     queries = usable(vectors.where(is_query))
-    n_blocks = max(1, -(-queries.count() // QUERY_ROWS))
-    block = F.pmod(F.xxhash64("vec_id"), F.lit(n_blocks))
+    n_blocks = max(1, -(-queries.count() // query_rows))
+    block = F.pmod(F.xxhash64("vec_id"), F.lit(n_blocks)).cast("int")
     blocks = materialize(queries.withColumn("block", block).groupBy("size", "block").applyInArrow(pack, BLOCKS), sub(folder, "queries"))
-    pairs = index.crossJoin(blocks).where("size = query_size")
-    found = pairs.mapInArrow(search_shards(k, settings), "query_id long, vec_id long, score double")
+    found = meetings(index, blocks).mapInArrow(search_shards(k, settings), "query_id long, vec_id long, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

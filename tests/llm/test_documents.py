@@ -144,6 +144,43 @@ def test_private_data(odd, empty):
     assert texts[7].startswith("mail [EMAIL] or [PHONE], card [CARD]\n") and texts[2] is None
 
 
+def plain_search(text: str) -> dict[str, list[tuple[int, int]]]:
+    """Each form searched for from left to right; a match that fails its condition is dropped."""
+    forms = {
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda x: True),
+        "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda x: all(int(part) <= 255 for part in x.split("."))),
+        "card": (r"[0-9]([\x20-]?[0-9])+", lambda x: 13 <= len(digits := re.sub("[^0-9]", "", x)) <= 19
+                 and sum(sum(divmod(int(d) * (1 + i % 2), 10)) for i, d in enumerate(reversed(digits))) % 10 == 0),
+        "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda x: 9 <= len(re.sub("[^0-9]", "", x)) <= 15),
+    }
+    return {kind: [m.span() for m in re.finditer(form, text) if passes(m.group())] for kind, (form, passes) in forms.items()}
+
+
+def test_known_forms_equal_a_plain_search(spark):
+    rng = random.Random(8)
+    # Made-up fragments that meet, overlap and break off.
+    parts = ["4111 1111 1111 1111", "4111-1111", "+1 (743) 555-3824", "10.0.0.1", ".7", "300.1.1.1", "a.b@c.de", "@x", "@", "é", " ", "\n", "-", "9", "x", "+", "(", "00", "."]
+    texts = ["".join(rng.choice(parts) for _ in range(rng.randrange(1, 25))) for _ in range(1500)]
+    texts.append(" ".join(rng.choice(["10.2.0.1", "1234567", "4111111111111111"]) for _ in range(100_000)))  # a long table of numbers
+    found = private_data.find_private_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(8))
+    for row in found.select("doc_id", "known.kind", "known.start", "known.end").collect():
+        expected = [(kind, *span) for kind, spans in plain_search(texts[row.doc_id]).items() for span in spans]
+        assert list(zip(row.kind, row.start, row.end)) == expected, texts[row.doc_id][:200]
+
+
+def test_candidates_keep_apart_from_known_spans(spark):
+    rng = random.Random(9)
+    rows = []
+    for i in range(300):
+        edges = sorted(rng.sample(range(60), 12))
+        known = [(start := rng.randrange(58), start + rng.randrange(1, 9)) for _ in range(rng.randrange(5))]
+        rows.append((i, [("c", a, b) for a, b in zip(edges[::2], edges[1::2])], [("k", a, b) for a, b in known]))
+    kind = "array<struct<kind: string, start: int, end: int>>"
+    frame = spark.createDataFrame(rows, f"id long, found {kind}, known {kind}")
+    for row in frame.select("*", private_data.apart(F.col("found"), F.col("known")).alias("kept")).collect():
+        assert row.kept == [x for x in row.found if not any(y.start < x.end and x.start < y.end for y in row.known)]
+
+
 def test_contexts_reveal_unseen_identifiers(spark):
     rows = [(i, f"{prose(i, 8)} reach-me: a{i}@b.example or {prose(90 + i, 5)}") for i in range(9)]
     rows += [(20, "someone wrote reach-me: K-998877 today"), (21, "the year of 12345678 was long")]
@@ -283,6 +320,30 @@ def test_piece_ids_decode_to_the_text(odd, empty):
     assert piece_encoding.encode(empty).count() == 0
 
 
+def test_long_texts_are_scanned_in_runs_of_runs(spark, monkeypatch):
+    monkeypatch.setattr(piece_encoding, "RUN", 2)
+    texts = [(prose(11, 900),), ("".join(random.Random(3).choice("etaoinshr") for _ in range(3000)),), ("é" + prose(12, 300),)]
+    docs = spark.createDataFrame(texts, "text string").withColumn("ids", F.lit("given"))
+    whole, parts = ({row.text: row.ids for row in piece_encoding.encode(docs, chunk_chars=size).collect()} for size in (1 << 20, 300))
+    assert whole == parts and len(whole) == 3
+
+
+def test_best_paths_beat_all_other_segmentations():
+    encoder = piece_encoding.Encoder(read_vocabulary())
+    prefixes, unknown = encoder.vocabulary.prefixes, encoder.vocabulary.unknown_score
+
+    def best(text: str) -> float:
+        if not text:
+            return 0.0
+        scores = [(n, prefixes.get(text[:n], -math.inf)) for n in range(1, len(text) + 1)]
+        if scores[0][1] == -math.inf:
+            scores[0] = (1, unknown)
+        return max(score + best(text[n:]) for n, score in scores if score > -math.inf)
+
+    for text in (" there", " nation", "señor", "日本x", " a b"):
+        assert math.isclose(encoder.best_paths(text, 0, len(text), [0.0])[0][0], best(text))
+
+
 def test_chunks_combine_to_the_best_score():
     encoder = piece_encoding.Encoder(read_vocabulary())
     width, rng = encoder.vocabulary.max_chars, random.Random(6)
@@ -290,7 +351,7 @@ def test_chunks_combine_to_the_best_score():
         text = " " + "".join(rng.choice(["a", "the", "tion", " ", "\n", "é", "▁", " representations"]) for _ in range(60))
         size = rng.choice([20, 33])
         parts = [(text[i : i + size + width - 1], min(size, len(text) - i)) for i in range(0, len(text), size)]
-        matrices = [encoder.transfer(*part) for part in parts]
+        matrices = [encoder.transfer(*part)[0] for part in parts]
         left = piece_encoding.combined(piece_encoding.combined(matrices[0], matrices[1]), matrices[2])
         right = piece_encoding.combined(matrices[0], piece_encoding.combined(matrices[1], matrices[2]))
         assert np.array_equal(left, right)

@@ -70,3 +70,18 @@ def test_no_pages_give_no_archive(spark):
     pages = spark.createDataFrame([], "page_id long, url string, html string")
     manifest, read = archived(spark, warc_archive.with_revisits(pages))
     assert manifest.count() == read.count() == 0
+
+
+def test_many_shards_and_query_blocks_are_merged_and_spread_over_tasks(spark):
+    rng = np.random.default_rng(9)
+    vectors = rng.normal(size=(2400, 16)).astype(np.float32)
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<float>")
+    found = vector_search.search(frame, F.col("vec_id") % 5 == 0, k=10, shard_rows=500, query_rows=100)
+    scores = vectors.astype(np.float64) @ vectors.T.astype(np.float64)
+    np.fill_diagonal(scores, -np.inf)
+    hits = sum(r.vec_id in np.argsort(-scores[r.query_id])[:10] for r in found.collect())
+    assert hits >= 0.9 * 10 * 480
+    index = spark.range(5).selectExpr("int(id) shard", "16 size")
+    pairs = vector_search.meetings(index, spark.range(5).selectExpr("int(id) block", "16 query_size"))
+    tasks = pairs.select(F.spark_partition_id().alias("task")).collect()
+    assert len(tasks) == 25 and len({r.task for r in tasks}) > 4
