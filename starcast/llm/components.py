@@ -38,7 +38,7 @@ def connected_components(links: DataFrame, folder: str) -> DataFrame:
         links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(),
         sub(folder, "links"),
     )
-    seen, step = None, 0
+    seen, step = (0, None), 0  # the state without links
     state = F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))
     while (now := tuple(current.agg(*state).first())) != seen:
         seen = now

@@ -2,17 +2,19 @@
 
 Each document's shingles are ordered by a number of random permutations, and both the
 smallest and the largest shingle under each are kept: two samples for one hash evaluation.
-Equal samples in all places of a band put documents in a bucket. Pairs from the buckets are
-confirmed on the full shingle sets, and groups are the connected components of the
-confirmed links.
-
-Documents with equal sets are treated as one until the end. Buckets of up to ``small_bucket``
-different sets give all their pairs. In larger ones every member is paired with the bucket's
-smallest id and with its hub, the member that shares most buckets with others; copies of a
-text share most with the text itself, so it becomes their hub. Members of a larger bucket
-also meet in finer buckets, of two bands each. That links most of a large group at little
-cost; then all pairs of a larger bucket that are still in different groups are compared too,
-block by block, so no pair that shares a bucket is left out.
+Equal samples in all places of a band put documents in a bucket. Groups are the connected
+components of the links among documents that share a bucket.
+
+Documents with equal sets are treated as one until the end. Linking takes two steps:
+
+1. every document meets the others of its largest bucket, and of a few more where buckets are
+   so large that they are split into blocks. That joins nearly all of a group;
+2. where a bucket still holds several groups, its members outside the largest one meet all
+   others, block by block, so no pair that shares a bucket is left out.
+
+In both, members that no other one resembles by its samples drop out first. The texts of the
+rest are compared where they meet, and pairs of one group no longer are. A block of documents
+thus gives fewer links than it has members, however alike they are.
 
 Defined cases: words are compared with A-Z in lower case; a text of fewer than five words is
 one shingle; a null text or one without words has none and is linked with nothing, as are
@@ -29,7 +31,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starcast.llm.components import connected_components
@@ -38,7 +40,9 @@ from starcast.plans.common import materialize, sub
 from starcast.session import job_folder
 
 BLOCK = 1024  # shingles that are permuted at once
-REMEMBERED = 1 << 21  # shingles of earlier texts that a task keeps
+WEIGHT_SHINGLES = 2000  # shingles that weigh as much as one more member of a block
+PACKED = 1 << 14  # weight of the blocks that a task takes at once
+FIRST_BUCKETS = 3  # buckets of a document in the first step where they are split into blocks
 
 
 @dataclass(frozen=True)
@@ -50,8 +54,7 @@ class Settings:
     min_percent: int = 75
     permutations: int = 64
     permutations_per_band: int = 2
-    small_bucket: int = 16
-    block_rows: int = 1000  # members of a larger bucket that one task compares with as many others
+    block_rows: int = 1000  # members of a bucket that meet as many others at once
 
 
 def shingles(text: str, size: int) -> np.ndarray:
@@ -92,32 +95,6 @@ def sketch(settings: Settings) -> Callable[[], Callable[[str], tuple]]:
     return prepare
 
 
-def pairs_in_buckets(members: DataFrame, folder: str, small_bucket: int) -> DataFrame:
-    """Pairs (``a`` > ``b``) worth comparing from rows (``key``, ``node``).
-
-    ``folder`` also gets ``large``, the members of buckets over ``small_bucket``.
-    """
-    members = materialize(members, sub(folder, "members"))
-    buckets = materialize(
-        members.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min("node").alias("first")).where("n > 1"),
-        sub(folder, "buckets"),
-    )
-    shared = materialize(members.join(buckets, "key"), sub(folder, "shared"))
-    small = shared.where(F.col("n") <= small_bucket)
-    other = small.select("key", F.col("node").alias("b"))
-    pairs = small.select("key", F.col("node").alias("a")).join(other, "key").where("a > b").select("a", "b")
-    large = shared.where(F.col("n") > small_bucket)
-    weights = large.groupBy("node").agg(F.sum("n").alias("weight"))
-    large = materialize(large.join(weights, "node"), sub(folder, "large"))
-    hubs = materialize(
-        large.groupBy("key").agg(F.max(F.struct("weight", (-F.col("node")).alias("id"))).alias("hub")), sub(folder, "hubs")
-    )
-    to_first = large.select(F.col("node").alias("a"), F.col("first").alias("b"))
-    to_hub = large.join(hubs, "key").select(F.col("node").alias("a"), (-F.col("hub.id")).alias("b"))
-    stars = to_first.union(to_hub).where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-    return pairs.union(stars)
-
-
 def least_equal_marks(settings: Settings) -> float:
     """Equal marks that a pair worth comparing has at least.
 
@@ -129,40 +106,122 @@ def least_equal_marks(settings: Settings) -> float:
     return share * n - 6 * (share * (1 - share) * n) ** 0.5
 
 
-def pairs_of_blocks(settings: Settings) -> Callable[[pa.Table], pa.Table]:
-    """Pairs of one block with another (or itself) that are in different groups and may be links."""
-    enough = least_equal_marks(settings)
+class Meetings:
+    """The members of some meetings, each a row; a document may be in several."""
 
-    def compared(rows: pa.Table) -> pa.Table:
-        node, group, size = (rows[name].to_numpy() for name in ("node", "component", "n_shingles"))
-        marks = np.frombuffer(b"".join(rows["marks"].to_pylist()), np.uint8).reshape(len(node), -1)
-        left = rows["left"].to_numpy()
-        others = np.flatnonzero(rows["right"].to_numpy())
-        found_a, found_b = [], []
-        for i in np.flatnonzero(left):
-            least, most = np.minimum(size[others], size[i]), np.maximum(size[others], size[i])
-            near = others[(group[others] != group[i]) & (100 * least >= settings.min_percent * most)]
-            near = near[np.count_nonzero(marks[near] == marks[i], axis=1) >= enough]
-            found_a.append(np.maximum(node[near], node[i]))
-            found_b.append(np.minimum(node[near], node[i]))
-        pairs = np.unique(np.stack([np.concatenate(found_a), np.concatenate(found_b)]), axis=1) if found_a else np.empty((2, 0), np.int64)
-        return pa.table({"a": pa.array(pairs[0], pa.int64()), "b": pa.array(pairs[1], pa.int64())})
+    def __init__(self, rows: pa.Table, settings: Settings):
+        self.meeting, self.size, self.group, self.left, self.right = (
+            rows[name].to_numpy() for name in ("meeting", "n_shingles", "component", "left", "right")
+        )
+        self.group = self.group.copy()
+        self.marks = np.frombuffer(b"".join(rows["marks"].to_pylist()), np.uint8).reshape(len(self.size), -1)
+        self.settings, self.enough = settings, least_equal_marks(settings)
+
+    def each(self) -> Iterator[np.ndarray]:
+        order = np.argsort(self.meeting, kind="stable")
+        yield from np.split(order, np.flatnonzero(np.diff(self.meeting[order])) + 1)
+
+    def resembling(self, members: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """Each member on the left with those on the right that may be linked to it, the likeliest first."""
+        others = members[self.right[members]]
+        for place in members[self.left[members]].tolist():
+            near = others[(self.group[others] != self.group[place]) & ((others > place) | ~self.left[others])]
+            least, most = np.minimum(self.size[near], self.size[place]), np.maximum(self.size[near], self.size[place])
+            near = near[100 * least >= self.settings.min_percent * most]
+            if len(near):
+                equal = np.count_nonzero(self.marks[near] == self.marks[place], axis=1)
+                order = np.argsort(-equal, kind="stable")
+                yield place, near[order[: np.count_nonzero(equal >= self.enough)]]
+
+
+def promising(settings: Settings) -> Callable[[pa.Table], pa.Table]:
+    """The members of meetings that resemble another one in a different group.
+
+    Two documents count only in the first of the bands that they share.
+    """
 
-    return compared
+    def filtered(rows: pa.Table) -> pa.Table:
+        meetings, found = Meetings(rows, settings), np.zeros(rows.num_rows, bool)
+        band = rows["band"].to_numpy()
+        keys = rows["keys"].combine_chunks().flatten().to_numpy().reshape(rows.num_rows, -1)
+        for members in meetings.each():
+            for place, near in meetings.resembling(members):
+                near = near[np.argmax(keys[near] == keys[place], axis=1) == band[place]]
+                found[near] = True
+                found[place] |= len(near) > 0
+        return rows.filter(pa.array(found)).select(["meeting", "node", "component", "left", "right", "n_shingles", "marks"])
+
+    return filtered
+
+
+def confirmed(settings: Settings) -> Callable[[pa.Table], pa.Table]:
+    """Links (``a``, ``b``) that join the groups of each meeting, confirmed on the full shingle sets."""
+
+    def linked(rows: pa.Table) -> pa.Table:
+        meetings, texts, node = Meetings(rows, settings), rows["text"], rows["node"].to_numpy()
+        sets: dict[int, np.ndarray] = {}
+        links = []
+
+        def set_of(place: int) -> np.ndarray:
+            if node[place] not in sets:
+                sets[node[place]] = shingles(texts[place].as_py(), settings.words)
+            return sets[node[place]]
+
+        for members in meetings.each():
+            group = meetings.group
+            for place, near in meetings.resembling(members):
+                while len(near):
+                    other, near = int(near[0]), near[1:]
+                    both = np.sort(np.concatenate([set_of(place), set_of(other)]), kind="stable")
+                    shared = int(np.count_nonzero(both[1:] == both[:-1]))
+                    if 100 * shared >= settings.min_percent * (len(both) - shared):
+                        links.append((node[place], node[other]))
+                        group[members[group[members] == group[other]]] = group[place]
+                        near = near[group[near] != group[place]]
+            sets = {} if sum(map(len, sets.values())) > PACKED * WEIGHT_SHINGLES // 16 else sets
+        a, b = zip(*links) if links else ((), ())
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+    return linked
+
+
+def links_of(meetings: DataFrame, nodes: DataFrame, texts: DataFrame, folder: str, settings: Settings) -> DataFrame:
+    """Links between the groups that meet. ``meetings`` has a row per member: key, band, node,
+    component, the blocks ``i`` and ``j`` that meet, and on which side of them the member is."""
+
+    def packs(rows: DataFrame) -> Column:
+        weight = rows.agg(F.sum(1 + F.col("n_shingles") / WEIGHT_SHINGLES)).first()[0] or 0
+        return F.pmod("meeting", F.lit(1 + int(weight) // PACKED)).alias("pack")
+
+    rows = meetings.join(nodes, "node").withColumn("meeting", F.xxhash64("key", "i", "j")).drop("key", "i", "j")
+    kept = "meeting long, node long, component long, left boolean, right boolean, n_shingles long, marks binary"
+    likely = materialize(rows.groupBy(packs(rows)).applyInArrow(promising(settings), kept), sub(folder, "likely"))
+    with_text = likely.join(texts.hint("merge"), likely["node"] == texts["doc_id"]).drop("doc_id")
+    return materialize(with_text.groupBy(packs(likely)).applyInArrow(confirmed(settings), "a long, b long"), sub(folder, "links"))
+
+
+def first_meetings(shared: DataFrame, settings: Settings) -> DataFrame:
+    """Each document with others of its largest bucket, or of several if those are split."""
+    largest = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("weight"), "key"))
+    blocks = F.ceil(F.col("weight") / settings.block_rows)
+    block = F.pmod(F.xxhash64("node", "key"), blocks).cast("int")
+    return shared.withColumn("place", largest).where((F.col("place") == 1) | ((F.col("place") <= FIRST_BUCKETS) & (blocks > 1))).select(
+        "key", "band", "node", F.col("node").alias("component"), block.alias("i"), block.alias("j"), F.lit(True).alias("left"), F.lit(True).alias("right")
+    )
 
 
-def pairs_between_groups(large: DataFrame, nodes: DataFrame, groups: DataFrame, folder: str, settings: Settings) -> DataFrame:
-    """Every pair that shares a bucket of ``large``, is in different groups and may be a link.
+def meetings_between_groups(shared: DataFrame, groups: DataFrame, folder: str, settings: Settings) -> DataFrame:
+    """Every pair of documents that share a bucket and are in different groups meets.
 
     A bucket's largest group needs no comparison within itself, so the work grows with the
     members outside of it. Blocks are dealt by hash, so a bucket of any size spreads over tasks.
     """
     members = materialize(
-        large.select("key", "node").join(groups, "node", "left").select("key", "node", F.coalesce("component", "node").alias("component")),
+        shared.select("key", "band", "node", "own").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node")),
         sub(folder, "members"),
     )
     main = (
-        members.groupBy("key", "component").agg(F.count(F.lit(1)).alias("n")).groupBy("key")
+        members.groupBy("key", "component").agg(F.sum("own").alias("n")).groupBy("key")
         .agg(F.max(F.struct("n", "component")).alias("main"), F.sum("n").alias("n"), F.count(F.lit(1)).alias("groups"))
         .where("groups > 1")
         .select(
@@ -180,55 +239,10 @@ def pairs_between_groups(large: DataFrame, nodes: DataFrame, groups: DataFrame,
     meetings = F.when(in_main, F.transform(rest, lambda i: F.struct(i.alias("i"), own.alias("j")))).otherwise(
         F.transform(every, lambda k: F.struct(F.least(k, own).alias("i"), F.greatest(k, own).alias("j")))
     )
-    dealt = (
-        members.join(main, "key").withColumn("block", place.cast("int"))
-        .select("key", "node", "component", "block", F.explode(meetings).alias("m"))
-        .join(nodes.select("node", "n_shingles", "marks"), "node")
-        .select(
-            "key", "m.i", "m.j", "node", "component", "n_shingles", "marks",
-            (own == F.col("m.i")).alias("left"), (own == F.col("m.j")).alias("right"),
-        )
-    )
-    return dealt.groupBy("key", "i", "j").applyInArrow(pairs_of_blocks(settings), "a long, b long").distinct()
-
-
-def share_enough(settings: Settings) -> Callable:
-    @F.arrow_udf("boolean")
-    def confirmed(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        known, held = {}, 0  # a text is in many pairs of a large group
-
-        def of(text: str) -> np.ndarray:
-            nonlocal held
-            if (found := known.get(text)) is None:
-                found = shingles(text, settings.words)
-                if held + len(found) > REMEMBERED:
-                    known.clear()
-                    held = 0
-                known[text] = found
-                held += len(found)
-            return found
-
-        for left, right in batches:
-            out = []
-            for a, b in zip(left, right):
-                one, other = of(a.as_py()), of(b.as_py())
-                both = np.sort(np.concatenate([one, other]), kind="stable")
-                shared = int(np.count_nonzero(both[1:] == both[:-1]))
-                out.append(100 * shared >= settings.min_percent * (len(both) - shared))
-            yield pa.array(out, pa.bool_())
-
-    return confirmed
-
-
-def confirmed_links(pairs: DataFrame, texts: DataFrame, folder: str, settings: Settings) -> DataFrame:
-    """The pairs whose texts share enough of their shingles."""
-    compared = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    wanted = materialize(texts.join(compared, "doc_id").dropDuplicates(["doc_id"]), sub(folder, "texts"))
     return (
-        pairs.join(wanted.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
-        .join(wanted.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
-        .where(share_enough(settings)("text_b", "text_a"))
-        .select("a", "b")
+        members.join(main, "key").withColumn("block", place.cast("int"))
+        .select("key", "band", "node", "component", "block", F.explode(meetings).alias("m"))
+        .select("key", "band", "node", "component", "m.i", "m.j", (own == F.col("m.i")).alias("left"), (own == F.col("m.j")).alias("right"))
     )
 
 
@@ -251,29 +265,15 @@ def near_duplicates(docs: DataFrame, settings: Settings = Settings()) -> DataFra
         sketches.join(sets.select(F.col("node").alias("doc_id")), "doc_id").select(F.col("doc_id").alias("node"), "n_shingles", "keys", "marks"),
         sub(folder, "nodes"),
     )
-    coarse = pairs_in_buckets(nodes.select(F.explode("keys").alias("key"), "node"), sub(folder, "coarse"), settings.small_bucket)
-    large = docs.sparkSession.read.parquet(sub(sub(folder, "coarse"), "large"))
-    crowded = large.select("node").distinct()
-    bands = settings.permutations // settings.permutations_per_band
-    two_bands = F.array(*[
-        F.xxhash64(F.get("keys", F.lit(i)), F.get("keys", F.lit((i + by) % bands))) for by in (1, 5) for i in range(bands)
-    ])
-    fine = pairs_in_buckets(nodes.join(crowded, "node").select(F.explode(two_bands).alias("key"), "node"), sub(folder, "fine"), settings.small_bucket)
-    sizes_a = nodes.select(F.col("node").alias("a"), F.col("n_shingles").alias("n_a"))
-    sizes_b = nodes.select(F.col("node").alias("b"), F.col("n_shingles").alias("n_b"))
-    pairs = materialize(
-        coarse.union(fine).distinct().join(sizes_a, "a").join(sizes_b, "b")
-        .where(100 * F.least("n_a", "n_b") >= settings.min_percent * F.greatest("n_a", "n_b")).select("a", "b"),
-        sub(folder, "pairs"),
-    )
-    groups = materialize(
-        connected_components(confirmed_links(pairs, texts, folder, settings), sub(folder, "components")), sub(folder, "groups")
-    )
+    members = nodes.select(F.posexplode("keys").alias("band", "key"), "node", (1 + F.col("n_shingles") / WEIGHT_SHINGLES).alias("own"))
+    buckets = members.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.sum("own").alias("weight")).where("n > 1").drop("n")
+    shared = materialize(members.join(buckets, "key"), sub(folder, "shared"))
+    first = links_of(first_meetings(shared, settings), nodes, texts, sub(folder, "first"), settings)
+    groups = materialize(connected_components(first, sub(folder, "components")), sub(folder, "groups"))
     rest = sub(folder, "rest")
-    unlinked = materialize(pairs_between_groups(large, nodes, groups, rest, settings), sub(rest, "pairs"))
     component = groups.select("node", "component")
     between = (
-        confirmed_links(unlinked, texts, rest, settings)
+        links_of(meetings_between_groups(shared, groups, rest, settings), nodes, texts, rest, settings)
         .join(component.select(F.col("node").alias("a"), F.col("component").alias("of_a")), "a", "left")
         .join(component.select(F.col("node").alias("b"), F.col("component").alias("of_b")), "b", "left")
         .select(F.coalesce("of_a", "a").alias("a"), F.coalesce("of_b", "b").alias("b"))
