@@ -11,6 +11,7 @@ input are left alone.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 from dataclasses import dataclass
 from operator import eq
@@ -59,15 +60,20 @@ FIELDS = {
 }
 
 
+# Phrases that neither start nor end inside a word; longer ones are tried first.
+WHOLE_PHRASE = re.compile(
+    rb"(?<![a-z0-9\x80-\xff])(?:" + b"|".join(map(re.escape, sorted(BOILERPLATE, key=len, reverse=True))) + rb")(?![a-z0-9\x80-\xff])"
+)
+
+
 def has_phrase(text: bytes) -> bool:
     lower = text.lower()
     return any(phrase in lower for phrase in BOILERPLATE)
 
 
 def is_boilerplate(line: bytes, n_words: int, rules: LineRules) -> bool:
-    """Whether boilerplate phrases make up enough of a line's words."""
-    lower = line.lower()
-    inside = sum(lower.count(phrase) * len(phrase.split()) for phrase in BOILERPLATE)
+    """Whether boilerplate phrases, as whole words, make up enough of a line's words."""
+    inside = sum(len(phrase.split()) for phrase in WHOLE_PHRASE.findall(line.lower()))
     return inside > 0 and inside >= rules.min_boilerplate_share * n_words
 
 

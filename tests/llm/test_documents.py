@@ -72,6 +72,9 @@ def test_a_phrase_fails_only_lines_that_it_makes_up(spark):
     footer = "Read our privacy policy and terms of use"
     docs = spark.createDataFrame([(1, article), (2, f"{article}\n{footer}")], "doc_id long, text string")
     assert {row.doc_id: row.text for row in line_rules.clean_documents(docs).collect()} == {1: article, 2: article}
+    # A phrase inside other words is none.
+    assert not line_rules.is_boilerplate(b"The talk then came back to topology and its uses", 10, line_rules.LineRules())
+    assert line_rules.is_boilerplate(b"Back to top.", 3, line_rules.LineRules())
 
 
 def test_repeated_words_match_a_direct_count():
