@@ -48,8 +48,8 @@ FIRST_BUCKETS = 3  # buckets of a document in the first step where they are spli
 @dataclass(frozen=True)
 class Settings:
     """A link needs ``min_percent`` of the union shared; 32 bands of 2 permutations miss
-    about 1 in 200,000 pairs at 75 percent and fewer above. Sets of three or four shingles,
-    whose samples agree all together or not at all, miss about 1 in 20,000 there."""
+    about 1 in 200,000 pairs at 75 percent and fewer above. Sets of three or four shingles
+    miss about 1 in 20,000 there."""
 
     words: int = 5
     min_percent: int = 75
