@@ -253,6 +253,40 @@ def wave_comparison(first: DataFrame, second: DataFrame) -> DataFrame:
     return compared.withColumn("median_change", F.try_divide("median_second", "median_first") - 1)
 
 
+def picked_answers(field: Column | str) -> Column:
+    """The different answers of a field that separates them by semicolons, without "NA"."""
+    return F.array_distinct(F.filter(F.transform(F.split(field, ";"), strip_controls), lambda x: (x != "") & (x != "NA")))
+
+
+def question_profile(fields: DataFrame, questions: DataFrame, top: int = 10) -> DataFrame:
+    """column_name, position, question_text, n_answered, n_distinct, top_answers: the codebook of an export.
+
+    ``fields`` has ``position`` and ``field``, one row per line and question. Lines with any
+    answer are counted as one more answer, so one aggregate gives all numbers. A question
+    with as many answers as lines (a response number) is spread over tasks by answer; each
+    task cuts its share to ``top`` before they meet.
+    """
+    anyone = F.lit("")
+    counts = (
+        fields.select("position", picked_answers("field").alias("named")).where(F.size("named") > 0)
+        .select("position", F.explode(F.array_append("named", anyone)).alias("answer"))
+        .groupBy("position", "answer").agg(F.count(F.lit(1)).alias("n"))
+    )
+    totals = counts.groupBy("position").agg(
+        F.max(F.when(F.col("answer") == anyone, F.col("n"))).alias("n_answered"), F.count(F.when(F.col("answer") != anyone, 1)).alias("n_distinct")
+    )
+    rank = F.row_number().over(Window.partitionBy("position").orderBy(F.desc("n"), "answer"))
+    best = counts.where(F.col("answer") != anyone).withColumn("rank", rank).where(F.col("rank") <= top)
+    listed = best.groupBy("position").agg(F.sort_array(F.collect_list(F.struct("rank", "answer", "n"))).alias("listed"))
+    found = questions.join(totals, "position", "left").join(listed, "position", "left")
+    answers = F.transform("listed", lambda x: F.struct(x["answer"].alias("answer"), x["n"].alias("n")))
+    return found.select(
+        "column_name", "position", "question_text",
+        *[F.coalesce(name, F.lit(0)).cast("bigint").alias(name) for name in ("n_answered", "n_distinct")],
+        F.coalesce(answers, F.array().cast("array<struct<answer: string, n: bigint>>")).alias("top_answers"),
+    )
+
+
 def country_languages(responses: DataFrame, top: int = 10) -> DataFrame:
     """country, rank, language, n_respondents, share: the languages that most respondents of a
     country name, ties in byte order.
@@ -260,8 +294,7 @@ def country_languages(responses: DataFrame, top: int = 10) -> DataFrame:
     The share is of the respondents who name any language. They are counted as one more entry
     of every list, so one aggregate gives both numbers, and only its result is ranked.
     """
-    named = F.array_distinct(F.filter(F.transform(F.split("languages", ";"), strip_controls), lambda x: (x != "") & (x != "NA")))
-    people = responses.select("respondent", clean_label("country").alias("country"), named.alias("named")).dropDuplicates(["respondent"])
+    people = responses.select("respondent", clean_label("country").alias("country"), picked_answers("languages").alias("named")).dropDuplicates(["respondent"])
     anyone = F.lit("")
     counts = (
         people.where((F.col("country") != "") & (F.size("named") > 0))

@@ -7,7 +7,7 @@ from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starcast.operators import als, dictionary, evaluation, item_cf, recommend
+from starcast.operators import als, backtest, dictionary, evaluation, item_cf, recommend
 from starcast.operators.ratings import current_ratings
 from starcast.operators.skew import attach_scalars, hot_keys, salted_join
 from starcast.plans.common import materialize, run_folder, sub
@@ -220,6 +220,11 @@ def recommender_comparison(spark: SparkSession, folder: str) -> DataFrame:
     return item_cf.per_test_row(test.select("user_id", "business_id", F.col("rating").alias("stars")), per_pair)
 
 
+def recommender_backtest(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Both recommenders' errors on each calendar year's ratings, learned from earlier ones only."""
+    return backtest.by_year(train_valid(spark, folder), run_folder(spark, "recommender_backtest", out))
+
+
 def recommender_ranking_comparison(spark: SparkSession, folder: str) -> DataFrame:
     """recommender, n_reviewers, n_pairs, n_right, n_tied, accuracy: how often each recommender
     puts two test businesses of a reviewer in the order of their stars.

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starcast.operators import layout, merge, survey
+from starcast.operators import layout, merge, salary_model, survey
 from starcast.plans.common import materialize, run_folder, sub
 from starcast.sources import survey_lines as lines_src
 from starcast.sources.files import read_path
@@ -81,6 +81,17 @@ def survey_country_languages(spark: SparkSession, folder: str) -> DataFrame:
     return survey.country_languages(_responses(spark, folder))
 
 
+def survey_question_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """The codebook of the raw export: answers per question, and the ten most common ones."""
+    fields = lines_src.answered_fields(read_table(spark, folder, "survey_lines"))
+    return survey.question_profile(fields, read_table(spark, folder, "survey_questions"))
+
+
+def survey_salary_estimates(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Every respondent's annual salary and what their other answers let expect."""
+    return salary_model.estimates(_responses(spark, folder), run_folder(spark, "survey_salary_estimates", out))
+
+
 def survey_usable_salaries(spark: SparkSession, folder: str) -> DataFrame:
     """Rows past the sentinel filter with cleaned country and parsed amount."""
     return survey.usable_salaries(_responses(spark, folder))

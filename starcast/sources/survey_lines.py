@@ -42,19 +42,23 @@ def split_fields(line: Column) -> Column:
     return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD_PATTERN), 1)
 
 
-def unwrap_field(fields: Column, position: int) -> Column:
-    """Field ``position`` (0-based) without wrapping quotes, doubled quotes made single."""
-    f = fields.getItem(position)
+def unwrapped(f: Column) -> Column:
+    """A field without wrapping quotes, doubled quotes made single."""
     wrapped = (F.length(f) >= 2) & f.startswith('"') & f.endswith('"')
     inner = F.regexp_replace(f.substr(F.lit(2), F.length(f) - F.lit(2)), '""', '"')
     return F.when(wrapped, inner).otherwise(f)
 
 
-def classify_lines(lines: DataFrame) -> DataFrame:
+def unwrap_field(fields: Column, position: int) -> Column:
+    """Field ``position`` (0-based), unwrapped."""
+    return unwrapped(fields.getItem(position))
+
+
+def classify_lines(lines: DataFrame, keep_fields: bool = False) -> DataFrame:
     """Add ``outcome``, ``n_fields`` and the unwrapped country, salary and salary_type.
 
     ``lines`` has at least ``line``. Field values are null unless the line has
-    54 or more fields.
+    54 or more fields. ``keep_fields`` adds all ``fields``, still wrapped.
 
     The split runs once per line: its result is unpacked by a one-row
     ``inline`` generator, which filters on the outcome cannot be pushed below.
@@ -76,6 +80,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         F.when(enough, unwrap_field(fields, SALARY_TYPE_FIELD)).alias("salary_type"),
         (without_cr == "").alias("_empty"),
         balanced.alias("_balanced"),
+        *([fields.alias("fields")] if keep_fields else []),
     )
     out = split.select(*lines.columns, F.inline(F.array(unpacked)))
     is_header = (
@@ -102,6 +107,18 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def answered_fields(lines: DataFrame) -> DataFrame:
+    """``position`` (0-based) and unwrapped ``field`` for every field of the data lines.
+
+    A carriage return that ends a line belongs to no field.
+    """
+    parsed = classify_lines(lines, keep_fields=True).where(F.col("outcome") == PARSED)
+    fields = parsed.select("n_fields", F.posexplode("fields").alias("position", "field"))
+    is_last = F.col("position") == F.col("n_fields") - 1
+    field = F.when(is_last, F.regexp_replace("field", r"\r\z", "")).otherwise(F.col("field"))
+    return fields.select("position", field.alias("field")).select("position", unwrapped(F.col("field")).alias("field"))
+
+
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """Lines that cannot be parsed, with the first reason that applies."""
     return (

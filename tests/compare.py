@@ -11,6 +11,8 @@ import datetime as dt
 import math
 from collections import defaultdict
 
+from pyspark.sql import Row
+
 
 def _is_float(v) -> bool:
     return isinstance(v, float)
@@ -19,6 +21,8 @@ def _is_float(v) -> bool:
 def _exact(v):
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None)
+    if isinstance(v, Row):
+        v = v.asDict()
     if isinstance(v, dict):
         return tuple(sorted((k, _exact(x)) for k, x in v.items()))
     if isinstance(v, (list, tuple)):

@@ -19,6 +19,7 @@ QUERIES = {
     "survey_country_report": plans.survey_country_report,
     "survey_wave_comparison": plans.survey_wave_comparison,
     "survey_country_languages": plans.survey_country_languages,
+    "survey_question_profile": plans.survey_question_profile,
     "survey_usable_salaries": plans.survey_usable_salaries,
     "survey_annual_salaries": plans.survey_annual_salaries,
     "survey_salary_rejects": plans.survey_salary_rejects,
