@@ -23,10 +23,12 @@ with the name of the result gives way to it.
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Callable, Iterator
 from functools import reduce
 from itertools import accumulate
 
+import ahocorasick
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -63,6 +65,12 @@ class Encoder:
         self.vocabulary = vocabulary
         self.segments = vocabulary.segments()
         self.scored, self.ids = Remembered(self.segment), Remembered(lambda text: self.segment(text)[0])
+        self.characters = frozenset(piece for piece in vocabulary.ids if len(piece) == 1)
+        # Backwards, so that pieces are found in the order in which best paths grow, longest first.
+        self.pieces = ahocorasick.Automaton()
+        for piece, number in vocabulary.ids.items():
+            self.pieces.add_word(piece[::-1], (len(piece), vocabulary.prefixes[piece], number))
+        self.pieces.make_automaton()
 
     def best_paths(self, text: str, first: int, size: int, ends: list[float]) -> tuple[list[float], list[int]]:
         """Best score from each position between ``first`` and ``size`` to an end, and its first step.
@@ -100,9 +108,25 @@ class Encoder:
         return np.array(out, np.int32).tobytes()
 
     def segment(self, text: str) -> tuple[bytes, float]:
-        """Ids and score of a text without inner segment borders."""
-        best, step = self.best_paths(text, 0, len(text), [0.0])
-        return self.traced(text, 0, step), best[0]
+        """Ids and score of a text without inner segment borders.
+
+        Where every character is a piece, only the pieces that occur need a look.
+        """
+        if not self.characters.issuperset(text):
+            best, step = self.best_paths(text, 0, len(text), [0.0])
+            return self.traced(text, 0, step), best[0]
+        last = len(text) - 1
+        best, step, first = [IMPOSSIBLE] * len(text) + [0.0], [0] * len(text), [0] * len(text)
+        for place, (size, score, number) in self.pieces.iter(text[::-1]):
+            start = last - place
+            score += best[start + size]
+            if score > best[start]:
+                best[start], step[start], first[start] = score, size, number
+        ids, at = array("i"), 0
+        while at <= last:
+            ids.append(first[at])
+            at += step[at]
+        return ids.tobytes(), best[0]
 
     def encode(self, text: str) -> bytes:
         """Ids of a whole text, as 32-bit integers."""

@@ -347,6 +347,14 @@ def test_best_paths_beat_all_other_segmentations():
         assert math.isclose(encoder.best_paths(text, 0, len(text), [0.0])[0][0], best(text))
 
 
+def test_words_take_their_best_path():
+    encoder, rng = piece_encoding.Encoder(read_vocabulary()), random.Random(4)
+    for _ in range(2000):
+        word = rng.choice(["", " ", "   "]) + "".join(rng.choice(["a", "e", "the", "tion", "s", "Ö", "é", "日", "\U0001f9ff", "\x00", "7"]) for _ in range(rng.randrange(1, 9)))
+        best, step = encoder.best_paths(word, 0, len(word), [0.0])
+        assert encoder.segment(word) == (encoder.traced(word, 0, step), best[0])
+
+
 def test_chunks_combine_to_the_best_score():
     encoder = piece_encoding.Encoder(read_vocabulary())
     width, rng = encoder.vocabulary.max_chars, random.Random(6)
