@@ -275,11 +275,12 @@ def question_profile(fields: DataFrame, questions: DataFrame, top: int = 10) ->
     totals = counts.groupBy("position").agg(
         F.max(F.when(F.col("answer") == anyone, F.col("n"))).alias("n_answered"), F.count(F.when(F.col("answer") != anyone, 1)).alias("n_distinct")
     )
-    rank = F.row_number().over(Window.partitionBy("position").orderBy(F.desc("n"), "answer"))
-    best = counts.where(F.col("answer") != anyone).withColumn("rank", rank).where(F.col("rank") <= top)
+    # The added answer ranks first and goes at the end: dropped earlier, it would cost a second pass over the lines.
+    rank = F.row_number().over(Window.partitionBy("position").orderBy(F.desc(F.col("answer") == anyone), F.desc("n"), "answer"))
+    best = counts.withColumn("rank", rank).where(F.col("rank") <= top + 1)
     listed = best.groupBy("position").agg(F.sort_array(F.collect_list(F.struct("rank", "answer", "n"))).alias("listed"))
     found = questions.join(totals, "position", "left").join(listed, "position", "left")
-    answers = F.transform("listed", lambda x: F.struct(x["answer"].alias("answer"), x["n"].alias("n")))
+    answers = F.transform(F.slice("listed", 2, top), lambda x: F.struct(x["answer"].alias("answer"), x["n"].alias("n")))
     return found.select(
         "column_name", "position", "question_text",
         *[F.coalesce(name, F.lit(0)).cast("bigint").alias(name) for name in ("n_answered", "n_distinct")],

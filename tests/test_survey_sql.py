@@ -127,3 +127,10 @@ def test_input_partition_sizes_cover_the_kept_rows(spark, folder):
     assert sum(r.n_rows for r in rows) == kept
     assert abs(sum(r.share for r in rows) - 1.0) < 1e-9
     assert abs(sum(r.ratio_to_mean for r in rows) - len(rows)) < 1e-9
+
+
+def test_question_profile_reads_the_lines_once(spark):
+    profile = plans.survey_question_profile(spark, data_dir("sf0.01"))
+    profile.collect()
+    final = profile._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert "ReusedExchange" in final
