@@ -17,6 +17,7 @@ from starcast.sources import reviews
 from starcast.sources.tables import read_table
 from starcast.streaming import review_stream, survey_stream
 from starcast.streaming import scoring_stream
+from starcast.streaming.common import run_until_caught_up, table_stream
 from tests.compare import assert_same_rows
 from tests.conftest import data_dir, duck_for
 
@@ -46,6 +47,19 @@ def duck():
     return duck_for(data_dir(FOLDER))
 
 
+def test_streams_read_tables_stored_as_folders(spark):
+    source = tempfile.mkdtemp(prefix="stream-source-")
+    # Ratings made up for the test; the table is a folder of part files.
+    rows = [("u1", "b1", "4"), ("u2", "b1", "stars?"), ("u3", "b2", "2")]
+    spark.createDataFrame(rows, "user_id string, business_id string, stars string").repartition(2).write.parquet(
+        os.path.join(source, "review_test.parquet")
+    )
+    out = tempfile.mkdtemp(prefix="stream-out-")
+    seen = []
+    run_until_caught_up(table_stream(spark, source, "review_test"), lambda batch, _: seen.extend(map(tuple, batch.collect())), out)
+    assert sorted(seen) == rows
+
+
 def test_survey_line_ingest_restarts(spark, duck):
     source, files = _split_table(data_dir(FOLDER), "survey_lines", 4)
     out = tempfile.mkdtemp(prefix="stream-out-")
