@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starcast.functions.text import clean_amount, decimal_or_null, strip_controls
-from starcast.operators import item_cf
+from starcast.operators import item_cf, similarity
 from starcast.plans import ratings as rating_plans
 from starcast.plans import survey as survey_plans
 from starcast.sources import reviews
@@ -56,3 +56,12 @@ def test_a_dominant_business_pair_is_spread_over_tasks(spark):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     assert sum(r.n for r in per_task) == 4000 and sum(r.sim for r in per_task) == 2000.0
+
+
+def test_long_histories_dealt_by_place_give_every_pair_once(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "PLACES_AT_ONCE", 3)
+    rows = [("long", f"b{i}", float(i % 5 + 1)) for i in range(11)] + [("short", "b1", 2.0), ("short", "b2", 4.0), ("one", "b1", 1.0)]
+    found = similarity.item_similarity(spark.createDataFrame(rows, "user_id string, business_id string, rating double")).collect()
+    assert len(found) == len({(r.business_a, r.business_b) for r in found}) == 55
+    assert all(r.business_a < r.business_b for r in found)
+    assert {(r.business_a, r.business_b) for r in found if r.n_common == 2} == {("b1", "b2")}

@@ -67,6 +67,10 @@ def test_pair_aggregate_is_partial_before_its_shuffle(spark, folder):
     assert re.search(r"HashAggregate\(keys=\[business_a#\d+, business_b#\d+\], functions=\[partial_count", text)
 
 
+def test_business_pairs_are_summed_where_they_arise(spark, folder):
+    assert not re.search(r"hashpartitioning\(business_a#\d+, business_b#\d+", plan_text(cf_plans.item_similarity(spark, folder)))
+
+
 @pytest.mark.parametrize("job", [survey.salary_stats, survey.country_report, survey.country_variants])
 def test_survey_statistics_scan_the_input_once(spark, folder, job):
     text = formatted(job(read_table(spark, folder, "survey_responses")))
