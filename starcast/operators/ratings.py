@@ -1,9 +1,8 @@
 """Training-set preparation and per-key rating statistics.
 
 ``current_ratings`` is the training set of every neighbor-based job: one
-rating per (reviewer, business), the latest one winning. It is one hash
-aggregate keyed by the pair, with map-side partial aggregation, so a reviewer
-or business holding many rows never concentrates in one task.
+rating per (reviewer, business), the latest one winning. Ratings are dealt by
+pair, so a reviewer or business holding many rows never concentrates in one task.
 """
 
 from __future__ import annotations
@@ -12,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starcast.operators.layout import bucket_profile
-from starcast.operators.skew import attach_scalars, hot_from_counts, salted_join
+from starcast.operators.skew import attach_scalars
 
 
 _NULL_TIME_KEY = -(1 << 63)  # below every real timestamp, so a null time counts as earliest
@@ -34,13 +33,17 @@ def current_ratings(valid: DataFrame) -> DataFrame:
 def merge_current(rows: DataFrame) -> DataFrame:
     """Latest-wins reduction of rows that each stand for ``n_rows`` ratings.
 
+    Rows are dealt by pair first, so both aggregates run where the rows then lie, and
+    the ratings move once.
+
     Raw ratings have ``n_rows`` 1; a stored current table can be unioned with
     newly arrived ratings and reduced again, which gives the same table as
     reducing all ratings at once.
     """
     time_key = F.coalesce(F.unix_micros("review_ts"), F.lit(_NULL_TIME_KEY))
     per_time = (
-        rows.withColumn("_t", time_key)
+        rows.select("user_id", "business_id", "rating", "n_rows", time_key.alias("_t"))
+        .repartition("user_id", "business_id")
         .groupBy("user_id", "business_id", "_t")
         .agg(F.max("rating").alias("_r"), F.sum("n_rows").alias("_n"))
     )
@@ -78,11 +81,10 @@ def vector_chunks(current: DataFrame, key: str, member: str, max_entries: int =
     of its id, so no row and no task holds more than a chunk. Together the chunks of a key
     are exactly its vector, and their ``sum_sq`` add up to its squared length.
     """
-    sizes = current.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    n_chunks = F.ceil(F.col("_n") / F.lit(float(max_entries))).cast("int")
-    # The size lookup is salted for hot keys, so their ratings spread over tasks.
-    hot = hot_from_counts(sizes, key, "_n")
-    keyed = salted_join(current, sizes.select(key, n_chunks.alias("n_chunks")), key, hot).withColumn(
+    # Only keys with more than a chunk are looked up: a short list, so no rating moves for it.
+    sizes = current.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > max_entries)
+    long = sizes.select(key, F.ceil(F.col("_n") / F.lit(float(max_entries))).cast("int").alias("_chunks"))
+    keyed = current.join(F.broadcast(long), key, "left").withColumn("n_chunks", F.coalesce("_chunks", F.lit(1))).withColumn(
         "chunk", F.pmod(F.xxhash64(member), F.col("n_chunks")).cast("int")
     )
     return keyed.groupBy(key, "chunk", "n_chunks").agg(

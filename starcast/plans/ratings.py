@@ -100,12 +100,12 @@ def ratings_encoded(spark: SparkSession, folder: str) -> DataFrame:
 
 def business_vector_chunks(spark: SparkSession, folder: str) -> DataFrame:
     """Each business's current ratings by reviewer, in maps of bounded size."""
-    return ratings.vector_chunks(train_current(spark, folder), "business_id", "user_id")
+    return ratings.vector_chunks(training(spark, folder).current, "business_id", "user_id")
 
 
 def user_vector_chunks(spark: SparkSession, folder: str) -> DataFrame:
     """Each reviewer's current ratings by business, in maps of bounded size."""
-    return ratings.vector_chunks(train_current(spark, folder), "user_id", "business_id")
+    return ratings.vector_chunks(training(spark, folder).current, "user_id", "business_id")
 
 
 def user_mean_ratings(spark: SparkSession, folder: str) -> DataFrame:

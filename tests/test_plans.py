@@ -71,6 +71,15 @@ def test_business_pairs_are_summed_where_they_arise(spark, folder):
     assert not re.search(r"hashpartitioning\(business_a#\d+, business_b#\d+", plan_text(cf_plans.item_similarity(spark, folder)))
 
 
+def test_current_ratings_move_once(spark, folder):
+    assert plan_text(rating_plans.review_train_current(spark, folder)).count("Exchange hashpartitioning") == 1
+
+
+def test_rater_sketches_can_fall_back_to_sorting(spark, folder):
+    text = plan_text(rating_plans.approx_distinct_raters(spark, folder))
+    assert "ObjectHashAggregate(keys=[business_id" in text
+
+
 @pytest.mark.parametrize("job", [survey.salary_stats, survey.country_report, survey.country_variants])
 def test_survey_statistics_scan_the_input_once(spark, folder, job):
     text = formatted(job(read_table(spark, folder, "survey_responses")))
