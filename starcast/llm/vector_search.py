@@ -128,12 +128,13 @@ def meetings(index: DataFrame, blocks: DataFrame) -> DataFrame:
     """Every shard beside every block of queries of its vector size, each pair a key of its own.
 
     The number of tasks is set, since merging small ones would put long searches one after the other.
+    Neither side is broadcast: the stored queries are small, but not their copies for every shard.
     """
     tasks = int(index.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     shards, numbers = (rows.groupBy().agg(F.collect_set(name)).scalar() for rows, name in ((index, "shard"), (blocks, "block")))
     left = index.withColumn("block", F.explode(numbers)).repartition(tasks, "shard", "block")
     right = blocks.withColumn("shard", F.explode(shards)).repartition(tasks, "shard", "block")
-    return left.join(right, ["shard", "block"]).where("size = query_size").drop("shard", "block")
+    return left.join(right.hint("merge"), ["shard", "block"]).where("size = query_size").drop("shard", "block")
 
 
 def search(

@@ -44,6 +44,16 @@ def test_few_vectors_return_all_others(spark):
     assert [(row.rank, row.vec_id, row.score) for row in rows] == [(1, 3, 5.0), (2, 2, 4.0), (3, 1, 3.0)]
 
 
+def test_copies_of_the_queries_are_not_broadcast(spark):
+    index = spark.createDataFrame([(0, 2, [1.0, 2.0]), (1, 2, [3.0, 4.0])], "shard int, size int, vectors array<float>")
+    blocks = spark.createDataFrame([(0, 2, [5.0, 6.0])], "block int, query_size int, queries array<float>")
+    folder = job_folder(spark, "test_meetings")
+    stored = [materialize(table, os.path.join(folder, name)) for name, table in (("index", index), ("queries", blocks))]
+    met = vector_search.meetings(*stored)
+    assert met.count() == 2
+    assert "BroadcastHashJoin" not in met._jdf.queryExecution().executedPlan().toString()
+
+
 def archived(spark, pages, **settings):
     folder = job_folder(spark, "test_archives")
     manifest = materialize(warc_archive.write_archives(pages, folder, **settings), os.path.join(folder, "manifest"))
