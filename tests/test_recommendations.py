@@ -8,6 +8,7 @@ import statistics
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from starcast.operators import als, evaluation, recommend
@@ -50,6 +51,21 @@ def test_best_businesses_equal_a_full_search(spark):
         assert len({r.business_idx for r in lists[u]}) == len(best)
 
 
+def test_few_businesses_are_searched_for_a_direction():
+    rng = np.random.default_rng(4)
+    factors = rng.normal(size=(5000, 3)).astype(np.float32)
+    items = pa.table({"business_idx": np.arange(5000), "factors": list(factors)}).to_batches()
+    group = "14 32 0 0"
+    lowest = [x for batch in recommend.lowest_predictions([group], 700)(iter(items)) for x in batch["lowest"][0].as_py()]
+    assert len(lowest) == 14
+    found = [batch["business_idx"].to_numpy() for batch in recommend.possible_items({group: min(lowest)}, 700)(iter(items))]
+    kept = np.concatenate(found)
+    assert len(kept) == len(set(kept)) < 100
+    for near in rng.uniform(-0.5, 0.5, size=(50, 2)) / recommend.STEPS:
+        best = np.argsort(-factors @ np.array([np.sqrt(1 - near @ near), *near]))[:14]
+        assert set(best) <= set(kept)
+
+
 def test_lists_of_all_training_reviewers(spark, out_dir):
     folder = data_dir("sf0.001")
     lists = plans.als_top_recommendations(spark, folder, f"{out_dir}/top").collect()
