@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import math
+from threading import Barrier
 
 import pytest
+from pyspark.sql import functions as F
 
+from starcast.operators import als
 from starcast.plans import als as plans
 from starcast.plans import query_sql
 from tests.compare import assert_same_rows
@@ -101,3 +104,25 @@ def test_rmse_by_case(spark, folder, duck):
     n_default, e_default = by_method["default"]
     if n_default:
         assert math.isclose(rows["both_new"].item_cf_rmse, e_default, rel_tol=1e-9)
+
+
+def test_fits_run_side_by_side_and_read_their_input_once(spark, monkeypatch):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def counted(rating):
+        read.add(1)
+        return rating
+
+    together, fit = Barrier(2), als.ALS.fit
+
+    def met(self, *args):
+        together.wait(60)
+        return fit(self, *args)
+
+    monkeypatch.setattr(als.ALS, "fit", met)
+    rows = spark.createDataFrame([(i % 7, i % 5, float(i % 4)) for i in range(60)], "user_idx int, business_idx int, stars double")
+    settings = [als.AlsSettings(rank=rank, max_iter=2) for rank in (2, 3)]
+    models = als.fit_all(rows.withColumn("rating", counted("stars")), settings)
+    assert [model.rank for model in models] == [2, 3]
+    assert read.value == 60
