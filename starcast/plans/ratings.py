@@ -30,6 +30,12 @@ def training(spark: SparkSession, folder: str) -> Training:
     return Training.of(train_current(spark, folder), folder=sub(run_folder(spark, "training"), "current"))
 
 
+def stored_current(spark: SparkSession, folder: str) -> DataFrame:
+    """user_id, business_id, rating: the current training ratings, written once under a fresh job folder."""
+    current = train_current(spark, folder).select("user_id", "business_id", "rating")
+    return materialize(current, sub(run_folder(spark, "current_ratings"), "current"))
+
+
 def _scan_job(spark: SparkSession, folder: str, table: str, source: str, out: str | None) -> DataFrame:
     """One pass over the raw file: valid rows and rejects land in one table,
     partitioned by outcome; the valid partition is returned."""
@@ -100,12 +106,12 @@ def ratings_encoded(spark: SparkSession, folder: str) -> DataFrame:
 
 def business_vector_chunks(spark: SparkSession, folder: str) -> DataFrame:
     """Each business's current ratings by reviewer, in maps of bounded size."""
-    return ratings.vector_chunks(training(spark, folder).current, "business_id", "user_id")
+    return ratings.vector_chunks(stored_current(spark, folder), "business_id", "user_id")
 
 
 def user_vector_chunks(spark: SparkSession, folder: str) -> DataFrame:
     """Each reviewer's current ratings by business, in maps of bounded size."""
-    return ratings.vector_chunks(training(spark, folder).current, "user_id", "business_id")
+    return ratings.vector_chunks(stored_current(spark, folder), "user_id", "business_id")
 
 
 def user_mean_ratings(spark: SparkSession, folder: str) -> DataFrame:
