@@ -4,12 +4,18 @@ from __future__ import annotations
 
 import os
 
+from starcast.plans import item_cf as cf_plans
 from starcast.plans import ratings as rating_plans
 from tests.conftest import data_dir
 
 FOLDER = "sf0.001"
 
 
+def test_cold_starts_are_found_from_the_keys_alone(spark):
+    read = cf_plans.test_cold_start_classes(spark, data_dir(FOLDER)).inputFiles()
+    assert {os.path.basename(path) for path in read} == {"review_train.parquet", "review_test.parquet"}
+
+
 def test_vectors_need_no_table_but_the_current_ratings(spark):
     read = rating_plans.business_vector_chunks(spark, data_dir(FOLDER)).inputFiles()
     stored = {os.path.dirname(path.removeprefix("file://")) for path in read}
