@@ -81,18 +81,20 @@ class Training:
         """Statistics of a current-ratings table.
 
         With ``folder``, the current ratings are first written there as Parquet,
-        so the many joins and aggregates below read one materialized table
-        instead of each re-deriving it from the raw ratings.
+        and the statistics beside it, so the many joins and aggregates below read
+        stored tables instead of each re-deriving them from the ratings.
         """
         if folder is not None:
-            current.write.mode("overwrite").parquet(folder)
-            current = current.sparkSession.read.parquet(folder)
+            current = materialize(current.select("user_id", "business_id", "rating"), folder)
         users = user_means(current)
         businesses = current.groupBy("business_id").agg(
             F.count(F.lit(1)).alias("n_raters"),
             F.avg("rating").alias("mean_rating"),
             F.sum(F.col("rating") * F.col("rating")).alias("sum_sq"),
         )
+        if folder is not None:
+            users = materialize(users, f"{folder}_users")
+            businesses = materialize(businesses, f"{folder}_businesses")
         return cls(
             current=current,
             users=users,
@@ -238,10 +240,12 @@ def neighbor_support(known: DataFrame, training: Training) -> DataFrame:
         job_folder(known.sparkSession, "neighbors"),
     )
     # Rating the test business itself: its similarity to itself needs no pair lookup.
-    own = training.current.select("user_id", "business_id", F.col("rating").alias("own_rating"))
-    sizes = training.users.select("user_id", F.col("n_items").alias("n_history"))
-    rows = salted_join(tests, sizes, "user_id", training.hot_users, spread_by=["test"])
-    rows = rows.join(own, ["user_id", "business_id"], "left").join(others, "test", "left")
+    own_place = F.array_position("numbers", F.col("number")).cast("int") - 1
+    rows = salted_join(tests, training.histories.rows, "user_id", training.hot_users, spread_by=["test"]).select(
+        "test", "user_id", "business_id", "self_sim",
+        F.size("numbers").cast("bigint").alias("n_history"), F.get("ratings", own_place).alias("own_rating"),
+    )
+    rows = rows.join(others, "test", "left")
     self_rated = F.col("own_rating").isNotNull()
     own_sim = F.when(self_rated, F.col("self_sim")).otherwise(0.0)
     return rows.select(
@@ -258,7 +262,7 @@ def neighbor_support(known: DataFrame, training: Training) -> DataFrame:
 def pair_predictions(test_valid: DataFrame, training: Training) -> DataFrame:
     """user_id, business_id, prediction, method per distinct test pair, plus support columns."""
     pairs = test_valid.select("user_id", "business_id").distinct()
-    flagged = _flag_pairs(pairs, training)
+    flagged = materialize(_flag_pairs(pairs, training), job_folder(pairs.sparkSession, "flagged_pairs"))
     known = flagged.where(F.col("user_known") & F.col("business_known")).select(
         "user_id", "business_id", "self_sim"
     )

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+from starcast.operators.item_cf import Training
 from starcast.plans import item_cf as cf_plans
 from starcast.plans import ratings as rating_plans
 from tests.conftest import data_dir
@@ -21,3 +22,11 @@ def test_vectors_need_no_table_but_the_current_ratings(spark):
     stored = {os.path.dirname(path.removeprefix("file://")) for path in read}
     assert len(stored) == 1
     assert os.listdir(os.path.dirname(*stored)) == ["current"]
+
+
+def test_statistics_of_a_stored_training_set_are_stored_too(spark, tmp_path):
+    ratings = spark.createDataFrame([("u1", "b1", 4.0), ("u1", "b2", 2.0)], "user_id string, business_id string, rating double")
+    training = Training.of(ratings, folder=str(tmp_path / "current"))
+    for name in ("users", "businesses"):
+        assert all(f"current_{name}/" in path for path in getattr(training, name).inputFiles())
+        assert getattr(training, name).inputFiles()
