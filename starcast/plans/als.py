@@ -251,12 +251,17 @@ def recommender_ranking_comparison(spark: SparkSession, folder: str) -> DataFram
 
 
 def recommender_evaluation_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per recommender: n_test_rows, n_scored, rmse, band_0..band_4."""
+    """One row per recommender: n_test_rows, n_scored, rmse, band_0..band_4.
+
+    Each recommender's scores are stored, since the errors and the bands both read them.
+    """
+    target = run_folder(spark, "recommender_evaluation_summary")
     train, test = train_valid(spark, folder), test_valid(spark, folder)
     n_test = test.agg(F.count(F.lit(1)).alias("n_test_rows"))
-    cf_scored = item_cf.predictions(test, item_cf.Training.of(current_ratings(train), folder=sub(run_folder(spark, "training"), "current")))
+    cf_scored = item_cf.predictions(test, item_cf.Training.of(current_ratings(train), folder=sub(target, "current")))
+    cf_scored = materialize(cf_scored.select("stars", "prediction"), sub(target, "item_cf"))
     model, ids = fit_model(train, test)
-    als_scored = als.score(model, test, ids)
+    als_scored = materialize(als.score(model, test, ids).select("stars", "prediction"), sub(target, "als"))
     rows = None
     for name, scored in (("item_cf", cf_scored), ("als", als_scored)):
         stats = attach_scalars(evaluation.rmse(scored), evaluation.band_columns(evaluation.error_bands(scored)))

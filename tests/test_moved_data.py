@@ -4,22 +4,36 @@ from __future__ import annotations
 
 import os
 
+import pytest
+
 from starcast.operators.item_cf import Training
+from starcast.plans import als as als_plans
 from starcast.plans import item_cf as cf_plans
 from starcast.plans import ratings as rating_plans
-from tests.conftest import data_dir
+from starcast.sources.tables import REVIEW_TEST, REVIEW_TRAIN
+
+
+@pytest.fixture(scope="module")
+def folder(spark, tmp_path_factory):
+    """Rating tables made up for the test."""
+    path = str(tmp_path_factory.mktemp("ratings"))
+    train = [("u1", "b1", "4", None), ("u1", "b2", "2", None), ("u2", "b1", "5", None), ("u2", "b2", "1", None)]
+    spark.createDataFrame(train, REVIEW_TRAIN).write.parquet(f"{path}/review_train.parquet")
+    spark.createDataFrame([("u1", "b1", "3"), ("u2", "b3", "4")], REVIEW_TEST).write.parquet(f"{path}/review_test.parquet")
+    return path
 
-FOLDER = "sf0.001"
 
+def parents(df) -> set[str]:
+    return {os.path.dirname(path.removeprefix("file://")) for path in df.inputFiles()}
 
-def test_cold_starts_are_found_from_the_keys_alone(spark):
-    read = cf_plans.test_cold_start_classes(spark, data_dir(FOLDER)).inputFiles()
-    assert {os.path.basename(path) for path in read} == {"review_train.parquet", "review_test.parquet"}
 
+def test_cold_starts_are_found_from_the_keys_alone(spark, folder):
+    read = parents(cf_plans.test_cold_start_classes(spark, folder))
+    assert read == {f"{folder}/review_train.parquet", f"{folder}/review_test.parquet"}
 
-def test_vectors_need_no_table_but_the_current_ratings(spark):
-    read = rating_plans.business_vector_chunks(spark, data_dir(FOLDER)).inputFiles()
-    stored = {os.path.dirname(path.removeprefix("file://")) for path in read}
+
+def test_vectors_need_no_table_but_the_current_ratings(spark, folder):
+    stored = parents(rating_plans.business_vector_chunks(spark, folder))
     assert len(stored) == 1
     assert os.listdir(os.path.dirname(*stored)) == ["current"]
 
@@ -30,3 +44,8 @@ def test_statistics_of_a_stored_training_set_are_stored_too(spark, tmp_path):
     for name in ("users", "businesses"):
         assert all(f"current_{name}/" in path for path in getattr(training, name).inputFiles())
         assert getattr(training, name).inputFiles()
+
+
+def test_summary_reads_stored_scores(spark, folder):
+    read = parents(als_plans.recommender_evaluation_summary(spark, folder))
+    assert {os.path.basename(path) for path in read} == {"item_cf", "als"}
